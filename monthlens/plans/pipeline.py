@@ -21,20 +21,29 @@ class EditionPipeline:
 
     ``typed`` may be given to run the analytics on another typed source (for
     example records ingested from saved responses); it needs the columns
-    ``release, series_id, period, value``.
+    ``release, series_id, period, value``. ``monthly`` replaces the monthly
+    means outright, and ``catalog``, ``areas`` and ``prices`` replace the
+    tables otherwise read from ``data_dir``.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        data_dir: str,
+        data_dir: str | None,
         typed: DataFrame | None = None,
         monthly: DataFrame | None = None,
+        catalog: DataFrame | None = None,
+        areas: DataFrame | None = None,
+        prices: DataFrame | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self._typed = typed
         self._monthly = monthly
+        # Tables given directly take the place of those in ``data_dir``.
+        for name, df in (("catalog", catalog), ("areas", areas), ("prices", prices)):
+            if df is not None:
+                self.__dict__[name] = df
 
     # raw inputs -------------------------------------------------------
     @cached_property
