@@ -22,7 +22,8 @@ def fixed_text(c: Column | str, decimals: int, suffix: str = "") -> Column:
     """
     x = _col(c)
     rounded = round_half_even(x, decimals)
-    signed = F.when((x < 0) & (rounded == 0), F.lit(-0.0)).otherwise(rounded)
+    # x * 0.0 is a zero with the sign of x, so -0.004 prints as -0.00 like in Python.
+    signed = F.when(rounded == 0, x * F.lit(0.0)).otherwise(rounded)
     text = F.format_string(f"%.{decimals}f", signed)
     if suffix:
         text = F.concat(text, F.lit(suffix))

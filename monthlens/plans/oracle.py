@@ -164,7 +164,7 @@ SELECT area_id, release, series_id, year, volume FROM yv"""
 
 def _fixed(x: str, d: int, suffix: str = "") -> str:
     r = _round(x, d)
-    signed = f"CASE WHEN ({x}) < 0 AND {r} = 0 THEN CAST('-0.0' AS DOUBLE) ELSE {r} END"
+    signed = f"CASE WHEN {r} = 0 THEN ({x}) * CAST(0.0 AS DOUBLE) ELSE {r} END"
     text = f"printf('%.{d}f', {signed})"
     if suffix:
         text = f"{text} || '{suffix}'"
