@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthlens.operators import editions as ed
+from monthlens.session import materialize
 from monthlens.sources import feeds, tables
 
 
@@ -23,7 +24,8 @@ class EditionPipeline:
     example records ingested from saved responses); it needs the columns
     ``release, series_id, period, value``. ``monthly`` replaces the monthly
     means outright, and ``catalog``, ``areas`` and ``prices`` replace the
-    tables otherwise read from ``data_dir``.
+    tables otherwise read from ``data_dir``. ``materialize`` checkpoints the
+    monthly statistics and the edition members once they are first needed.
     """
 
     def __init__(
@@ -35,8 +37,10 @@ class EditionPipeline:
         catalog: DataFrame | None = None,
         areas: DataFrame | None = None,
         prices: DataFrame | None = None,
+        materialize: bool = True,
     ):
         self.spark = spark
+        self.materialize = materialize
         self.data_dir = data_dir
         self._typed = typed
         self._monthly = monthly
@@ -69,12 +73,24 @@ class EditionPipeline:
             return self._typed
         return feeds.typed_rows(self.raw)
 
+    @cached_property
+    def stats(self) -> DataFrame:
+        """Per release, series and month: value sum, value count and row count.
+
+        The only aggregation over the raw feed. With ``materialize`` it is
+        checkpointed to the shared checkpoint folder, so jobs with several
+        outputs, or several branches over the same values, read the compact
+        table instead of scanning and validating the raw feed again.
+        """
+        stats = feeds.monthly_stats(self.typed.select("release", "series_id", "period", "value"))
+        return materialize(self.spark, stats) if self.materialize else stats
+
     @cached_property
     def monthly(self) -> DataFrame:
         """``release, series_id, period, value``: monthly means, non-null only."""
         if self._monthly is not None:
             return self._monthly
-        return feeds.monthly_means(self.typed.select("release", "series_id", "period", "value"))
+        return feeds.means_from_stats(self.stats)
 
     @cached_property
     def yearly(self) -> DataFrame:
@@ -84,11 +100,12 @@ class EditionPipeline:
     @cached_property
     def raw_yearly(self) -> DataFrame:
         """``release, series_id, year, volume``: means of the raw non-null values."""
-        return feeds.raw_yearly_means(self.typed.select("release", "series_id", "period", "value"))
+        return feeds.raw_yearly_from_stats(self.stats)
 
     @cached_property
     def monthly_sums(self) -> DataFrame:
-        return feeds.monthly_sums(self.typed.select("release", "series_id", "period", "value"))
+        """``release, series_id, period, value``: sums, 0 for months of only null values."""
+        return feeds.sums_from_stats(self.stats)
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -101,7 +118,8 @@ class EditionPipeline:
     def members(self) -> DataFrame:
         """Edition members: parts with a yearly mean in the release plus the area's total."""
         present = self.yearly.select("release", "series_id").distinct()
-        return ed.edition_members(present, self.catalog, self.areas)
+        members = ed.edition_members(present, self.catalog, self.areas)
+        return materialize(self.spark, members) if self.materialize else members
 
     @cached_property
     def yearly_rows(self) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -76,3 +77,19 @@ def input_key(data_dir: str) -> str:
 def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """Output folder of one job over one input folder."""
     return f"{work_root(spark)}/monthlens/{input_key(data_dir)}/{job}"
+
+
+def materialize(spark: SparkSession, df):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the written table instead
+    of recomputing it from the raw feed) and lets every later branch scan the
+    compact result. Unlike ``Dataset.checkpoint``, which runs the plan once to
+    count and again to save when the data is not cached, it computes the plan
+    a single time, and the planner sees the real file sizes. Each call writes a
+    fresh folder, so concurrent jobs never share one.
+    """
+    root = work_root(spark)
+    path = f"{root}/monthlens-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -26,24 +26,67 @@ TYPED_COLUMNS = [
 ]
 
 
-def is_well_formed(raw: DataFrame) -> "F.Column":
-    return period_is_valid(raw["period"]) & value_is_valid(raw["value"])
-
-
 def typed_rows(raw: DataFrame) -> DataFrame:
-    """Well-formed raw rows, typed; repeated rows are kept and nothing else changes."""
+    """Well-formed raw rows, typed; repeated rows are kept and nothing else changes.
+
+    The projection runs after the validity filter, so it parses without
+    re-checking: the month comes from the fixed ``YYYY-MM`` positions.
+    """
+    period = F.trim("period")
+    value = F.trim("value")
     return raw.where(period_is_valid("period") & value_is_valid("value")).select(
         "extract_id",
         "release",
-        parse_period("period").alias("period"),
+        F.make_date(
+            F.substring(period, 1, 4).try_cast("int"), F.substring(period, 6, 2).try_cast("int"), F.lit(1)
+        ).alias("period"),
         "series_id",
         "series_description",
-        parse_value("value").alias("value"),
+        F.when(value != F.lit(""), value.try_cast("double")).alias("value"),
         "unit",
         "loaded_at",
     )
 
 
+def monthly_stats(typed: DataFrame) -> DataFrame:
+    """One pass over typed rows: per release, series and month, the sum and count of
+    non-null values and the number of rows.
+
+    Monthly means, monthly sums and raw-row yearly means all derive from this
+    table, so the raw feed is aggregated once. The aggregation is partial on
+    the map side, so repeated rows and a series repeated in many extracts
+    shuffle one partial per task and key.
+    """
+    return typed.groupBy("release", "series_id", "period").agg(
+        F.sum("value").alias("value_sum"),
+        F.count("value").alias("value_count"),
+        F.count(F.lit(1)).alias("row_count"),
+    )
+
+
+def means_from_stats(stats: DataFrame) -> DataFrame:
+    """Monthly means (non-null only) from :func:`monthly_stats`; equal to ``avg``."""
+    return stats.where(F.col("value_count") > 0).select(
+        "release", "series_id", "period", F.try_divide(F.col("value_sum"), F.col("value_count")).alias("value")
+    )
+
+
+def sums_from_stats(stats: DataFrame) -> DataFrame:
+    """Monthly sums from :func:`monthly_stats`; months whose rows are all null sum to 0."""
+    return stats.select(
+        "release", "series_id", "period", F.coalesce(F.col("value_sum"), F.lit(0.0)).alias("value")
+    )
+
+
+def raw_yearly_from_stats(stats: DataFrame) -> DataFrame:
+    """Yearly mean of the raw non-null values from :func:`monthly_stats`."""
+    return (
+        stats.groupBy("release", "series_id", F.year("period").alias("year"))
+        .agg(F.try_divide(F.sum("value_sum"), F.sum("value_count")).alias("volume"))
+        .where(F.col("volume").isNotNull())
+    )
+
+
 def quarantined_rows(raw: DataFrame) -> DataFrame:
     """Malformed raw rows exactly as stored, with ``bad_field`` period, value or both."""
     return (
