@@ -11,10 +11,10 @@ by many areas) and only then attached to editions:
 * part values join on ``series_id``; a part belongs to exactly one area, so
   this join has no hot key;
 * total values are first cut down to the few total series (bounded by
-  totals x releases x calendar steps) and joined on ``(release, series_id)``.
-  That side is tiny, so adaptive execution broadcasts it at run time after
-  measuring it; if it were large, the sort-merge join that remains is split
-  by adaptive skew handling.
+  totals x releases x calendar steps) and joined on ``(release, series_id)``
+  with :func:`~monthlens.operators.joins.join_small`: broadcast once a count
+  proves the side small, otherwise a shuffle join that adaptive execution
+  splits where a total's key is skewed.
 
 Everything after attachment is keyed by ``(area_id, release)``. Panels are
 repartitioned on that key once, and every later aggregate, window and
@@ -28,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthlens.operators.joins import fits, join_small
+
 EDITION = ["area_id", "release"]
 
 
@@ -88,9 +90,11 @@ def attach(values: DataFrame, members: DataFrame) -> DataFrame:
     parts = members.where(F.col("role") == "part").select("area_id", *keys)
     totals = members.where(F.col("role") == "total").select("area_id", *keys)
     total_ids = totals.select("series_id").distinct()
-    total_values = values.join(total_ids, "series_id", "left_semi")
+    total_values = values.join(F.broadcast(total_ids), "series_id", "left_semi") if fits(total_ids) else (
+        values.join(total_ids, "series_id", "left_semi")
+    )
     part_rows = values.join(parts, keys)
-    total_rows = total_values.join(totals, keys)
+    total_rows = join_small(totals, total_values, keys)
     cols = ["area_id"] + [c for c in values.columns]
     return part_rows.select(*cols).unionByName(total_rows.select(*cols))
 

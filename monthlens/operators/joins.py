@@ -1,0 +1,54 @@
+"""Joins against shared tables and hot keys.
+
+Two kinds of key are hot in these feeds: a national total is republished in
+every extract of its commodity, and a driver price serves every area of its
+commodity, so a handful of series can hold a large share of all rows.
+
+* :func:`join_small` attaches a side that should be small (per-release
+  values of the few totals or drivers). It broadcasts that side only after a
+  bounded count proves it fits; otherwise it falls back to a shuffle join,
+  whose skewed partitions adaptive execution splits.
+* :func:`join_split_hot` joins a large table with another large one when a
+  known, bounded set of keys is hot: rows of hot keys are joined against a
+  broadcast of just those keys' rows of the other side, and the remaining
+  rows are shuffled, so no task receives a hot key's rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 2_000_000
+
+
+def fits(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads no more than needed to tell."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner", max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with a side expected to be small; broadcast it only when counted small."""
+    if fits(small, max_rows):
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
+
+
+def join_split_hot(
+    big: DataFrame, other: DataFrame, on: str, hot: DataFrame, how: str = "inner", max_hot: int = 100_000
+) -> DataFrame:
+    """Join on ``on`` with the rows of the hot keys in ``hot`` (one column ``on``) split off.
+
+    ``how`` is ``inner`` or ``left_semi``. When the hot set is larger than
+    ``max_hot`` it is not split off and the plain join is used.
+    """
+    hot = hot.select(on).distinct()
+    if not fits(hot, max_hot):
+        return big.join(other, on, how)
+    hot_b = F.broadcast(hot)
+    big_hot = big.join(hot_b, on, "left_semi")
+    big_cold = big.join(hot_b, on, "left_anti")
+    other_hot = other.join(hot_b, on, "left_semi")
+    hot_part = join_small(big_hot, other_hot, [on], how)
+    cold_part = big_cold.join(other, on, how)
+    return hot_part.unionByName(cold_part)

@@ -19,6 +19,7 @@ from monthlens.functions.text import (
     value_is_blank,
     value_is_valid,
 )
+from monthlens.operators.joins import join_split_hot
 from monthlens.sources.tables import FEED_COLUMNS
 
 
@@ -81,11 +82,16 @@ def malformed_counts(raw: DataFrame) -> DataFrame:
 
 
 def select_series(raw: DataFrame, catalog: DataFrame, frequency: str = "monthly") -> DataFrame:
-    """Raw rows of catalogued series at a frequency whose period is exactly ``YYYY-MM``."""
+    """Raw rows of catalogued series at a frequency whose period is exactly ``YYYY-MM``.
+
+    The shared totals and drivers are the hot keys of the feed; their rows
+    are matched against a broadcast of those few catalog rows and only the
+    part series go through the shuffled semi-join.
+    """
     listed = catalog.where(F.col("frequency") == frequency).select("series_id")
-    return raw.where(F.col("period").rlike(STRICT_MONTH_PATTERN)).join(listed, "series_id", "left_semi").select(
-        *FEED_COLUMNS
-    )
+    hot = catalog.where(F.col("role").isin("total", "driver")).select("series_id")
+    rows = raw.where(F.col("period").rlike(STRICT_MONTH_PATTERN))
+    return join_split_hot(rows, listed, "series_id", hot, "left_semi").select(*FEED_COLUMNS)
 
 
 def period_texts(*raws: DataFrame) -> DataFrame:
