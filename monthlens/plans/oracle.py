@@ -67,8 +67,9 @@ PRICES = """prices AS (
 # Edition members and their attached values, given a `monthly` CTE.
 EDITIONS = """
 yearly AS (
-    SELECT release, series_id, CAST(year(period) AS INTEGER) AS year, avg(value) AS volume
-    FROM monthly GROUP BY 1, 2, 3),
+    SELECT release, series_id, CAST(year(period) AS INTEGER) AS year,
+           list_reduce(list_sort(list(value)), lambda a, b: a + b) / count(value) AS volume
+    FROM monthly WHERE value IS NOT NULL GROUP BY 1, 2, 3),
 parts AS (
     SELECT c.series_id, c.area_id, c.alias, a.driver_series_id
     FROM series_catalog c JOIN areas a ON a.area_id = c.area_id WHERE c.role = 'part'),
@@ -184,8 +185,9 @@ FROM metrics"""
 
 SERIES_GROWTH_SCORES_SQL = f"""WITH {TYPED}, {MONTHLY_FROM_TYPED},
 yearly AS (
-    SELECT release, series_id, CAST(year(period) AS INTEGER) AS year, avg(value) AS volume
-    FROM monthly GROUP BY 1, 2, 3),
+    SELECT release, series_id, CAST(year(period) AS INTEGER) AS year,
+           list_reduce(list_sort(list(value)), lambda a, b: a + b) / count(value) AS volume
+    FROM monthly WHERE value IS NOT NULL GROUP BY 1, 2, 3),
 g AS (
     SELECT *, (volume / NULLIF(lag(volume) OVER (PARTITION BY release, series_id ORDER BY year), 0) - 1) * 100
               AS growth_pct

@@ -134,11 +134,27 @@ def raw_yearly_means(typed: DataFrame) -> DataFrame:
     )
 
 
+def ordered_mean(values: "F.Column") -> "F.Column":
+    """Mean of an array of doubles, summed in ascending order.
+
+    The sum of doubles depends on the order of addition, and an exact decimal
+    tie (such as a mean of 65.525 from two-decimal months) then rounds either
+    way. Adding in ascending order makes the result independent of how rows
+    were partitioned.
+    """
+    total = F.aggregate(F.array_sort(values), F.lit(0.0), lambda acc, x: acc + x)
+    return F.try_divide(total, F.size(values).cast("double"))
+
+
 def yearly_means(monthly: DataFrame) -> DataFrame:
     """Plain yearly mean of the monthly values per release, series and year.
 
-    Months without a value are skipped and partial years count.
+    Months without a value are skipped and partial years count. A group holds
+    at most twelve values, so it is summed in a fixed order (see
+    :func:`ordered_mean`).
     """
-    return monthly.groupBy("release", "series_id", F.year("period").alias("year")).agg(
-        F.avg("value").alias("volume")
+    return (
+        monthly.where(F.col("value").isNotNull())
+        .groupBy("release", "series_id", F.year("period").alias("year"))
+        .agg(ordered_mean(F.collect_list("value")).alias("volume"))
     )

@@ -12,16 +12,10 @@ from oracle_compare import compare, duck_connection
 
 SQL = oracle_queries()
 
-# Results rounded after averaging: an exact decimal tie (e.g. a mean of 65.525)
-# may fall on either side depending on summation order, in any engine.
-ROUNDED = {
-    "yearly_metrics": 2,
-    "yearly_share_report": 2,
-    "format_numbers": 2,
-    "current_yearly_metrics": 2,
-    "end_to_end_report": 2,
-    "exploration_price_correlation": 4,
-}
+# Monthly sums are rounded before correlating; a sum over many repeated rows
+# that is an exact decimal tie rounds either way depending on summation
+# order, which moves the coefficient in the fourth decimal.
+ROUNDED = {"exploration_price_correlation": 4}
 
 SMALL_SET = ["yearly_metrics", "lag_correlation_summary", "outlier_report", "merge_release_updates", "end_to_end_report"]
 

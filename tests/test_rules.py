@@ -238,3 +238,19 @@ def test_series_scores_bridge_gaps_per_series(spark):
     )
     got = {r["year"]: r["growth_pct"] for r in yr.series_scores(yearly).collect()}
     assert got == {2001: None, 2003: 100.0, 2004: -50.0}
+
+
+def test_yearly_mean_does_not_depend_on_partitioning(spark):
+    # Twelve two-decimal months whose exact mean is a decimal tie at two places.
+    months = [65.52, 65.53] * 6
+    rows = [("r", "S", dt.date(2001, m + 1, 1), v) for m, v in enumerate(months)]
+    df = spark.createDataFrame(rows, "release string, series_id string, period date, value double")
+    results = set()
+    for parts in (1, 3, 12):
+        shuffled = df.repartition(parts).sortWithinPartitions(F.rand(parts))
+        results.add(feeds.yearly_means(shuffled).first()["volume"])
+    assert len(results) == 1
+    ordered = 0.0
+    for v in sorted(months):
+        ordered += v
+    assert results == {ordered / 12}
