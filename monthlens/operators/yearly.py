@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from monthlens.functions.numeric import percent_change, percent_of, round_half_even, safe_ratio
 from monthlens.operators.editions import EDITION, explode_roster, lookup, panel, parts_sum, rosters
+from monthlens.operators.frames import float_columns
 
 METRICS = ("pct_share", "growth_rate", "mean_threshold", "zscore")
 DEFAULT_FACTOR = 1.5
@@ -91,14 +92,11 @@ def edition_year_grid(
 
 
 def round_doubles(df: DataFrame, decimals: int = 2) -> DataFrame:
-    """Round every double column half to even on its exact value; others pass through."""
-    cols = []
-    for f in df.schema.fields:
-        if f.dataType.typeName() in ("double", "float"):
-            cols.append(round_half_even(F.col(f.name), decimals).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+    """Round every floating-point column half to even on its exact value; others pass through."""
+    floats = set(float_columns(df))
+    return df.select(
+        *[round_half_even(F.col(c), decimals).alias(c) if c in floats else F.col(c) for c in df.columns]
+    )
 
 
 def yearly_metrics(yearly_rows: DataFrame, members: DataFrame, factor: float = DEFAULT_FACTOR) -> DataFrame:

@@ -28,6 +28,7 @@ from monthlens.operators import outliers as out
 from monthlens.operators import quality as q
 from monthlens.operators import yearly as yr
 from monthlens.operators.editions import EDITION, explode_roster, lookup, panel, rosters
+from monthlens.operators.frames import insert_column_after
 from monthlens.plans.pipeline import EditionPipeline
 from monthlens.session import job_dir
 from monthlens.sources import feeds, responses as resp, sinks, tables
@@ -229,9 +230,8 @@ def reshape_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide monthly table per edition keyed by short series names, with a year column."""
     p = EditionPipeline(spark, data_dir)
     months = panel(p.monthly_rows, "period", "value").join(rosters(p.members), EDITION)
-    return months.select(
-        "area_id", "release", "period", F.year("period").alias("year"), _alias_map().alias("volumes")
-    )
+    wide = months.select("area_id", "release", "period", _alias_map().alias("volumes"))
+    return insert_column_after(wide, "period", "year", F.year("period"))
 
 
 def yearly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
