@@ -72,6 +72,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_observation_updates": updates.stream_observation_updates,
     "stream_response_ingest": updates.stream_response_ingest,
     "end_to_end_report": jobs.end_to_end_report,
+    "release_revisions": jobs.release_revisions,
+    "forecast_error": jobs.forecast_error,
+    "forecast_accuracy": jobs.forecast_accuracy,
 }
 
 

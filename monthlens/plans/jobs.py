@@ -26,11 +26,12 @@ from monthlens.operators import correlation as corr
 from monthlens.operators import current as cur
 from monthlens.operators import outliers as out
 from monthlens.operators import quality as q
+from monthlens.operators import revisions as rev
 from monthlens.operators import yearly as yr
 from monthlens.operators.editions import EDITION, explode_roster, lookup, panel, rosters
 from monthlens.operators.frames import insert_column_after
 from monthlens.plans.pipeline import EditionPipeline
-from monthlens.session import job_dir
+from monthlens.session import job_dir, materialize
 from monthlens.sources import feeds, responses as resp, sinks, tables
 
 log = logging.getLogger(__name__)
@@ -619,3 +620,27 @@ def end_to_end_report(spark: SparkSession, data_dir: str) -> DataFrame:
     points = chart_points(p).orderBy("area_id", "release", "series_id", "period")
     points.write.mode("overwrite").parquet(f"{base}/chart_points")
     return report
+
+
+# ------------------------------------------------------------- revisions
+
+
+def _monthly_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly means per release, series and month over both feeds, materialised once."""
+    stats = feeds.monthly_stats(_typed_feeds(spark, data_dir).select("release", "series_id", "period", "value"))
+    return feeds.means_from_stats(materialize(spark, stats))
+
+
+def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each release revised every series month against the previous release carrying it."""
+    return rev.revisions(_monthly_all_feeds(spark, data_dir))
+
+
+def forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecast month against the first release in which that month is history, by horizon."""
+    return rev.forecast_errors(_monthly_all_feeds(spark, data_dir))
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and horizon: how many forecasts were scored and their mean absolute errors."""
+    return rev.forecast_accuracy(rev.forecast_errors(_monthly_all_feeds(spark, data_dir)))

@@ -542,6 +542,51 @@ WHERE series_id IN (SELECT series_id FROM series_catalog WHERE frequency = 'mont
   AND regexp_full_match(period, '[0-9]{4}-[0-9]{2}')"""
 
 
+# ------------------------------------------------------------- revisions
+
+ALL_MONTHLY = f"""WITH {TYPED}, {TYPED_PRICES},
+both_feeds AS (
+    SELECT release, series_id, period, value FROM typed
+    UNION ALL SELECT release, series_id, period, value FROM typed_prices),
+monthly AS (
+    SELECT release, series_id, period, avg(value) AS value
+    FROM both_feeds GROUP BY 1, 2, 3 HAVING avg(value) IS NOT NULL)"""
+
+RELEASE_REVISIONS_SQL = f"""{ALL_MONTHLY},
+r AS (
+    SELECT series_id, period, release, value,
+           lag(release) OVER w AS previous_release, lag(value) OVER w AS previous_value
+    FROM monthly WINDOW w AS (PARTITION BY series_id, period ORDER BY release))
+SELECT *, value - previous_value AS revision,
+       (value - previous_value) / NULLIF(abs(previous_value), 0) * 100 AS revision_pct
+FROM r"""
+
+FORECASTS = f"""{ALL_MONTHLY},
+tagged AS (
+    SELECT *, make_date(CAST(substr(release, 1, 4) AS INTEGER), CAST(substr(release, 6, 2) AS INTEGER), 1)
+              AS release_month
+    FROM monthly),
+actual AS (
+    SELECT series_id, period, release AS actual_release, value AS actual FROM (
+        SELECT *, row_number() OVER (PARTITION BY series_id, period ORDER BY release) AS n
+        FROM tagged WHERE period < release_month)
+    WHERE n = 1),
+errors AS (
+    SELECT t.release, t.series_id, t.period, CAST(datediff('month', t.release_month, t.period) AS INTEGER) AS horizon,
+           t.value AS forecast, a.actual_release, a.actual, t.value - a.actual AS error,
+           (t.value - a.actual) / NULLIF(abs(a.actual), 0) * 100 AS pct_error
+    FROM tagged t JOIN actual a ON a.series_id = t.series_id AND a.period = t.period
+    WHERE t.period >= t.release_month)"""
+
+FORECAST_ERROR_SQL = f"""{FORECASTS}
+SELECT * FROM errors"""
+
+FORECAST_ACCURACY_SQL = f"""{FORECASTS}
+SELECT series_id, horizon, count(*) AS n_forecasts, avg(abs(error)) AS mean_abs_error,
+       avg(abs(pct_error)) AS mean_abs_pct_error
+FROM errors GROUP BY 1, 2"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to its DuckDB SQL."""
     return {
@@ -599,4 +644,7 @@ def oracle_queries() -> dict[str, str]:
         "stream_observation_updates": STREAM_OBSERVATION_UPDATES_SQL,
         "stream_response_ingest": STREAM_RESPONSE_INGEST_SQL,
         "end_to_end_report": END_TO_END_REPORT_SQL,
+        "release_revisions": RELEASE_REVISIONS_SQL,
+        "forecast_error": FORECAST_ERROR_SQL,
+        "forecast_accuracy": FORECAST_ACCURACY_SQL,
     }

@@ -254,3 +254,26 @@ def test_yearly_mean_does_not_depend_on_partitioning(spark):
     for v in sorted(months):
         ordered += v
     assert results == {ordered / 12}
+
+
+def test_revisions_and_forecast_errors(spark):
+    from monthlens.operators import revisions as rev
+
+    rows = [
+        ("2025-01", "S", dt.date(2025, 3, 1), 10.0),  # forecast two months ahead
+        ("2025-02", "S", dt.date(2025, 3, 1), 12.0),  # forecast one month ahead
+        ("2025-04", "S", dt.date(2025, 3, 1), 11.0),  # first release with March as history
+        ("2025-05", "S", dt.date(2025, 3, 1), 11.5),  # a later revision of history
+        ("2025-01", "S", dt.date(2026, 1, 1), 9.0),  # never becomes history
+    ]
+    monthly = spark.createDataFrame(rows, "release string, series_id string, period date, value double")
+    revs = {(r["release"], r["period"].month): r for r in rev.revisions(monthly).collect()}
+    assert revs[("2025-01", 3)]["previous_value"] is None
+    assert revs[("2025-02", 3)]["revision"] == 2.0 and revs[("2025-02", 3)]["revision_pct"] == 20.0
+    assert revs[("2025-05", 3)]["previous_release"] == "2025-04"
+    errors = {r["release"]: r for r in rev.forecast_errors(monthly).collect()}
+    assert set(errors) == {"2025-01", "2025-02"}
+    assert (errors["2025-01"]["horizon"], errors["2025-01"]["actual"], errors["2025-01"]["error"]) == (2, 11.0, -1.0)
+    assert (errors["2025-02"]["horizon"], errors["2025-02"]["actual_release"]) == (1, "2025-04")
+    acc = {r["horizon"]: r for r in rev.forecast_accuracy(rev.forecast_errors(monthly)).collect()}
+    assert acc[1]["mean_abs_error"] == 1.0 and acc[2]["n_forecasts"] == 1
