@@ -9,6 +9,8 @@ Spark and writes the result as the next version; a version counts only once
 Spark has written its ``_SUCCESS`` marker. Nothing is deleted or overwritten,
 so a failed or repeated write never damages a committed version, and a
 streaming batch replayed after a failure writes the same version again.
+A :class:`BucketedStore` does the same per hash bucket, so an update
+rewrites only the buckets its rows fall into.
 """
 
 from __future__ import annotations
@@ -118,3 +120,84 @@ class VersionedStore:
         folder = f"{self.path}/v={version:012d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(folder)
         return True
+
+
+_BUCKETED_DIR = re.compile(r"^v=(\d{12})-(full|part)-([0-9a-f]{12})$")
+
+
+class BucketedStore:
+    """An upsert target split into hash buckets of ``key``, kept as committed versions.
+
+    A version holds only the buckets it rewrote (``part``) or all of them
+    (``full``). The table is, per bucket, that bucket's folder in the newest
+    committed version that has it, looking no further back than the newest
+    full version. An update therefore reads and rewrites only the buckets its
+    rows fall into, and an occasional full version bounds how many versions a
+    reader lists. Nothing is deleted or overwritten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 256):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    def bucket(self) -> "F.Column":
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, root.getFileSystem(conf), root
+
+    def committed(self) -> dict[int, tuple[str, bool]]:
+        """Committed versions: number to (folder, whether it holds every bucket)."""
+        jvm, fs, root = self._fs()
+        if not fs.exists(root):
+            return {}
+        found: dict[int, tuple[str, bool]] = {}
+        for status in fs.listStatus(root):
+            m = _BUCKETED_DIR.match(status.getPath().getName())
+            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found[int(m.group(1))] = (f"{self.path}/{status.getPath().getName()}", m.group(2) == "full")
+        return found
+
+    def bucket_folders(self, at_most: int | None = None, only: set[int] | None = None) -> dict[int, str]:
+        """Bucket number to the folder holding its current rows."""
+        info = self.committed()
+        versions = sorted(v for v in info if at_most is None or v <= at_most)
+        fulls = [v for v in versions if info[v][1]]
+        start = fulls[-1] if fulls else (versions[0] if versions else 0)
+        jvm, fs, _ = self._fs()
+        folders: dict[int, str] = {}
+        for v in versions:
+            if v < start:
+                continue
+            folder = info[v][0]
+            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith("bucket="):
+                    b = int(name.split("=", 1)[1])
+                    if only is None or b in only:
+                        folders[b] = f"{folder}/{name}"
+        return folders
+
+    def read(self, at_most: int | None = None, only: set[int] | None = None) -> DataFrame | None:
+        folders = self.bucket_folders(at_most, only)
+        if not folders:
+            return None
+        return self.spark.read.parquet(*sorted(folders.values()))
+
+    def write(self, df: DataFrame, version: int, full: bool = False) -> bool:
+        """Write ``df`` (rows of the buckets being replaced) as ``version``."""
+        if version in self.committed():
+            return False
+        kind = "full" if full else "part"
+        folder = f"{self.path}/v={version:012d}-{kind}-{uuid.uuid4().hex[:12]}"
+        df.withColumn("bucket", self.bucket()).write.mode("errorifexists").partitionBy("bucket").parquet(folder)
+        return True
+
+    def touched(self, df: DataFrame) -> set[int]:
+        """Buckets the rows of ``df`` fall into; at most ``buckets`` numbers."""
+        return {r[0] for r in df.select(self.bucket().alias("b")).distinct().collect()}

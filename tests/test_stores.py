@@ -102,3 +102,27 @@ def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
         if 1 not in store.committed():
             store.write(cur.accumulate(store.read(at_most=0), batch), 1)
     assert _rows(cur.finish(store.read())) == [("S", "2024-01-01", "2025-02", 3.0)]
+
+
+def test_bucketed_store_rewrites_only_touched_buckets(spark, tmp_path):
+    from monthlens.streaming.updates import _merge_into
+
+    store = sinks.BucketedStore(spark, str(tmp_path / "b"), "series_id", buckets=8)
+    rows = [("2025-01", "2024-01", f"S{i}", str(i), i) for i in range(20)]
+    first = cur.release_totals(feeds.typed_rows(_feed(spark, rows)))
+    _merge_into(store, 1, first, cur.accumulate)
+    all_buckets = set(store.bucket_folders())
+    update = cur.release_totals(feeds.typed_rows(_feed(spark, [("2025-02", "2024-01", "S3", "30", 1)])))
+    _merge_into(store, 2, update, cur.accumulate)
+    second = store.committed()[2][0]
+    written = {p.name for p in (tmp_path / "b" / second.rsplit("/", 1)[1]).iterdir() if p.name.startswith("bucket=")}
+    assert len(written) == 1 and len(all_buckets) > 1
+    got = {r["series_id"]: (r["release"], r["value"]) for r in cur.finish(store.read().drop("bucket")).collect()}
+    assert len(got) == 20 and got["S3"] == ("2025-02", 30.0) and got["S4"] == ("2025-01", 4.0)
+    # A full version makes earlier versions irrelevant to readers.
+    _merge_into(store, 50, update, cur.accumulate)
+    assert store.committed()[50][1] is True
+    assert all("v=000000000050" in f for f in store.bucket_folders().values())
+    assert sorted(cur.finish(store.read().drop("bucket")).collect()) == sorted(cur.finish(
+        spark.createDataFrame(store.read(at_most=2).drop("bucket").collect(), cur.STATE_COLUMNS_SCHEMA)
+    ).collect())
