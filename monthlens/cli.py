@@ -75,6 +75,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "release_revisions": jobs.release_revisions,
     "forecast_error": jobs.forecast_error,
     "forecast_accuracy": jobs.forecast_accuracy,
+    "edition_coverage": jobs.edition_coverage,
 }
 
 

@@ -25,7 +25,7 @@ unique within an area) times the calendar, so no partition can be skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthlens.operators.joins import fits, join_small
@@ -154,3 +154,26 @@ def explode_roster(df: DataFrame) -> DataFrame:
         F.col("m.role").alias("role"),
         F.col("m.alias").alias("alias"),
     )
+
+
+def missing_parts(present: DataFrame, members: DataFrame, catalog: DataFrame, areas: DataFrame) -> DataFrame:
+    """Catalogued parts of each edition's area that carry no value in its release.
+
+    ``last_release`` is the newest earlier release in which the part had a
+    value (null if none). It is found with a window per series over the
+    releases, which holds one row per release.
+    """
+    editions = members.select(*EDITION).distinct()
+    candidates = editions.join(area_parts(catalog, areas).select("area_id", "series_id", "alias"), "area_id")
+    missing = candidates.join(present.select("release", "series_id"), ["release", "series_id"], "left_anti")
+    tagged = missing.select("series_id", "release", "area_id", "alias", F.lit(False).alias("has_value")).unionByName(
+        present.select(
+            "series_id", "release", F.lit(None).cast("bigint").alias("area_id"), F.lit(None).cast("string").alias("alias"),
+            F.lit(True).alias("has_value"),
+        )
+    )
+    earlier = Window.partitionBy("series_id").orderBy("release").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.max(F.when(F.col("has_value"), F.col("release"))).over(earlier)
+    return tagged.select("*", last.alias("last_release")).where(~F.col("has_value")).select(
+        "area_id", "release", "series_id", "alias", "last_release"
+    )

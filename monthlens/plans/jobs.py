@@ -28,7 +28,7 @@ from monthlens.operators import outliers as out
 from monthlens.operators import quality as q
 from monthlens.operators import revisions as rev
 from monthlens.operators import yearly as yr
-from monthlens.operators.editions import EDITION, explode_roster, lookup, panel, rosters
+from monthlens.operators.editions import EDITION, explode_roster, lookup, missing_parts, panel, rosters
 from monthlens.operators.frames import insert_column_after
 from monthlens.plans.pipeline import EditionPipeline
 from monthlens.session import job_dir, materialize
@@ -644,3 +644,10 @@ def forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series and horizon: how many forecasts were scored and their mean absolute errors."""
     return rev.forecast_accuracy(rev.forecast_errors(_monthly_all_feeds(spark, data_dir)))
+
+
+def edition_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogued parts missing from each edition, with the last release that still carried them."""
+    p = EditionPipeline(spark, data_dir)
+    present = p.yearly.select("release", "series_id").distinct()
+    return missing_parts(present, p.members, p.catalog, p.areas)

@@ -587,6 +587,18 @@ SELECT series_id, horizon, count(*) AS n_forecasts, avg(abs(error)) AS mean_abs_
 FROM errors GROUP BY 1, 2"""
 
 
+EDITION_COVERAGE_SQL = f"""WITH {TYPED}, {MONTHLY_FROM_TYPED}, {EDITIONS},
+present AS (SELECT DISTINCT release, series_id FROM yearly),
+missing AS (
+    SELECT e.area_id, e.release, p.series_id, p.alias
+    FROM editions e JOIN parts p ON p.area_id = e.area_id
+    WHERE NOT EXISTS (SELECT 1 FROM present x WHERE x.release = e.release AND x.series_id = p.series_id))
+SELECT m.area_id, m.release, m.series_id, m.alias,
+       (SELECT max(x.release) FROM present x WHERE x.series_id = m.series_id AND x.release < m.release)
+       AS last_release
+FROM missing m"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to its DuckDB SQL."""
     return {
@@ -647,4 +659,5 @@ def oracle_queries() -> dict[str, str]:
         "release_revisions": RELEASE_REVISIONS_SQL,
         "forecast_error": FORECAST_ERROR_SQL,
         "forecast_accuracy": FORECAST_ACCURACY_SQL,
+        "edition_coverage": EDITION_COVERAGE_SQL,
     }

@@ -277,3 +277,17 @@ def test_revisions_and_forecast_errors(spark):
     assert (errors["2025-02"]["horizon"], errors["2025-02"]["actual_release"]) == (1, "2025-04")
     acc = {r["horizon"]: r for r in rev.forecast_accuracy(rev.forecast_errors(monthly)).collect()}
     assert acc[1]["mean_abs_error"] == 1.0 and acc[2]["n_forecasts"] == 1
+
+
+def test_missing_parts_report_the_last_release_that_had_them(spark):
+    from monthlens.operators.editions import missing_parts
+
+    rows = [("P1", 2001, 1, 1.0), ("P2", 2001, 1, 1.0), ("TOT", 2001, 1, 5.0)]
+    data = [(rel, s, dt.date(y, m, 1), v) for rel in ("2025-01", "2025-02") for s, y, m, v in rows]
+    data = [r for r in data if not (r[0] == "2025-02" and r[1] == "P2")]
+    typed = spark.createDataFrame(data, "release string, series_id string, period date, value double")
+    parts = (("P1", "AA"), ("P2", "BB"), ("P3", "CC"))
+    p = EditionPipeline(spark, None, typed=typed, catalog=_catalog(spark, parts), areas=_areas(spark))
+    present = p.yearly.select("release", "series_id").distinct()
+    got = sorted((r["release"], r["series_id"], r["last_release"]) for r in missing_parts(present, p.members, p.catalog, p.areas).collect())
+    assert got == [("2025-01", "P3", None), ("2025-02", "P2", "2025-01"), ("2025-02", "P3", None)]
