@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthlens.operators import editions as ed
-from monthlens.session import materialize
+from monthlens.session import materialize, materialize_once
 from monthlens.sources import feeds, tables
 
 
@@ -45,9 +45,11 @@ class EditionPipeline:
         self._typed = typed
         self._monthly = monthly
         # Tables given directly take the place of those in ``data_dir``.
+        self._given = set()
         for name, df in (("catalog", catalog), ("areas", areas), ("prices", prices)):
             if df is not None:
                 self.__dict__[name] = df
+                self._given.add(name)
 
     # raw inputs -------------------------------------------------------
     @cached_property
@@ -78,12 +80,20 @@ class EditionPipeline:
         """Per release, series and month: value sum, value count and row count.
 
         The only aggregation over the raw feed. With ``materialize`` it is
-        checkpointed to the shared checkpoint folder, so jobs with several
+        written once under the shared checkpoint folder, so jobs with several
         outputs, or several branches over the same values, read the compact
-        table instead of scanning and validating the raw feed again.
+        table instead of scanning and validating the raw feed again; jobs
+        later in the same session reuse it while the feed's files are unchanged.
         """
-        stats = feeds.monthly_stats(self.typed.select("release", "series_id", "period", "value"))
-        return materialize(self.spark, stats) if self.materialize else stats
+        def build():
+            return feeds.monthly_stats(self.typed.select("release", "series_id", "period", "value"))
+
+        if not self.materialize:
+            return build()
+        if self._typed is None and self.data_dir is not None:
+            inputs = [tables.table_path(self.data_dir, "observations")]
+            return materialize_once(self.spark, "monthly_stats", inputs, build)
+        return materialize(self.spark, build())
 
     @cached_property
     def monthly(self) -> DataFrame:
@@ -117,9 +127,21 @@ class EditionPipeline:
     @cached_property
     def members(self) -> DataFrame:
         """Edition members: parts with a yearly mean in the release plus the area's total."""
-        present = self.yearly.select("release", "series_id").distinct()
-        members = ed.edition_members(present, self.catalog, self.areas)
-        return materialize(self.spark, members) if self.materialize else members
+        def build():
+            present = self.yearly.select("release", "series_id").distinct()
+            return ed.edition_members(present, self.catalog, self.areas)
+
+        if not self.materialize:
+            return build()
+        if self._from_files():
+            inputs = [tables.table_path(self.data_dir, t) for t in ("observations", "series_catalog", "areas")]
+            return materialize_once(self.spark, "edition_members", inputs, build)
+        return materialize(self.spark, build())
+
+    def _from_files(self) -> bool:
+        """Whether every input of the members and statistics comes from ``data_dir``."""
+        given = {"catalog", "areas"} & self._given
+        return self._typed is None and self._monthly is None and self.data_dir is not None and not given
 
     @cached_property
     def yearly_rows(self) -> DataFrame:

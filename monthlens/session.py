@@ -93,3 +93,41 @@ def materialize(spark: SparkSession, df):
     path = f"{root}/monthlens-stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_MATERIALIZED: dict[tuple, object] = {}
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
+    """Paths, sizes and modification times of every file under ``paths``.
+
+    Two equal fingerprints mean the inputs were not rewritten in between.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            entries.append((path, -1, -1))
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(entries))
+
+
+def materialize_once(spark: SparkSession, name: str, inputs: list[str], build):
+    """:func:`materialize` ``build()``, reusing the written table while ``inputs`` are unchanged.
+
+    Jobs run one after another in a session over the same input folder share
+    its validated monthly statistics instead of scanning the raw feed again.
+    The key holds the session and the fingerprint of every input file, so a
+    rewritten input is recomputed.
+    """
+    key = (id(spark.sparkContext), name, input_fingerprint(spark, inputs))
+    if key not in _MATERIALIZED:
+        _MATERIALIZED[key] = materialize(spark, build())
+    return _MATERIALIZED[key]

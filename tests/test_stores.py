@@ -126,3 +126,26 @@ def test_bucketed_store_rewrites_only_touched_buckets(spark, tmp_path):
     assert sorted(cur.finish(store.read().drop("bucket")).collect()) == sorted(cur.finish(
         spark.createDataFrame(store.read(at_most=2).drop("bucket").collect(), cur.STATE_COLUMNS_SCHEMA)
     ).collect())
+
+
+def test_materialised_statistics_follow_the_input_files(spark, data_root, tmp_path):
+    import shutil
+
+    from monthlens.plans.pipeline import EditionPipeline
+
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    for t in ("observations", "series_catalog", "areas"):
+        shutil.copy(os.path.join(data_root, "sf0.001", f"{t}.parquet"), folder / f"{t}.parquet")
+    first = EditionPipeline(spark, str(folder)).stats
+    again = EditionPipeline(spark, str(folder)).stats
+    assert again is first
+    # Rewrite the feed with half of its rows: the statistics must be recomputed.
+    rows = spark.read.parquet(str(folder / "observations.parquet"))
+    half = rows.where(F.col("release") < "2026-01")
+    half.coalesce(1).write.parquet(str(tmp_path / "half"))
+    (folder / "observations.parquet").unlink()
+    shutil.copytree(tmp_path / "half", folder / "observations.parquet")
+    changed = EditionPipeline(spark, str(folder)).stats
+    assert changed is not first
+    assert changed.agg(F.sum("row_count")).first()[0] == half.count()
