@@ -144,7 +144,7 @@ def test_materialised_statistics_follow_the_input_files(spark, data_root, tmp_pa
     rows = spark.read.parquet(str(folder / "observations.parquet"))
     half = rows.where(F.col("release") < "2026-01")
     half.coalesce(1).write.parquet(str(tmp_path / "half"))
-    expected = spark.read.parquet(str(tmp_path / "half")).count()
+    expected = feeds.typed_rows(spark.read.parquet(str(tmp_path / "half"))).count()
     (folder / "observations.parquet").unlink()
     shutil.copytree(tmp_path / "half", folder / "observations.parquet")
     changed = EditionPipeline(spark, str(folder)).stats
