@@ -510,8 +510,14 @@ CORRELATION_SCHEMA = T.StructType(
 
 def write_correlation_report(spark: SparkSession, p: EditionPipeline, base: str) -> DataFrame:
     """Write the lag summary as CSV (``row_id`` per edition by lag, then series) and the
-    lagged detail from the start year on as a table; return the summary read back."""
+    lagged detail from the start year on as a table; return the summary read back.
+
+    The lagged months feed both outputs, so with ``materialize`` they are
+    written once and both branches scan the written table.
+    """
     lagged = _lagged(p)
+    if p.materialize:
+        lagged = materialize(spark, lagged)
     s = corr.lag_summary(lagged, p.members)
     w = Window.partitionBy(*EDITION).orderBy("lag", "series_id")
     rows = s.select(
