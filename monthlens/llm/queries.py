@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthlens.llm import packing, quality, sharding
+from monthlens.llm import jaccard, packing, pieces, quality, repeats, secrets, sharding, topk, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -41,3 +41,57 @@ def document_quality(spark: SparkSession, data_dir: str, policy: str = "v1") ->
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality.passes("base")).alias("base_failed"), quality.passes(policy).alias("kept"), "failed",
     )
+
+
+def held_out() -> Column:
+    """The third of the documents whose labels no model may see."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A toxicity model from the labels of a data folder, without those of the held-out third."""
+    labels = read(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
+    return toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """A toxicity score and verdict for every document."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(spark, docs, data_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, as count and checksum, and whether they decode to its text."""
+    with open(model or tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        data = f.read()
+    docs = read(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = pieces.decode(pieces.encode(docs, data), data)
+    return rows.select(
+        "doc_id", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), (F.col("decoded") == F.col("text")).alias("restored")
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k highest inner products for every vector whose id is divisible by 20."""
+    return topk.top_k(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k)
+
+
+def document_secrets(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Every long token in the documents, where it starts, and whether it is a secret."""
+    found = secrets.find(read(spark, data_dir, "documents"), secrets.train(secrets.example_findings(spark)))
+    return found.select(
+        "doc_id", "nth", "start", F.length("token").alias("length"), F.sha2(F.col("token").cast("binary"), 256).alias("token_sha256"),
+        "score", (F.col("score") >= threshold).alias("secret"),
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies and its number of links."""
+    return jaccard.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much of it already stands earlier in the corpus, and a digest of the rest."""
+    cut = repeats.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
