@@ -50,8 +50,9 @@ def held_out() -> Column:
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     """A toxicity model from the labels of a data folder, without those of the held-out third."""
-    labels = read(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    return toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = read(spark, data_dir, "labels").where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    some = F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.MAX_DOCUMENTS))  # a few numbers a row
+    return toxicity.train(docs.select("doc_id", "text").join(some, "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:

@@ -23,6 +23,8 @@ from monthlens.session import materialize
 SIZES = (3, 4, 5)
 BUCKETS = 1 << 21
 SLICE = 1 << 20
+#: Labelled texts that a model is fitted on at most.
+MAX_DOCUMENTS = 6000
 
 
 def ngram_buckets(codes: np.ndarray) -> Iterator[np.ndarray]:
@@ -81,7 +83,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
 
 
-def train(labelled: DataFrame, max_documents: int = 6000, max_features: int = 1536, text: str = "text", label: str = "toxic") -> ToxicityModel:
+def train(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS, max_features: int = 1536, text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Fit a model on labelled texts: label 1 is toxic, 0 is not, null is left out.
 
     At most ``max_documents`` rows are used, picked by a hash of the text, and
