@@ -15,8 +15,6 @@ from monthlens.functions.text import (
     parse_period,
     parse_value,
     period_is_valid,
-    strict_period,
-    strict_value,
     value_is_blank,
     value_is_valid,
 )
@@ -36,8 +34,6 @@ __all__ = [
     "period_is_valid",
     "round_half_even",
     "safe_ratio",
-    "strict_period",
-    "strict_value",
     "value_is_blank",
     "value_is_valid",
 ]

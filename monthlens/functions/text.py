@@ -13,14 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A month written as four digits, a hyphen and a month number 01 to 12.
-PERIOD_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+PERIOD_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 # A plain decimal number: optional sign, digits with an optional fraction or a
 # point followed by digits, then an optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Period text exactly as a request for monthly data returns it (no padding).
-STRICT_MONTH_PATTERN = r"^[0-9]{4}-[0-9]{2}$"
+STRICT_MONTH_PATTERN = r"^[0-9]{4}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -71,20 +71,3 @@ def bad_field(period: Column | str, value: Column | str) -> Column:
         .when(v_bad, F.lit("value"))
     )
 
-
-def strict_period(c: Column | str, context: str) -> Column:
-    """Like :func:`parse_period`, but fails the query on malformed text."""
-    c = _col(c)
-    return F.when(
-        ~period_is_valid(c),
-        F.raise_error(F.concat(F.lit(f"malformed period in {context}: "), F.coalesce(c, F.lit("<null>")))),
-    ).otherwise(F.to_date(F.trim(c), "yyyy-MM"))
-
-
-def strict_value(c: Column | str, context: str) -> Column:
-    """Like :func:`parse_value`, but fails the query on malformed text."""
-    c = _col(c)
-    return F.when(
-        ~value_is_valid(c),
-        F.raise_error(F.concat(F.lit(f"malformed value in {context}: "), c)),
-    ).otherwise(parse_value(c))

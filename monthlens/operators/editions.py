@@ -28,7 +28,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthlens.operators.joins import fits, join_small
 
 EDITION = ["area_id", "release"]
 
@@ -90,11 +89,9 @@ def attach(values: DataFrame, members: DataFrame) -> DataFrame:
     parts = members.where(F.col("role") == "part").select("area_id", *keys)
     totals = members.where(F.col("role") == "total").select("area_id", *keys)
     total_ids = totals.select("series_id").distinct()
-    total_values = values.join(F.broadcast(total_ids), "series_id", "left_semi") if fits(total_ids) else (
-        values.join(total_ids, "series_id", "left_semi")
-    )
+    total_values = values.join(total_ids, "series_id", "left_semi")
     part_rows = values.join(parts, keys)
-    total_rows = join_small(totals, total_values, keys)
+    total_rows = totals.join(total_values, keys)
     cols = ["area_id"] + [c for c in values.columns]
     return part_rows.select(*cols).unionByName(total_rows.select(*cols))
 

@@ -19,7 +19,6 @@ from monthlens.functions.text import (
     value_is_blank,
     value_is_valid,
 )
-from monthlens.operators.joins import join_split_hot
 from monthlens.sources.tables import FEED_COLUMNS
 
 
@@ -60,11 +59,11 @@ def conflicting_values(typed: DataFrame) -> DataFrame:
 def uncatalogued_series(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Series of the feed with no exact match in the catalog, with row counts and release span.
 
-    Aggregates the feed per series first, so the anti-join only sees one row
-    per series.
+    Rows are counted per series and release first, so that the first and last
+    release are found among those few rows and the anti-join sees one per series.
     """
-    per_series = raw.groupBy("series_id").agg(
-        F.count(F.lit(1)).alias("row_count"),
+    per_series = raw.groupBy("series_id", "release").agg(F.count(F.lit(1)).alias("n")).groupBy("series_id").agg(
+        F.sum("n").alias("row_count"),
         F.min("release").alias("first_release"),
         F.max("release").alias("last_release"),
     )
@@ -84,14 +83,13 @@ def malformed_counts(raw: DataFrame) -> DataFrame:
 def select_series(raw: DataFrame, catalog: DataFrame, frequency: str = "monthly") -> DataFrame:
     """Raw rows of catalogued series at a frequency whose period is exactly ``YYYY-MM``.
 
-    The shared totals and drivers are the hot keys of the feed; their rows
-    are matched against a broadcast of those few catalog rows and only the
-    part series go through the shuffled semi-join.
+    One scan of the feed and a plain semi-join: adaptive execution broadcasts a
+    small catalog by its size in bytes, and splits the partitions of the totals
+    and drivers, which every extract repeats, where it has to shuffle.
     """
     listed = catalog.where(F.col("frequency") == frequency).select("series_id")
-    hot = catalog.where(F.col("role").isin("total", "driver")).select("series_id")
     rows = raw.where(F.col("period").rlike(STRICT_MONTH_PATTERN))
-    return join_split_hot(rows, listed, "series_id", hot, "left_semi").select(*FEED_COLUMNS)
+    return rows.join(listed, "series_id", "left_semi").select(*FEED_COLUMNS)
 
 
 def period_texts(*raws: DataFrame) -> DataFrame:

@@ -587,10 +587,10 @@ CURRENT = "current"
 def _current_pipeline(spark: SparkSession, data_dir: str) -> EditionPipeline:
     """Editions over the current values: one pseudo-release per area."""
     values = cur.current_values(_typed_feeds(spark, data_dir)).where(F.col("value").isNotNull())
-    monthly = values.select(F.lit(CURRENT).alias("release"), "series_id", "period", "value")
-    p = EditionPipeline(spark, data_dir, monthly=monthly)
-    p.prices = monthly.withColumnRenamed("value", "price")
-    return p
+    monthly = materialize(spark, values.select(F.lit(CURRENT).alias("release"), "series_id", "period", "value"))
+    drivers = tables.areas(spark, data_dir).select(F.col("driver_series_id").alias("series_id")).distinct()
+    prices = monthly.join(drivers, "series_id", "left_semi").select(*monthly.columns).withColumnRenamed("value", "price")
+    return EditionPipeline(spark, data_dir, monthly=monthly, prices=prices)
 
 
 def current_yearly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

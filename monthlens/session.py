@@ -16,54 +16,36 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_ROOT: dict[int, str] = {}
+_LOCAL_ROOT: dict[str, str] = {}
 
 
-def _checkpoint_dir(spark: SparkSession) -> str | None:
-    try:
-        sc = spark.sparkContext
-    except Exception:
-        sc = None
-    if sc is not None:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
-        value = sc.getConf().get("spark.checkpoint.dir", None)
-        if value:
-            sc.setCheckpointDir(value)
-            return sc.getCheckpointDir() or value
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    return value or None
+def configured_dir(spark: SparkSession) -> str | None:
+    """The folder that ``spark.checkpoint.dir`` names, as it was set.
 
-
-def _is_local(spark: SparkSession) -> bool:
-    try:
-        return spark.sparkContext.master.startswith("local")
-    except Exception:
-        return False
+    Spark adds a random name to it for its own checkpoints, in every session
+    anew; stored tables and stream progress must be found again, so they lie
+    beside those folders. A folder set with ``setCheckpointDir`` alone is only
+    known with that name.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and streaming checkpoints.
 
-    Uses ``spark.checkpoint.dir``. When it is unset on a local master, a fresh
-    temporary folder is made once per session and registered as the checkpoint
-    folder; on a cluster a missing setting is an error, because a folder local
-    to the driver would not be visible to the executors.
+    When none is configured on a local master, a fresh temporary folder is made
+    once per session; on a cluster a missing setting is an error, because a
+    folder local to the driver would not be visible to the executors.
     """
-    found = _checkpoint_dir(spark)
+    found = configured_dir(spark)
     if found:
         return found.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder; jobs write their tables there"
-        )
-    key = id(spark.sparkContext)
-    if key not in _LOCAL_ROOT:
-        root = tempfile.mkdtemp(prefix="monthlens-")
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
-        _LOCAL_ROOT[key] = root
-    return _LOCAL_ROOT[key]
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder; jobs write their tables there")
+    application = spark.sparkContext.applicationId
+    if application not in _LOCAL_ROOT:
+        _LOCAL_ROOT[application] = tempfile.mkdtemp(prefix="monthlens-")
+    return _LOCAL_ROOT[application]
 
 
 def input_key(data_dir: str) -> str:
@@ -93,41 +75,3 @@ def materialize(spark: SparkSession, df):
     path = f"{root}/monthlens-stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-_MATERIALIZED: dict[tuple, object] = {}
-
-
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
-    """Paths, sizes and modification times of every file under ``paths``.
-
-    Two equal fingerprints mean the inputs were not rewritten in between.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
-    for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        if not fs.exists(p):
-            entries.append((path, -1, -1))
-            continue
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            st = files.next()
-            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(entries))
-
-
-def materialize_once(spark: SparkSession, name: str, inputs: list[str], build):
-    """:func:`materialize` ``build()``, reusing the written table while ``inputs`` are unchanged.
-
-    Jobs run one after another in a session over the same input folder share
-    its validated monthly statistics instead of scanning the raw feed again.
-    The key holds the session and the fingerprint of every input file, so a
-    rewritten input is recomputed.
-    """
-    key = (id(spark.sparkContext), name, input_fingerprint(spark, inputs))
-    if key not in _MATERIALIZED:
-        _MATERIALIZED[key] = materialize(spark, build())
-    return _MATERIALIZED[key]

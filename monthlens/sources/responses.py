@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthlens.functions.text import strict_period, strict_value
+from monthlens.functions.text import bad_field, parse_period, parse_value
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -81,16 +81,21 @@ def scan_records(responses: DataFrame) -> DataFrame:
 def clean_records(records: DataFrame) -> DataFrame:
     """Typed records with strict parsing: any malformed period or value fails the query.
 
-    Nothing is filtered or de-duplicated; repeated fetches give repeated records.
+    Nothing is dropped or de-duplicated; repeated fetches give repeated records.
+    The check is a filter, so it runs whatever columns are read of the result.
     """
-    return records.select(
+    field = bad_field("period", "value")
+    text = F.concat_ws(", ", F.coalesce("period", F.lit("<null>")), "value")
+    malformed = F.raise_error(F.concat(F.lit("malformed "), F.replace(field, F.lit("both"), F.lit("period and value")), F.lit(" in response record: "), text))
+    sound = F.when(field.isNull(), F.lit(True)).otherwise(malformed.cast("boolean"))
+    return records.where(sound).select(
         "response_id",
         "position",
         "release",
-        strict_period("period", "response record").alias("period"),
+        parse_period("period").alias("period"),
         "series_id",
         F.col("series_description").alias("description"),
-        strict_value("value", "response record").alias("value"),
+        parse_value("value").alias("value"),
         "unit",
         "fetched_at",
     )

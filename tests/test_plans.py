@@ -51,7 +51,11 @@ def test_edition_windows_reuse_one_partitioning(spark, small_dir):
     assert "Window" in plan
 
 
-def test_hot_series_are_split_off_the_raw_feed_join(spark, small_dir):
+def test_series_selection_scans_the_feed_once(spark, small_dir):
     plan = _plan(JOBS["scan_series_select"](spark, small_dir))
-    assert "LeftAnti" in plan and "LeftSemi" in plan
-    assert "BroadcastExchange" in plan
+    assert plan.count("FileScan parquet") == 2 and "LeftSemi" in plan  # the feed and the catalog
+
+
+def test_uncatalogued_series_counts_raw_rows_by_hashing(spark, small_dir):
+    plan = _plan(JOBS["uncatalogued_series"](spark, small_dir))
+    assert re.search(r"HashAggregate\(keys=\[series_id#\d+, release#\d+\], functions=\[partial_count", plan)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from monthlens.functions import text
 from monthlens.operators import correlation as corr
 from monthlens.operators import quality as q
 from monthlens.operators import yearly as yr
@@ -291,3 +292,18 @@ def test_missing_parts_report_the_last_release_that_had_them(spark):
     present = p.yearly.select("release", "series_id").distinct()
     got = sorted((r["release"], r["series_id"], r["last_release"]) for r in missing_parts(present, p.members, p.catalog, p.areas).collect())
     assert got == [("2025-01", "P3", None), ("2025-02", "P2", "2025-01"), ("2025-02", "P3", None)]
+
+
+def test_a_final_line_break_is_malformed(spark):
+    rows = [("2021-04\n", "12"), ("2021-04", "12\n"), ("2021-04", "\n12"), ("2021-04", "12")]
+    raw = spark.createDataFrame(rows, "period string, value string")
+    found = raw.select(text.parse_period("period").isNull(), text.parse_value("value").isNull(), text.bad_field("period", "value")).collect()
+    assert [tuple(r) for r in found] == [(True, False, "period"), (False, True, "value"), (False, True, "value"), (False, False, None)]
+
+
+def test_a_malformed_record_fails_whatever_is_read(spark):
+    schema = "response_id long, position int, release string, period string, series_id string, series_description string, value string, unit string, fetched_at timestamp"
+    record = lambda value: (1, 0, "2025-01", "2024-12", "S", None, value, "u", None)
+    assert resp.clean_records(spark.createDataFrame([record("1"), record(None)], schema)).count() == 2
+    with pytest.raises(Exception, match="malformed value"):
+        resp.clean_records(spark.createDataFrame([record("1"), record("NA")], schema)).count()

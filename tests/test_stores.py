@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -138,8 +140,7 @@ def test_materialised_statistics_follow_the_input_files(spark, data_root, tmp_pa
     for t in ("observations", "series_catalog", "areas"):
         shutil.copy(os.path.join(data_root, "sf0.001", f"{t}.parquet"), folder / f"{t}.parquet")
     first = EditionPipeline(spark, str(folder)).stats
-    again = EditionPipeline(spark, str(folder)).stats
-    assert again is first
+    assert first.count() > 0
     # Rewrite the feed with half of its rows: the statistics must be recomputed.
     rows = spark.read.parquet(str(folder / "observations.parquet"))
     half = rows.where(F.col("release") < "2026-01")
@@ -148,5 +149,29 @@ def test_materialised_statistics_follow_the_input_files(spark, data_root, tmp_pa
     (folder / "observations.parquet").unlink()
     shutil.copytree(tmp_path / "half", folder / "observations.parquet")
     changed = EditionPipeline(spark, str(folder)).stats
-    assert changed is not first
     assert changed.agg(F.sum("row_count")).first()[0] == expected
+
+
+SESSION = """
+import sys
+from pyspark.sql import SparkSession
+from monthlens.plans import jobs
+from monthlens.session import job_dir
+from monthlens.sources.sinks import VersionedStore
+folder, data = sys.argv[1:]
+spark = (SparkSession.builder.master("local[4]").config("spark.checkpoint.dir", folder).config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "4").getOrCreate())
+rows = jobs.merge_release_updates(spark, data).count()
+print("FOUND", rows, VersionedStore(spark, job_dir(spark, data, "merge_release_updates") + "/store").latest_version())
+"""
+
+
+def test_a_new_session_finds_the_stored_table(data_root, tmp_path):
+    found = []
+    for _ in range(2):
+        run = subprocess.run(
+            [sys.executable, "-c", SESSION, str(tmp_path / "shared"), os.path.join(data_root, "sf0.001")],
+            capture_output=True, text=True, timeout=300, env=os.environ | {"PYTHONPATH": os.getcwd()},
+        )
+        found.append(run.stdout.split("FOUND")[1].split())
+    assert found[0][0] == found[1][0] and [f[1] for f in found] == ["0", "1"]
