@@ -7,6 +7,7 @@ several threads.
 
 from __future__ import annotations
 
+import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -16,12 +17,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
-SLICE = 1_000_000
+SLICE = 300_000
 
 #: Texts on which a rebuilt tokenizer must agree with SentencePiece before it is used.
 PROBES = ["", "  ", "a  b ", "\n\na\tb", "<s> a </s> <unk> <0x41>", "▁a ▁", "é 日本語 ①ﬁ 😀", "\x00 \u200b\xa0x"]
@@ -110,6 +111,9 @@ class PieceModel:
         if self.escape_blanks:
             steps.append(normalizers.Replace(" ", MARK))
         built.normalizer = normalizers.Sequence(steps)
+        if self.kind == BPE and not any(MARK in piece.lstrip(MARK) for piece, _, _ in self.pieces):
+            # no piece reaches into the next word, so words are merged one by one
+            built.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}*[^{MARK}]+|{MARK}+"), "isolated")
         built.decoder = decoders.Sequence([
             decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(),
             *([decoders.Strip(" ", 1, 0)] if self.dummy_prefix else []),
@@ -183,3 +187,28 @@ def decode(rows: DataFrame, model: bytes, ids: str = "ids", out: str = "decoded"
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
 
     return rows.mapInArrow(add, schema)
+
+
+def round_trip(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Encode and decode every whole text in one pass: ``key``, ``n_ids``, ``ids_crc32`` and ``restored``.
+
+    The checksum is that of the ids as little-endian 32-bit integers. A null
+    text counts as empty. Other columns of ``docs`` are ignored.
+    """
+    schema = T.StructType([
+        T.StructField(key, docs.schema[key].dataType), T.StructField("n_ids", T.LongType()),
+        T.StructField("ids_crc32", T.LongType()), T.StructField("restored", T.BooleanType()),
+    ])
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = codec(model)
+        for batch in batches:
+            sizes, sums, same = [], [], []
+            for part in slices([t or "" for t in batch.column(1).to_pylist()]):
+                ids = [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+                sizes += map(len, ids)
+                sums += [zlib.crc32(array("i", i).tobytes()) for i in ids]
+                same += [a == b for a, b in zip(part, tokenizer.decode_batch(ids, skip_special_tokens=False))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(same, pa.bool_())], names=schema.names)
+
+    return docs.select(F.col(key).alias(key), F.col(text).alias("text")).mapInArrow(check, schema)

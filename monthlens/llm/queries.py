@@ -66,11 +66,7 @@ def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None
     """Every document's SentencePiece ids, as count and checksum, and whether they decode to its text."""
     with open(model or tokenizer_file("piece_bpe_32k.model"), "rb") as f:
         data = f.read()
-    docs = read(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = pieces.decode(pieces.encode(docs, data), data)
-    return rows.select(
-        "doc_id", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), (F.col("decoded") == F.col("text")).alias("restored")
-    )
+    return pieces.round_trip(read(spark, data_dir, "documents"), data)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -80,7 +80,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, ke
     for f in facts:
         if f.asking:
             same = distinct.where(F.size("v") == f.dims)
-            found.append(search(blocks(same.where("asks"), f.asking, "qb"), blocks(same, f.n, "cb"), keep, f.largest))
+            found.append(search(blocks(same.where("asks"), f.asking, "qb"), blocks(same, f.n, "cb"), -(-f.asking // BLOCK), -(-f.n // BLOCK), keep, f.largest))
     scores = found[0]
     for more in found[1:]:
         scores = scores.unionByName(more)
@@ -99,9 +99,11 @@ def read_block(rows: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
     return numbers, values.field("v").flatten().to_numpy(zero_copy_only=False).reshape(len(numbers), -1)
 
 
-def search(asking: DataFrame, candidates: DataFrame, k: int, largest: int) -> DataFrame:
+def search(asking: DataFrame, candidates: DataFrame, n_asking: int, n_candidates: int, k: int, largest: int) -> DataFrame:
     """Every candidate that can be among the k best of a query, with its score."""
-    pairs = asking.join(candidates, F.lit(True))  # a pair of blocks is a few MB and one row
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    # each pair of blocks has a key of its own: a row of a few MB that any task can take
+    pairs = asking.withColumn("cb", every(n_candidates)).join(candidates.withColumn("qb", every(n_asking)), ["qb", "cb"])
 
     def lists(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         q, asked = read_block(batch["qb_rows"][row])
