@@ -1,4 +1,4 @@
-"""Gapless row numbers within groups of any size."""
+"""Gapless row numbers within groups of any size, and column names that are free."""
 
 from __future__ import annotations
 
@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 BUCKETS = 256
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as make it no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def number_rows(df: DataFrame, group: str, by: list[Column | str], out: str, buckets: int = BUCKETS) -> DataFrame:
     """Add ``out``: 0, 1, 2, ... without gaps within each value of ``group``.
 

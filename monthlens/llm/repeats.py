@@ -25,10 +25,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from monthlens.llm.numbering import unused
 from monthlens.llm.shingles import BYTE_HASH, INVERSE, ODD, mix, powers
 from monthlens.session import materialize
 
@@ -38,6 +40,8 @@ REACH = DEPTH - GRAM + 1
 #: A place packs where a run of suffixes starts, a tag of its text and how many there are.
 START, TAG, COUNT = 28, (1 << 21) - 1, 127
 POWERS = powers(INVERSE, 1 << 16)
+#: Remaining suffixes of one picked text that may meet in a task; more are dealt out by their own text.
+MEET = 1_000_000
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -162,10 +166,31 @@ def settled_rows(doc: np.ndarray, place: np.ndarray, anchor: np.ndarray, remain:
     return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(place), key], names=["doc", "place", "anchor"])
 
 
+def suffix_hashes(grams: np.ndarray, offset: np.ndarray, seed: np.ndarray | np.uint64) -> np.ndarray:
+    """Hash of the ``DEPTH`` bytes from each offset on, from the hashes of their grams."""
+    found = seed
+    for step in (0, GRAM, 2 * GRAM, DEPTH - GRAM):
+        found = mix(found * ODD + grams[np.minimum(offset + step, len(grams) - 1)])
+    return found
+
+
+def dealt_out(suffix: np.ndarray, doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+    """A row per suffix, keyed by its text. Repeats within the batch are settled: they have empty bytes."""
+    order = np.lexsort((place, doc, suffix))
+    suffix, doc, place = suffix[order], doc[order], place[order]
+    head = first_of_run(suffix)
+    settled = (doc != doc[head]) | (place != place[head])
+    key = np.where(settled, mix(doc.view(np.uint64) + place.view(np.uint64)), suffix)
+    return pa.RecordBatch.from_arrays(
+        [signed(key), pa.array(doc), pa.array(place), pa.array([b"" if s else None for s in settled], pa.binary())],
+        names=["anchor", "doc", "place", "bytes"],
+    )
+
+
 def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of every run of suffixes that remains to be merged."""
+    """The bytes of every run of suffixes that remains to be merged, or a row per suffix where too many would meet."""
     for batch in batches:
-        docs, anchors, places, parts = [], [], [], []
+        docs, anchors, places, parts, single = [], [], [], [], []
         for doc, text, runs in zip(batch["doc"].to_pylist(), batch["text"], batch["runs"]):
             data = (text.as_py() or "").encode("utf-8", "surrogatepass")
             tag = hash_tag(data) & TAG
@@ -173,21 +198,41 @@ def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 place = run["place"]
                 if place >> 7 & TAG == tag:
                     start = place >> START
+                    if run["crowded"]:
+                        grams = gram_hashes(np.frombuffer(data[start : start + (place & COUNT) + DEPTH - 1], np.uint8))
+                        at = np.arange(place & COUNT)
+                        single.append((suffix_hashes(grams, at, np.uint64(1)), np.full(len(at), doc), ((start + at) << START) | (tag << 7) | 1))
+                        continue
                     docs.append(doc), anchors.append(run["anchor"]), places.append(place)
                     parts.append(data[start : start + (place & COUNT) + DEPTH - 1])
         yield pa.RecordBatch.from_arrays(
             [pa.array(anchors, pa.int64()), pa.array(docs, pa.int64()), pa.array(places, pa.int64()), pa.array(parts, pa.binary())],
             names=["anchor", "doc", "place", "bytes"],
         )
+        if single:
+            yield dealt_out(*(np.concatenate(x) for x in zip(*single)))
 
 
 def merge_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats among the suffixes of runs that share an anchor, from rows sorted by anchor and text order.
 
-    Only hashes of an anchor's earlier suffixes are kept from batch to batch.
+    Only hashes of an anchor's earlier suffixes, at most ``MEET``, are kept from
+    batch to batch, and of suffixes that were dealt out only the last first one.
     """
     seen, current = np.zeros(0, np.uint64), None
+    first_one = [np.zeros(0, np.int64)] * 3
     for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch["bytes"]), -1).to_numpy(zero_copy_only=False)
+        done, alone = batch.filter(pa.array(size == 0)), batch.filter(pa.array(size == -1))
+        yield pa.RecordBatch.from_arrays([done["doc"], done["place"]], names=["doc", "place"])
+        if len(alone):
+            key, doc, place = (np.concatenate([f, alone[c].to_numpy()]) for f, c in zip(first_one, ("anchor", "doc", "place")))
+            head = first_of_run(key)
+            again = (doc != doc[head]) | (place != place[head])
+            again[: len(first_one[0])] = False
+            yield pa.RecordBatch.from_arrays([pa.array(doc[again]), pa.array(place[again])], names=["doc", "place"])
+            first_one = [x[head[-1:]] for x in (key, doc, place)]
+        batch = batch.filter(pa.array(size > 0))
         if not len(batch):
             continue
         anchor, doc, place = (batch[c].to_numpy() for c in ("anchor", "doc", "place"))
@@ -196,10 +241,7 @@ def merge_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         size = count + DEPTH - 1
         offset = np.repeat(np.cumsum(size) - size - np.cumsum(count) + count, count) + np.arange(count.sum())
         row = np.repeat(np.arange(len(anchor)), count)
-        last = len(grams) - 1
-        suffix = mix(anchor[row].view(np.uint64))
-        for step in (0, GRAM, 2 * GRAM, DEPTH - GRAM):
-            suffix = mix(suffix * ODD + grams[np.minimum(offset + step, last)])
+        suffix = suffix_hashes(grams, offset, mix(anchor[row].view(np.uint64)))
         where = np.arange(len(suffix)) - np.repeat(np.cumsum(count) - count, count) + (place >> START)[row]
         order = np.lexsort((where, doc[row], suffix))
         head = order[first_of_run(suffix[order])]
@@ -234,7 +276,7 @@ def covered(data: bytes, places: list[int] | None) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", meet: int = MEET) -> DataFrame:
     """Cut out of every text each byte that a string of ``DEPTH`` bytes covers which also starts earlier.
 
     Earlier means in a text with a smaller key, or earlier in the same text.
@@ -242,20 +284,25 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     input. Adds ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and
     ``n_spans``, replacing columns of those names; all rows stay. Keys are whole
     numbers. Null texts count as empty, rows with a null key are left whole,
-    and rows that share a key are not compared at equal places.
+    and rows that share a key are not compared at equal places. Where more than
+    ``meet`` suffixes would meet in one task, they are dealt out by their text.
     """
     spark = docs.sparkSession
     source = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     named = source.mapInArrow(name_samples, "anchor long, run long, doc long, place long")
     order = ["anchor", "run", "doc", "place"]
     settled = materialize(spark, named.repartition("anchor").sortWithinPartitions(*order).mapInArrow(settle_samples, "doc long, place long, anchor long"))
-    remain = settled.where("anchor is not null").groupBy("doc").agg(F.collect_list(F.struct("anchor", "place")).alias("runs"))
+    waiting = settled.where("anchor is not null")
+    suffixes = F.sum(F.col("place").bitwiseAND(F.lit(COUNT)))
+    crowded = waiting.groupBy("anchor").agg(suffixes.alias("n")).where(F.col("n") > meet).select("anchor", F.lit(True).alias("crowded"))
+    marked = waiting.join(crowded, "anchor", "left").select("doc", F.struct("anchor", "place", F.coalesce("crowded", F.lit(False)).alias("crowded")).alias("run"))
+    remain = marked.groupBy("doc").agg(F.collect_list("run").alias("runs"))
     spelled = source.join(remain, "doc").mapInArrow(spell_out, "anchor long, doc long, place long, bytes binary")
     merged = spelled.repartition("anchor").sortWithinPartitions("anchor", "doc", "place").mapInArrow(merge_suffixes, "doc long, place long")
     repeats = settled.where("anchor is null").select("doc", "place").unionByName(merged)
-    places = materialize(spark, repeats.groupBy("doc").agg(F.collect_list("place").alias("_places")))
-
     kept = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
+    of, found_at = unused(kept, "doc"), unused(kept, "places")
+    places = materialize(spark, repeats.groupBy(F.col("doc").alias(of)).agg(F.collect_list("place").alias(found_at)))
     added = [("kept", T.BinaryType()), ("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType())]
     schema = T.StructType([*kept.schema.fields, *(T.StructField(n, t) for n, t in added)])
     at, width = kept.columns.index(text), len(kept.columns)
@@ -263,7 +310,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rest, sizes, removed, spans = [], [], [], []
-            for body, found in zip(batch.column(at), batch["_places"]):
+            for body, found in zip(batch.column(at), batch[found_at]):
                 data = (body.as_py() or "").encode("utf-8", "surrogatepass")
                 gone = covered(data, found.as_py())
                 sizes.append(len(data))
@@ -275,5 +322,5 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 names=schema.names,
             )
 
-    joined = kept.join(places, kept[key] == places["doc"], "left").drop("doc")
+    joined = kept.join(places, F.col(key) == F.col(of), "left").drop(of)
     return joined.mapInArrow(cut, schema)

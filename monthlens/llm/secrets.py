@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthlens.llm.numbering import unused
+
 TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
 AROUND = 40
 MASK = "<SECRET>"
@@ -137,12 +139,13 @@ def redact(docs: DataFrame, model: PipelineModel, threshold: float = 0.5, key: s
     key pass unchanged. Keys are taken to be unique.
     """
     secret = find(docs, model, key, text).where(F.col("score") >= threshold)
-    places = secret.groupBy(F.col(key).alias("_key")).agg(F.sort_array(F.collect_list("nth")).alias("_nth"))
+    of, nth = unused(docs, "of"), unused(docs, "nth")
+    places = secret.groupBy(F.col(key).alias(of)).agg(F.collect_list("nth").alias(nth))
     has = F.coalesce(F.col(text).rlike(TOKEN), F.lit(False))
     tokens = F.regexp_extract_all(F.col(text), F.lit(TOKEN), 0)
-    kept = F.transform(tokens, lambda t, i: F.when(F.array_contains("_nth", i), F.lit(MASK)).otherwise(t))
+    kept = F.transform(tokens, lambda t, i: F.when(F.array_contains(nth, i), F.lit(MASK)).otherwise(t))
     parts = F.split(F.col(text), TOKEN)
     joined = F.array_join(F.flatten(F.transform(parts, lambda p, i: F.array(p, F.coalesce(F.get(kept, i), F.lit(""))))), "")
-    marked = docs.where(has).join(places, F.col(key) == F.col("_key"), "left")
-    changed = marked.withColumn(text, F.when(F.col("_nth").isNotNull(), joined).otherwise(F.col(text))).select(*docs.columns)
+    marked = docs.where(has).join(places, F.col(key) == F.col(of), "left")
+    changed = marked.withColumn(text, F.when(F.col(nth).isNotNull(), joined).otherwise(F.col(text))).select(*docs.columns)
     return docs.where(~has).unionByName(changed)

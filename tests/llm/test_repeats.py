@@ -21,9 +21,9 @@ def by_hand(texts: dict[int, str | None]) -> dict[int, tuple[bytes, int, int]]:
     return found
 
 
-def check(spark, texts):
+def check(spark, texts, **options):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
-    got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeats(docs).collect()}
+    got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeats(docs, **options).collect()}
     assert got == by_hand(texts)
 
 
@@ -47,6 +47,13 @@ def test_passages_copies_edits_and_periods(spark):
         texts[key] = "".join(old)
     texts |= {200: None, 201: "", 202: "ab " * 400, 203: "ab " * 90, 204: "z" * 1000, 205: "z" * 99, 206: "z" * 100}
     check(spark, texts)
+    check(spark, texts, meet=40)  # most suffixes are dealt out one by one
+
+
+def test_columns_named_like_working_ones_stay(spark):
+    text = " ".join(map(str, range(200)))
+    docs = spark.createDataFrame([(1, text, 5, "a"), (2, text, 6, None)], "doc_id long, text string, doc int, places string")
+    assert sorted((r.doc_id, r.doc, r.places, r.n_removed) for r in remove_repeats(docs).collect()) == [(1, 5, "a", 0), (2, 6, None, len(text))]
 
 
 def test_odd_rows(odd_docs, no_docs):
