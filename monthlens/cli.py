@@ -11,87 +11,59 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable
+from inspect import isfunction, signature
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from monthlens.plans import jobs
 from monthlens.streaming import updates
 
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "load_observations": jobs.load_observations,
-    "quarantine_observations": jobs.quarantine_observations,
-    "parse_period": jobs.parse_period,
-    "parse_value": jobs.parse_value,
-    "malformed_counts": jobs.malformed_counts,
-    "drop_repeated_rows": jobs.drop_repeated_rows,
-    "conflicting_values": jobs.conflicting_values,
-    "uncatalogued_series": jobs.uncatalogued_series,
-    "scan_series_select": jobs.scan_series_select,
-    "latest_n": jobs.latest_n,
-    "driver_monthly": jobs.driver_monthly,
-    "scan_response_json": jobs.scan_response_json,
-    "clean_observations": jobs.clean_observations,
-    "ingest_saved_responses": jobs.ingest_saved_responses,
-    "failed_fetches": jobs.failed_fetches,
-    "truncated_responses": jobs.truncated_responses,
-    "pivot_mean": jobs.pivot_mean,
-    "pivot_sum": jobs.pivot_sum,
-    "pivot_yearly_mean": jobs.pivot_yearly_mean,
-    "reshape_wide": jobs.reshape_wide,
-    "yearly_mean": jobs.yearly_mean,
-    "volume_chart_feed": jobs.volume_chart_feed,
-    "share_of_total": jobs.share_of_total,
-    "combined_share": jobs.combined_share,
-    "growth_rate": jobs.growth_rate,
-    "mean_abs_growth": jobs.mean_abs_growth,
-    "stddev_abs_growth": jobs.stddev_abs_growth,
-    "mean_threshold_flag": jobs.mean_threshold_flag,
-    "growth_zscore": jobs.growth_zscore,
-    "yearly_metrics": jobs.yearly_metrics,
-    "yearly_share_report": jobs.yearly_share_report,
-    "series_growth_scores": jobs.series_growth_scores,
-    "format_numbers": jobs.format_numbers,
-    "format_flags": jobs.format_flags,
-    "join_parts_total": jobs.join_parts_total,
-    "exploration_yearly_shares": jobs.exploration_yearly_shares,
-    "outlier_report": jobs.outlier_report,
-    "screen_threshold": jobs.screen_threshold,
-    "screen_loose": jobs.screen_loose,
-    "screen_strict": jobs.screen_strict,
-    "outlier_exploration_report": jobs.outlier_exploration_report,
-    "join_driver": jobs.join_driver,
-    "driver_lags": jobs.driver_lags,
-    "lagged_detail": jobs.lagged_detail,
-    "pearson_corr": jobs.pearson_corr,
-    "lag_correlation_summary": jobs.lag_correlation_summary,
-    "price_correlation_report": jobs.price_correlation_report,
-    "exploration_price_correlation": jobs.exploration_price_correlation,
-    "merge_release_updates": jobs.merge_release_updates,
-    "current_yearly_metrics": jobs.current_yearly_metrics,
-    "current_price_correlation": jobs.current_price_correlation,
-    "stream_observation_updates": updates.stream_observation_updates,
-    "stream_response_ingest": updates.stream_response_ingest,
-    "end_to_end_report": jobs.end_to_end_report,
-    "release_revisions": jobs.release_revisions,
-    "forecast_error": jobs.forecast_error,
-    "forecast_accuracy": jobs.forecast_accuracy,
-    "edition_coverage": jobs.edition_coverage,
+#: Options that some jobs take beside the data folder, and how their text is read.
+OPTIONS: dict[str, Callable[[str], object]] = {
+    "metrics": lambda text: text.split(","),
+    "factor": float,
+    "lags": lambda text: [int(k) for k in text.split(",")],
+    "start_year": int,
+    "rows": int,
+    "reach": int,
 }
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Public functions of a module that take a session, a data folder and at most options."""
+    found = {}
+    for name, function in vars(module).items():
+        if name.startswith("_") or not isfunction(function) or function.__module__ != module.__name__:
+            continue
+        parameters = list(signature(function).parameters.values())
+        if [p.name for p in parameters[:2]] == ["spark", "data_dir"] and all(p.name in OPTIONS for p in parameters[2:]):
+            found[name] = function
+    return found
+
+
+JOBS = jobs_of(jobs) | jobs_of(updates)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder with the raw tables as Parquet")
-    parser.add_argument("--out", help="write the result here as Parquet (overwriting)")
-    parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
+    parser.add_argument("--out", help="write the result as Parquet into this new folder")
+    parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
+    for name, read in OPTIONS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", type=read, help="for the jobs that take it")
     args = parser.parse_args(argv)
+    options = {name: getattr(args, name) for name in OPTIONS if getattr(args, name) is not None}
+    unknown = options.keys() - signature(JOBS[args.job]).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"monthlens-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.data_dir)
+    result = JOBS[args.job](spark, args.data_dir, **options)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
-        result.show(args.rows, truncate=False)
+        result.show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

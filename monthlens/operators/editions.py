@@ -12,9 +12,8 @@ by many areas) and only then attached to editions:
   this join has no hot key;
 * total values are first cut down to the few total series (bounded by
   totals x releases x calendar steps) and joined on ``(release, series_id)``
-  with :func:`~monthlens.operators.joins.join_small`: broadcast once a count
-  proves the side small, otherwise a shuffle join that adaptive execution
-  splits where a total's key is skewed.
+  in a plain join, which adaptive execution turns into a broadcast by its size
+  in bytes, or splits where a total's key is skewed.
 
 Everything after attachment is keyed by ``(area_id, release)``. Panels are
 repartitioned on that key once, and every later aggregate, window and
@@ -74,11 +73,6 @@ def edition_members(present: DataFrame, catalog: DataFrame, areas: DataFrame) ->
     return part_members.unionByName(totals)
 
 
-def present_series(values: DataFrame) -> DataFrame:
-    """``(release, series_id)`` pairs that carry at least one value."""
-    return values.select("release", "series_id").distinct()
-
-
 def attach(values: DataFrame, members: DataFrame) -> DataFrame:
     """Attach per-release series values to the editions whose member they are.
 

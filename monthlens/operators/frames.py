@@ -1,8 +1,7 @@
 """Small table-shaping steps the analytics share.
 
 Each is one Spark projection or filter; they exist so that jobs name the
-step they take (rename source fields, pick the measure columns, trim to a
-start year) rather than repeat column lists.
+step they take (place a column, pick the measures, trim to a start year) rather than repeat column lists.
 """
 
 from __future__ import annotations
@@ -11,28 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthlens.sources.responses import RECORD_SCHEMA
-
-# Source field names of a service record and the names used in typed tables.
-RECORD_FIELDS = {
-    "period": "period",
-    "seriesId": "series_id",
-    "seriesDescription": "series_description",
-    "value": "value",
-    "unit": "unit",
-}
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename the columns named in ``mapping``; other columns pass through."""
-    present = {k: v for k, v in mapping.items() if k in df.columns}
-    return df.withColumnsRenamed(present)
-
-
-def project_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Keep the named columns, in the given order."""
-    return df.select(*columns)
-
 
 def insert_column_after(df: DataFrame, after: str, name: str, expr: Column) -> DataFrame:
     """Add ``expr`` as ``name`` right after the column ``after``."""
@@ -51,29 +28,8 @@ def float_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
 
 
-def project_float_columns(df: DataFrame) -> DataFrame:
-    """Keep only the floating-point columns."""
-    return df.select(*float_columns(df))
-
-
-def filter_series(df: DataFrame, series_ids: list[str], column: str = "series_id") -> DataFrame:
-    """Rows of the listed series; a literal list is pushed into the Parquet scan."""
-    return df.where(F.col(column).isin(list(series_ids)))
-
-
 def filter_start_year(df: DataFrame, start_year: int | None, time_col: str = "period") -> DataFrame:
     """Rows from ``start_year`` on, inclusive; ``None`` keeps all rows."""
     if start_year is None:
         return df
     return df.where(F.year(time_col) >= F.lit(start_year))
-
-
-def sort_chronological(df: DataFrame, by: list[str], time_col: str = "period") -> DataFrame:
-    """Order rows by their keys, then by time ascending (for output only)."""
-    return df.orderBy(*by, time_col)
-
-
-def records_from_json(df: DataFrame, column: str = "record") -> DataFrame:
-    """Turn a column of JSON records into the raw record table; absent keys give nulls."""
-    parsed = df.select(F.from_json(column, RECORD_SCHEMA).alias("r"))
-    return parsed.select(*[F.col(f"r.{src}").alias(dst) for src, dst in RECORD_FIELDS.items()])

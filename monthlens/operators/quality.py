@@ -141,3 +141,70 @@ def latest_n(monthly_rows: DataFrame, n: int = 5000) -> DataFrame:
     return ranked.where(F.col("rank") <= n).select(
         "area_id", "release", "series_id", "period", "value", F.col("rank").cast("int").alias("rank")
     )
+
+
+def series_gaps(typed: DataFrame) -> DataFrame:
+    """Runs of missing months between two months with a value, per release and series."""
+    months = typed.where(F.col("value").isNotNull()).select("release", "series_id", "period").distinct()
+    before = F.lag("period").over(Window.partitionBy("release", "series_id").orderBy("period"))
+    missing = F.months_between("period", "before").cast("int") - 1
+    return months.withColumn("before", before).withColumn("months", missing).where(F.col("months") > 0).select(
+        "release",
+        "series_id",
+        F.add_months("before", 1).alias("gap_start"),
+        F.add_months("period", -1).alias("gap_end"),
+        "months",
+    )
+
+
+def extract_summary(raw: DataFrame) -> DataFrame:
+    """Rows per extract, series and unit, with the first month among the well-formed ones."""
+    sound = period_is_valid("period") & value_is_valid("value")
+    return raw.groupBy("extract_id", "series_id", "unit").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.when(sound, parse_period("period"))).alias("first_period")
+    )
+
+
+def catalog_proposals(extracts: DataFrame, catalog: DataFrame, areas: DataFrame) -> DataFrame:
+    """A catalog entry for each uncatalogued series of an :func:`extract_summary`.
+
+    An extract delivers one area's series, so the catalogued parts that came
+    with a series name its area. The unit is the one on most rows.
+    """
+    new = extracts.join(catalog.select("series_id"), "series_id", "left_anti")
+    units = new.groupBy("series_id", "unit").agg(F.sum("n").alias("n"), F.min("first_period").alias("first_period"))
+    commonest = F.min(F.when(F.col("unit").isNotNull(), F.struct((-F.col("n")).alias("n"), "unit")))
+    facts = units.groupBy("series_id").agg(
+        commonest["unit"].alias("unit"), F.date_format(F.min("first_period"), "yyyy-MM").alias("first_period")
+    )
+    parts = catalog.where((F.col("role") == "part") & F.col("area_id").isNotNull()).select("series_id", "area_id")
+    delivered = extracts.join(parts, "series_id").select("extract_id", "area_id").distinct()
+    near = new.select("series_id", "extract_id").distinct().join(delivered, "extract_id").select("series_id", "area_id").distinct()
+    candidates = near.groupBy("series_id").agg(F.count(F.lit(1)).alias("found"), F.min("area_id").alias("one"))
+    joined = facts.join(candidates, "series_id", "left").select(
+        "*", F.coalesce("found", F.lit(0)).cast("long").alias("area_count"), F.when(F.col("found") == 1, F.col("one")).alias("area_id")
+    )
+    return joined.join(areas.select("area_id", "total_series_id"), "area_id", "left").select(
+        "series_id", "area_count", "area_id", "total_series_id", "unit", "first_period"
+    )
+
+
+def reconcile(latest: DataFrame, typed: DataFrame, requested: DataFrame) -> DataFrame:
+    """Months on which the latest fetch and the landed feed disagree, among requested series.
+
+    ``latest`` has one record per release, series and month; ``requested`` the
+    releases and series asked for. Two sides without a number agree.
+    """
+    keys = ["release", "series_id", "period"]
+    feed = typed.where(F.col("value").isNotNull()).groupBy(*keys).agg(F.min("value").alias("feed_min"), F.max("value").alias("feed_max"))
+    fetched = latest.where(F.col("value").isNotNull()).select(*keys, F.col("value").alias("response_value"))
+    both = fetched.join(feed, keys, "full")
+    same = (F.col("response_value") == F.col("feed_min")) & (F.col("feed_min") == F.col("feed_max"))
+    issue = (
+        F.when(F.col("feed_min").isNull(), "missing_in_feed")
+        .when(F.col("response_value").isNull(), "missing_in_response")
+        .when(~same, "different")
+    )
+    return both.join(requested.distinct(), ["release", "series_id"], "left_semi").withColumn("issue", issue).where(
+        F.col("issue").isNotNull()
+    ).select(*keys, "issue", "response_value", "feed_min", "feed_max")

@@ -15,6 +15,7 @@ non-null values of the release's well-formed rows for that month.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from monthlens.operators import correlation as corr
 from monthlens.operators import current as cur
 from monthlens.operators import outliers as out
 from monthlens.operators import quality as q
+from monthlens.operators import layout, studies
 from monthlens.operators import revisions as rev
 from monthlens.operators import yearly as yr
 from monthlens.operators.editions import EDITION, explode_roster, lookup, missing_parts, panel, rosters
@@ -40,63 +42,37 @@ START_YEAR = 2020
 ROW_CAP = 5000
 
 
-def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _new_folder(spark: SparkSession, path: str) -> str:
+    return sinks.VersionedStore(spark, path).next_folder()
 
 
-# ---------------------------------------------------------------- raw feed
+def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the newest version of the table at ``path`` and read it back.
 
+    Results that an earlier run returned stay readable.
+    """
+    folder = _new_folder(spark, path)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
 
-def _validated_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows with typed fields and a ``quality`` of ``ok`` or ``bad``.
 
-    The raw texts are kept only for bad rows, so one scan and one write give
-    both the typed table and the quarantine.
-    """
-    bad = F.col("bad_field").isNotNull()
-    return raw.withColumn("bad_field", feeds.bad_field("period", "value")).select(
-        "extract_id",
-        "release",
-        F.when(bad, F.col("period")).alias("period_text"),
-        feeds.parse_period("period").alias("period"),
-        "series_id",
-        "series_description",
-        F.when(bad, F.col("value")).alias("value_text"),
-        feeds.parse_value("value").alias("value"),
-        "unit",
-        "loaded_at",
-        "bad_field",
-        F.when(bad, F.lit("bad")).otherwise(F.lit("ok")).alias("quality"),
-    )
+# ---------------------------------------------------------------- raw feed
 
 
-def validate_feed(spark: SparkSession, raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write a raw feed once as validated rows; return (typed, quarantine) read back."""
-    _validated_rows(raw).write.mode("overwrite").partitionBy("quality").parquet(path)
-    stored = spark.read.parquet(path)
-    typed = stored.where(F.col("quality") == "ok").select(*feeds.TYPED_COLUMNS)
-    bad = stored.where(F.col("quality") == "bad").select(
-        "extract_id",
-        "release",
-        F.col("period_text").alias("period"),
-        "series_id",
-        "series_description",
-        F.col("value_text").alias("value"),
-        "unit",
-        "loaded_at",
-        "bad_field",
-    )
-    return typed, bad
+def quarantine(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+    """Store the malformed rows of a raw feed, as they came, with the field that failed."""
+    return _written(spark, feeds.quarantined_full_rows(raw), path)
 
 
 def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and type the observation feed; store typed rows and a raw quarantine.
+    """Validate and type the observation feed; store typed rows and, in a table of its own, the raw quarantine.
 
-    A rerun over the same input rewrites the same tables.
+    A rerun over the same input stores the same tables anew.
     """
-    typed, _ = validate_feed(spark, tables.observations(spark, data_dir), job_dir(spark, data_dir, "observations"))
-    return typed
+    base = job_dir(spark, data_dir, "load_observations")
+    raw = tables.observations(spark, data_dir)
+    quarantine(spark, raw, f"{base}/quarantine")
+    return _written(spark, feeds.typed_rows(raw), f"{base}/typed")
 
 
 def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,10 +120,10 @@ def driver_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return EditionPipeline(spark, data_dir).prices
 
 
-def latest_n(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_n(spark: SparkSession, data_dir: str, rows: int = ROW_CAP) -> DataFrame:
     """Per edition, the newest 5,000 monthly values across its series, as the service's cap keeps."""
     p = EditionPipeline(spark, data_dir)
-    return q.latest_n(p.monthly_rows, ROW_CAP)
+    return q.latest_n(p.monthly_rows, rows)
 
 
 # ------------------------------------------------------------- responses
@@ -242,7 +218,7 @@ def yearly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_points(p: EditionPipeline) -> DataFrame:
-    months = panel(p.monthly_rows, "period", "value").join(rosters(p.members), EDITION)
+    months = p.months.join(rosters(p.members), EDITION)
     return explode_roster(months).select(
         "area_id", "release", "series_id", "alias", "period", lookup("vols", "series_id").alias("value")
     )
@@ -258,8 +234,8 @@ def volume_chart_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------- yearly metrics
 
 
-def _grid(p: EditionPipeline, metrics=yr.METRICS) -> DataFrame:
-    return yr.edition_year_grid(p.yearly_rows, p.members, metrics).withColumn("year", F.col("year").cast("int"))
+def _grid(p: EditionPipeline, metrics: Sequence[str] = yr.METRICS, factor: float = yr.DEFAULT_FACTOR) -> DataFrame:
+    return yr.edition_year_grid(p.yearly_rows, p.members, metrics, factor).withColumn("year", F.col("year").cast("int"))
 
 
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,13 +294,19 @@ YEARLY_COLUMNS = [
 ]
 
 
-def _yearly_metrics(p: EditionPipeline) -> DataFrame:
-    return yr.yearly_metrics(p.yearly_rows, p.members).withColumn("year", F.col("year").cast("int"))
+def _yearly_metrics(p: EditionPipeline, factor: float = yr.DEFAULT_FACTOR) -> DataFrame:
+    return yr.yearly_metrics(p.yearly_rows, p.members, factor).withColumn("year", F.col("year").cast("int"))
 
 
-def yearly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly means, shares, growth, flags and z-scores per edition series, rounded to 2 places."""
-    return _yearly_metrics(EditionPipeline(spark, data_dir)).select(*YEARLY_COLUMNS)
+def yearly_metrics(
+    spark: SparkSession, data_dir: str, metrics: Sequence[str] = yr.METRICS, factor: float = yr.DEFAULT_FACTOR
+) -> DataFrame:
+    """Yearly means, shares, growth, flags and z-scores per edition series, rounded to 2 places.
+
+    ``metrics`` picks the families of columns; a year is flagged above ``factor`` times the mean swing.
+    """
+    grid = yr.round_doubles(_grid(EditionPipeline(spark, data_dir), metrics, factor))
+    return grid.select(*[c for c in YEARLY_COLUMNS if c in grid.columns])
 
 
 REPORT_SCHEMA = T.StructType(
@@ -345,9 +327,9 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def yearly_report_rows(p: EditionPipeline) -> DataFrame:
+def yearly_report_rows(p: EditionPipeline, factor: float = yr.DEFAULT_FACTOR) -> DataFrame:
     """Yearly metrics with alias and a 0-based ``row_id`` per edition (by year, then series)."""
-    m = _yearly_metrics(p)
+    m = _yearly_metrics(p, factor)
     w = Window.partitionBy(*EDITION).orderBy("year", "series_id")
     return m.select(
         "area_id",
@@ -359,17 +341,18 @@ def yearly_report_rows(p: EditionPipeline) -> DataFrame:
     )
 
 
-def write_yearly_report(spark: SparkSession, p: EditionPipeline, path: str) -> DataFrame:
-    sinks.write_csv(yearly_report_rows(p), path)
-    return sinks.read_csv(spark, path, REPORT_SCHEMA)
+def write_yearly_report(spark: SparkSession, p: EditionPipeline, path: str, factor: float = yr.DEFAULT_FACTOR) -> DataFrame:
+    folder = _new_folder(spark, path)
+    sinks.write_csv(yearly_report_rows(p, factor), folder)
+    return sinks.read_csv(spark, folder, REPORT_SCHEMA)
 
 
-def yearly_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the feed (quarantining bad rows), then write the yearly report as CSV and read it back."""
+def yearly_share_report(spark: SparkSession, data_dir: str, factor: float = yr.DEFAULT_FACTOR) -> DataFrame:
+    """Quarantine the feed's malformed rows, then write the yearly report as CSV and read it back."""
     base = job_dir(spark, data_dir, "yearly_share_report")
-    typed, _ = validate_feed(spark, tables.observations(spark, data_dir), f"{base}/observations")
-    p = EditionPipeline(spark, data_dir, typed=typed)
-    return write_yearly_report(spark, p, f"{base}/report_csv")
+    p = EditionPipeline(spark, data_dir)
+    quarantine(spark, p.raw, f"{base}/quarantine")
+    return write_yearly_report(spark, p, f"{base}/report_csv", factor)
 
 
 def series_growth_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,13 +400,13 @@ def exploration_yearly_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.exploration_shares(p.raw_yearly_rows, p.members).withColumn("year", F.col("year").cast("int"))
 
 
-def _scores(p: EditionPipeline) -> DataFrame:
-    return out.outlier_scores(p.raw_yearly_rows, p.members).withColumn("year", F.col("year").cast("int"))
+def _scores(p: EditionPipeline, factor: float = yr.DEFAULT_FACTOR) -> DataFrame:
+    return out.outlier_scores(p.raw_yearly_rows, p.members, factor).withColumn("year", F.col("year").cast("int"))
 
 
-def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_report(spark: SparkSession, data_dir: str, factor: float = yr.DEFAULT_FACTOR) -> DataFrame:
     """Exploratory scores on shared years: rounded growth, threshold flag, rounded z-score."""
-    return _scores(EditionPipeline(spark, data_dir))
+    return _scores(EditionPipeline(spark, data_dir), factor)
 
 
 def screen_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,48 +432,49 @@ def outlier_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = job_dir(spark, data_dir, "outlier_exploration_report")
     scores = _written(spark, _scores(EditionPipeline(spark, data_dir)), f"{base}/scores")
-    out.screen_threshold(scores).write.mode("overwrite").parquet(f"{base}/screen_threshold")
-    out.screen_loose(scores).write.mode("overwrite").parquet(f"{base}/screen_loose")
-    out.screen_strict(scores).write.mode("overwrite").parquet(f"{base}/screen_strict")
+    _written(spark, out.screen_threshold(scores), f"{base}/screen_threshold")
+    _written(spark, out.screen_loose(scores), f"{base}/screen_loose")
+    _written(spark, out.screen_strict(scores), f"{base}/screen_strict")
     return out.swing_summary(scores)
 
 
 # ------------------------------------------------------------ correlation
 
 
-def _lagged(p: EditionPipeline, monthly_rows: DataFrame | None = None) -> DataFrame:
-    months = corr.month_panel(p.monthly_rows if monthly_rows is None else monthly_rows)
-    return corr.add_lags(corr.join_driver(months, p.members, p.prices))
+def _lagged(p: EditionPipeline, lags: Sequence[int] = corr.DEFAULT_LAGS) -> DataFrame:
+    return corr.add_lags(corr.join_driver(p.months, p.members, p.prices), lags)
 
 
 def join_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edition months with the same release's driver price; unmatched months dropped."""
     p = EditionPipeline(spark, data_dir)
-    joined = corr.join_driver(corr.month_panel(p.monthly_rows), p.members, p.prices)
+    joined = corr.join_driver(p.months, p.members, p.prices)
     return joined.select("area_id", "release", "period", F.col("vols").alias("volumes"), "price")
 
 
-def driver_lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Joined edition months with the driver price 1, 3, 6 and 12 joined months earlier."""
-    return corr.lagged_detail(_lagged(EditionPipeline(spark, data_dir)))
+def driver_lags(spark: SparkSession, data_dir: str, lags: Sequence[int] = corr.DEFAULT_LAGS) -> DataFrame:
+    """Joined edition months with the driver price ``lags`` joined months earlier."""
+    return corr.lagged_detail(_lagged(EditionPipeline(spark, data_dir), lags))
 
 
-def lagged_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lagged monthly table from 2020 on; lags are computed before the cut."""
-    return corr.lagged_detail(_lagged(EditionPipeline(spark, data_dir)), START_YEAR)
+def lagged_detail(
+    spark: SparkSession, data_dir: str, lags: Sequence[int] = corr.DEFAULT_LAGS, start_year: int = START_YEAR
+) -> DataFrame:
+    """The lagged monthly table from ``start_year`` on; lags are computed before the cut."""
+    return corr.lagged_detail(_lagged(EditionPipeline(spark, data_dir), lags), start_year)
 
 
 def pearson_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of each edition series with the same month's driver price; unrounded."""
     p = EditionPipeline(spark, data_dir)
-    joined = corr.join_driver(corr.month_panel(p.monthly_rows), p.members, p.prices)
+    joined = corr.join_driver(p.months, p.members, p.prices)
     return corr.same_month_correlation(joined, p.members)
 
 
-def lag_correlation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlation with the driver price at lags 0, 1, 3, 6 and 12, rounded to 3 places."""
+def lag_correlation_summary(spark: SparkSession, data_dir: str, lags: Sequence[int] = corr.DEFAULT_LAGS) -> DataFrame:
+    """Correlation with the driver price in the same month and at ``lags``, rounded to 3 places."""
     p = EditionPipeline(spark, data_dir)
-    s = corr.lag_summary(_lagged(p), p.members)
+    s = corr.lag_summary(_lagged(p, lags), p.members, lags)
     return s.select("area_id", "release", "series_id", "lag", "lag_label", "corr")
 
 
@@ -508,17 +492,19 @@ CORRELATION_SCHEMA = T.StructType(
 )
 
 
-def write_correlation_report(spark: SparkSession, p: EditionPipeline, base: str) -> DataFrame:
+def write_correlation_report(
+    spark: SparkSession, p: EditionPipeline, base: str, lags: Sequence[int] = corr.DEFAULT_LAGS, start_year: int = START_YEAR
+) -> DataFrame:
     """Write the lag summary as CSV (``row_id`` per edition by lag, then series) and the
     lagged detail from the start year on as a table; return the summary read back.
 
     The lagged months feed both outputs, so with ``materialize`` they are
     written once and both branches scan the written table.
     """
-    lagged = _lagged(p)
+    lagged = _lagged(p, lags)
     if p.materialize:
         lagged = materialize(spark, lagged)
-    s = corr.lag_summary(lagged, p.members)
+    s = corr.lag_summary(lagged, p.members, lags)
     w = Window.partitionBy(*EDITION).orderBy("lag", "series_id")
     rows = s.select(
         "area_id",
@@ -530,28 +516,29 @@ def write_correlation_report(spark: SparkSession, p: EditionPipeline, base: str)
         "alias",
         "corr",
     )
-    sinks.write_csv(rows, f"{base}/summary_csv")
-    corr.lagged_detail(lagged, START_YEAR).write.mode("overwrite").parquet(f"{base}/lagged_detail")
-    return sinks.read_csv(spark, f"{base}/summary_csv", CORRELATION_SCHEMA)
+    folder = _new_folder(spark, f"{base}/summary_csv")
+    sinks.write_csv(rows, folder)
+    _written(spark, corr.lagged_detail(lagged, start_year), f"{base}/lagged_detail")
+    return sinks.read_csv(spark, folder, CORRELATION_SCHEMA)
 
 
-def price_correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate both feeds, then write the lag correlation report (CSV) and the lagged detail."""
+def price_correlation_report(
+    spark: SparkSession, data_dir: str, lags: Sequence[int] = corr.DEFAULT_LAGS, start_year: int = START_YEAR
+) -> DataFrame:
+    """Quarantine both feeds' malformed rows, then write the lag correlation report (CSV) and the lagged detail."""
     base = job_dir(spark, data_dir, "price_correlation_report")
-    typed, _ = validate_feed(spark, tables.observations(spark, data_dir), f"{base}/observations")
-    prices_typed, _ = validate_feed(spark, tables.price_records(spark, data_dir), f"{base}/price_records")
-    p = EditionPipeline(spark, data_dir, typed=typed)
-    p.prices = feeds.monthly_means(prices_typed.select("release", "series_id", "period", "value")).withColumnRenamed(
-        "value", "price"
-    )
-    return write_correlation_report(spark, p, base)
+    p = EditionPipeline(spark, data_dir)
+    quarantine(spark, p.raw, f"{base}/quarantine")
+    quarantine(spark, p.raw_prices, f"{base}/price_quarantine")
+    return write_correlation_report(spark, p, base, lags, start_year)
 
 
 def exploration_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed monthly volumes rounded to 2 places, correlated with the driver price at lags."""
     p = EditionPipeline(spark, data_dir)
     rounded = p.monthly_sum_rows.withColumn("value", round_half_even(F.col("value"), 2))
-    s = corr.lag_correlations(_lagged(p, rounded), p.members)
+    p.months = corr.month_panel(rounded)
+    s = corr.lag_correlations(_lagged(p), p.members)
     return s.select("area_id", "release", "series_id", "lag", "corr")
 
 
@@ -572,9 +559,9 @@ def merge_release_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     nothing and a late older release never wins.
     """
     base = job_dir(spark, data_dir, "merge_release_updates")
-    obs, _ = validate_feed(spark, tables.observations(spark, data_dir), f"{base}/observations")
-    px, _ = validate_feed(spark, tables.price_records(spark, data_dir), f"{base}/price_records")
-    incoming = cur.current_state(obs.unionByName(px))
+    quarantine(spark, tables.observations(spark, data_dir), f"{base}/quarantine")
+    quarantine(spark, tables.price_records(spark, data_dir), f"{base}/price_quarantine")
+    incoming = cur.current_state(_typed_feeds(spark, data_dir))
     store = sinks.VersionedStore(spark, f"{base}/store")
     latest = store.latest_version()
     store.write(cur.upsert_newer(store.read(), incoming), 0 if latest is None else latest + 1)
@@ -621,10 +608,10 @@ def end_to_end_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ingested = _written(spark, resp.latest_fetch(records), f"{base}/ingested")
     monthly = ingested.where(F.col("value").isNotNull()).select("release", "series_id", "period", "value")
     p = EditionPipeline(spark, data_dir, monthly=monthly)
+    p.months = materialize(spark, p.months)  # for the correlation and the chart
     report = write_yearly_report(spark, p, f"{base}/yearly_csv")
     write_correlation_report(spark, p, f"{base}/correlation")
-    points = chart_points(p).orderBy("area_id", "release", "series_id", "period")
-    points.write.mode("overwrite").parquet(f"{base}/chart_points")
+    _written(spark, chart_points(p).orderBy("area_id", "release", "series_id", "period"), f"{base}/chart_points")
     return report
 
 
@@ -657,3 +644,61 @@ def edition_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     p = EditionPipeline(spark, data_dir)
     present = p.yearly.select("release", "series_id").distinct()
     return missing_parts(present, p.members, p.catalog, p.areas)
+
+
+# --------------------------------------------------------------- studies
+
+
+def area_report_files(spark: SparkSession, data_dir: str, factor: float = yr.DEFAULT_FACTOR) -> DataFrame:
+    """Each edition's yearly report as a CSV file of its own, a column per series and measure, read back."""
+    base = job_dir(spark, data_dir, "area_report_files")
+    p = EditionPipeline(spark, data_dir)
+    quarantine(spark, p.raw, f"{base}/quarantine")
+    folder = _new_folder(spark, f"{base}/files")
+    layout.write_report_files(layout.report_files(_grid(p, factor=factor), p.members), folder)
+    return layout.read_report_files(spark, folder)
+
+
+def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final share, sharpest year, undisputed outlier years and strongest price lag of every edition series."""
+    base = job_dir(spark, data_dir, "findings_report")
+    p = EditionPipeline(spark, data_dir)
+    quarantine(spark, p.raw, f"{base}/quarantine")
+    quarantine(spark, p.raw_prices, f"{base}/price_quarantine")
+    return _written(spark, studies.findings(_yearly_metrics(p), corr.lag_summary(_lagged(p), p.members)), f"{base}/findings")
+
+
+def reconcile_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months on which the landed feed and the saved responses disagree, for every series asked for."""
+    raw = tables.responses(spark, data_dir)
+    latest = resp.latest_fetch(resp.clean_records(resp.scan_records(raw)))
+    asked = raw.where(F.col("http_status") == resp.OK_STATUS).select("release", F.explode("requested_series").alias("series_id"))
+    return q.reconcile(latest, feeds.typed_rows(tables.observations(spark, data_dir)), asked)
+
+
+def catalog_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proposed catalog entry for every series that the catalog lacks."""
+    extracts = materialize(spark, q.extract_summary(tables.observations(spark, data_dir)))
+    return q.catalog_proposals(extracts, tables.series_catalog(spark, data_dir), tables.areas(spark, data_dir))
+
+
+def growth_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many percentage points each part added to its total's growth, per edition year."""
+    p = EditionPipeline(spark, data_dir)
+    return studies.growth_contributions(p.yearly_rows, p.members).withColumn("year", F.col("year").cast("int"))
+
+
+def local_outliers(spark: SparkSession, data_dir: str, reach: int = 2, factor: float = yr.DEFAULT_FACTOR) -> DataFrame:
+    """Years whose growth stands out against the ``reach`` years on either side."""
+    return studies.local_outliers(_grid(EditionPipeline(spark, data_dir), ["growth_rate"]), reach, factor)
+
+
+def swings_by_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical yearly swing of current values by years since a series began, per commodity."""
+    p = _current_pipeline(spark, data_dir)
+    return studies.swings_by_maturity(_grid(p, ["growth_rate"]), p.areas)
+
+
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of missing months inside each series of both feeds, per release."""
+    return q.series_gaps(_typed_feeds(spark, data_dir))

@@ -599,6 +599,116 @@ SELECT m.area_id, m.release, m.series_id, m.alias,
 FROM missing m"""
 
 
+# ------------------------------------------------------------- studies
+
+GROWTH_CONTRIBUTIONS_SQL = f"""{YEARLY_BASE}
+SELECT g.area_id, g.release, g.series_id, g.year,
+       100 * (g.volume - g.prev_volume) / NULLIF(t.prev_volume, 0) AS contribution_points, t.growth_pct AS total_growth_pct
+FROM g JOIN g t ON t.area_id = g.area_id AND t.release = g.release AND t.year = g.year AND t.role = 'total'
+WHERE g.role = 'part'"""
+
+LOCAL_OUTLIERS_SQL = f"""{YEARLY_BASE},
+near AS (
+    SELECT *, avg(abs(growth_pct)) OVER (
+        PARTITION BY area_id, release, series_id ORDER BY year
+        ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING EXCLUDE CURRENT ROW) AS local_mean
+    FROM g)
+SELECT area_id, release, series_id, year, growth_pct, local_mean,
+       coalesce(abs(growth_pct) > CAST(1.5 AS DOUBLE) * local_mean, false) AS local_outlier
+FROM near"""
+
+SWINGS_BY_MATURITY_SQL = f"""WITH {TYPED}, {TYPED_PRICES}, {CURRENT}, {CURRENT_MONTHLY}, {EDITIONS}, {YEARLY_GRID},
+began AS (SELECT area_id, series_id, min(year) AS year FROM yv GROUP BY 1, 2)
+SELECT a.commodity, CAST(g.year - b.year AS INTEGER) AS maturity, count(*) AS growth_count,
+       avg(abs(g.growth_pct)) AS mean_abs_growth, median(abs(g.growth_pct)) AS median_abs_growth
+FROM g JOIN began b ON b.area_id = g.area_id AND b.series_id = g.series_id JOIN areas a ON a.area_id = g.area_id
+WHERE g.role = 'part' AND g.growth_pct IS NOT NULL GROUP BY 1, 2"""
+
+SERIES_GAPS_SQL = f"""WITH {TYPED}, {TYPED_PRICES},
+present AS (
+    SELECT DISTINCT release, series_id, period
+    FROM (SELECT * FROM typed UNION ALL SELECT * FROM typed_prices) WHERE value IS NOT NULL),
+steps AS (SELECT *, lag(period) OVER (PARTITION BY release, series_id ORDER BY period) AS before FROM present)
+SELECT release, series_id, CAST(before + INTERVAL 1 MONTH AS DATE) AS gap_start,
+       CAST(period - INTERVAL 1 MONTH AS DATE) AS gap_end, CAST(datediff('month', before, period) - 1 AS INTEGER) AS months
+FROM steps WHERE datediff('month', before, period) > 1"""
+
+CATALOG_PROPOSALS_SQL = f"""WITH {TYPED},
+new_rows AS (SELECT * FROM observations o WHERE NOT EXISTS (SELECT 1 FROM series_catalog c WHERE c.series_id = o.series_id)),
+units AS (SELECT series_id, unit, row_number() OVER (PARTITION BY series_id ORDER BY count(*) DESC, unit) AS nth
+          FROM new_rows WHERE unit IS NOT NULL GROUP BY series_id, unit),
+near AS (
+    SELECT n.series_id, count(DISTINCT c.area_id) AS area_count, min(c.area_id) AS area_id
+    FROM (SELECT DISTINCT series_id, extract_id FROM new_rows) n
+    JOIN (SELECT DISTINCT extract_id, series_id FROM observations) o ON o.extract_id = n.extract_id
+    JOIN series_catalog c ON c.series_id = o.series_id AND c.role = 'part' GROUP BY 1),
+firsts AS (SELECT series_id, strftime(min(period), '%Y-%m') AS first_period FROM typed GROUP BY 1)
+SELECT s.series_id, coalesce(n.area_count, 0) AS area_count, a.area_id, a.total_series_id, u.unit, f.first_period
+FROM (SELECT DISTINCT series_id FROM new_rows) s
+LEFT JOIN near n ON n.series_id = s.series_id
+LEFT JOIN areas a ON a.area_id = n.area_id AND n.area_count = 1
+LEFT JOIN units u ON u.series_id = s.series_id AND u.nth = 1
+LEFT JOIN firsts f ON f.series_id = s.series_id"""
+
+RECONCILE_RESPONSES_SQL = f"""WITH {TYPED}, {RECORDS}, {CLEAN},
+asked AS (SELECT DISTINCT release, unnest(requested_series) AS series_id FROM responses WHERE http_status = 200),
+feed AS (SELECT release, series_id, period, min(value) AS feed_min, max(value) AS feed_max
+         FROM typed WHERE value IS NOT NULL GROUP BY 1, 2, 3),
+sides AS (
+    SELECT release, series_id, period, l.value AS response_value, feed_min, feed_max
+    FROM (SELECT * FROM latest WHERE value IS NOT NULL) l FULL JOIN feed USING (release, series_id, period))
+SELECT s.release, s.series_id, s.period,
+       CASE WHEN feed_min IS NULL THEN 'missing_in_feed' WHEN response_value IS NULL THEN 'missing_in_response'
+            ELSE 'different' END AS issue, response_value, feed_min, feed_max
+FROM sides s JOIN asked USING (release, series_id)
+WHERE feed_min IS NULL OR response_value IS NULL OR response_value <> feed_min OR feed_min <> feed_max"""
+
+FINDINGS_REPORT_SQL = f"""{CORRELATION_BASE}, {YEARLY_GRID},
+summary AS (SELECT area_id, release, series_id, lag, {_round('corr', 3)} AS corr FROM lagcorr),
+best AS (
+    SELECT *, row_number() OVER (PARTITION BY area_id, release, series_id ORDER BY abs(corr) DESC, lag) AS nth
+    FROM summary WHERE corr IS NOT NULL),
+peaks AS (
+    SELECT *, row_number() OVER (PARTITION BY area_id, release, series_id ORDER BY abs(growth_pct) DESC, year) AS nth
+    FROM metrics WHERE growth_pct IS NOT NULL),
+ends AS (
+    SELECT *, row_number() OVER (PARTITION BY area_id, release, series_id ORDER BY year DESC) AS nth FROM metrics),
+years AS (
+    SELECT area_id, release, series_id, list(year ORDER BY year) AS outlier_years
+    FROM metrics WHERE threshold AND abs(zscore) > 2 GROUP BY 1, 2, 3)
+SELECT e.area_id, e.release, e.series_id, e.year AS last_year, e.share_pct AS last_share_pct,
+       p.year AS peak_year, p.growth_pct AS peak_growth_pct, p.zscore AS peak_zscore,
+       coalesce(y.outlier_years, []) AS outlier_years, b.lag AS best_lag, b.corr AS best_corr
+FROM ends e
+LEFT JOIN peaks p ON p.area_id = e.area_id AND p.release = e.release AND p.series_id = e.series_id AND p.nth = 1
+LEFT JOIN best b ON b.area_id = e.area_id AND b.release = e.release AND b.series_id = e.series_id AND b.nth = 1
+LEFT JOIN years y ON y.area_id = e.area_id AND y.release = e.release AND y.series_id = e.series_id
+WHERE e.nth = 1"""
+
+AREA_REPORT_FILES_SQL = f"""{YEARLY_BASE},
+named AS (
+    SELECT area_id, release, series_id, role,
+           CASE WHEN coalesce(trim(alias), '') = '' OR count(*) OVER (PARTITION BY area_id, release, lower(alias)) > 1
+                THEN series_id ELSE alias END AS name
+    FROM members),
+names AS (
+    SELECT area_id, release, list(name ORDER BY role, series_id) AS every,
+           list(name ORDER BY series_id) FILTER (role = 'part') AS parts
+    FROM named GROUP BY 1, 2),
+years AS (
+    SELECT m.area_id, m.release, m.year, list(volume ORDER BY role, series_id) AS volume,
+           list(share_pct ORDER BY series_id) FILTER (role = 'part') AS share_pct, max(combined_pct) AS combined_pct,
+           list(growth_pct ORDER BY role, series_id) AS growth_pct, list(threshold ORDER BY role, series_id) AS threshold,
+           list(zscore ORDER BY role, series_id) AS zscore
+    FROM metrics m JOIN named n USING (area_id, release, series_id) GROUP BY 1, 2, 3)
+SELECT area_id, release, CAST(row_number() OVER (PARTITION BY area_id, release ORDER BY year) - 1 AS INTEGER) AS row_id, year,
+       ['Year'] || list_transform(every, lambda x: x || '_Vol') || list_transform(parts, lambda x: x || '_Pct')
+       || ['Combined_Pct'] || list_transform(every, lambda x: x || '_GrowthRate')
+       || list_transform(every, lambda x: x || '_Threshold') || list_transform(every, lambda x: x || '_Z') AS header,
+       volume, share_pct, combined_pct, growth_pct, threshold, zscore
+FROM years JOIN names USING (area_id, release)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to its DuckDB SQL."""
     return {
@@ -660,4 +770,12 @@ def oracle_queries() -> dict[str, str]:
         "forecast_error": FORECAST_ERROR_SQL,
         "forecast_accuracy": FORECAST_ACCURACY_SQL,
         "edition_coverage": EDITION_COVERAGE_SQL,
+        "area_report_files": AREA_REPORT_FILES_SQL,
+        "findings_report": FINDINGS_REPORT_SQL,
+        "reconcile_responses": RECONCILE_RESPONSES_SQL,
+        "catalog_proposals": CATALOG_PROPOSALS_SQL,
+        "growth_contributions": GROWTH_CONTRIBUTIONS_SQL,
+        "local_outliers": LOCAL_OUTLIERS_SQL,
+        "swings_by_maturity": SWINGS_BY_MATURITY_SQL,
+        "series_gaps": SERIES_GAPS_SQL,
     }

@@ -140,6 +140,11 @@ class EditionPipeline:
     def monthly_rows(self) -> DataFrame:
         return ed.attach(self.monthly, self.members)
 
+    @cached_property
+    def months(self) -> DataFrame:
+        """One row per edition month with a map of its series' values."""
+        return ed.panel(self.monthly_rows, "period", "value")
+
     @cached_property
     def monthly_sum_rows(self) -> DataFrame:
         return ed.attach(self.monthly_sums, self.members)

@@ -115,25 +115,6 @@ def monthly_means(typed: DataFrame) -> DataFrame:
     )
 
 
-def monthly_sums(typed: DataFrame) -> DataFrame:
-    """Monthly sum per release, series and period; a group of only null values sums to 0."""
-    return typed.groupBy("release", "series_id", "period").agg(
-        F.coalesce(F.sum("value"), F.lit(0.0)).alias("value")
-    )
-
-
-def raw_yearly_means(typed: DataFrame) -> DataFrame:
-    """Yearly mean of the raw non-null values per release, series and calendar year.
-
-    Unlike the mean of monthly means, a month with repeated rows weighs more.
-    """
-    return (
-        typed.where(F.col("value").isNotNull())
-        .groupBy("release", "series_id", F.year("period").alias("year"))
-        .agg(F.avg("value").alias("volume"))
-    )
-
-
 def ordered_mean(values: "F.Column") -> "F.Column":
     """Mean of an array of doubles, summed in ascending order.
 

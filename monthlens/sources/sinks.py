@@ -39,7 +39,7 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a report as a CSV folder with a header; nulls empty, flags True/False."""
     _csv_ready(df).write.mode(mode).option("header", True).option("nullValue", "").option(
         "emptyValue", '""'
@@ -113,12 +113,19 @@ class VersionedStore:
             return None
         return self.spark.read.parquet(committed[version])
 
+    def next_folder(self) -> str:
+        """Folder for the version after the newest; it counts once Spark has written all of it."""
+        latest = self.latest_version()
+        return self._folder(0 if latest is None else latest + 1)
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/v={version:012d}-{uuid.uuid4().hex[:12]}"
+
     def write(self, df: DataFrame, version: int) -> bool:
         """Write ``df`` as ``version`` unless that version is already committed."""
         if version in self.committed():
             return False
-        folder = f"{self.path}/v={version:012d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(folder)
+        df.write.mode("errorifexists").parquet(self._folder(version))
         return True
 
 
@@ -195,7 +202,8 @@ class BucketedStore:
             return False
         kind = "full" if full else "part"
         folder = f"{self.path}/v={version:012d}-{kind}-{uuid.uuid4().hex[:12]}"
-        df.withColumn("bucket", self.bucket()).write.mode("errorifexists").partitionBy("bucket").parquet(folder)
+        # dealt by bucket first, so that each bucket is one file
+        df.withColumn("bucket", self.bucket()).repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(folder)
         return True
 
     def touched(self, df: DataFrame) -> set[int]:

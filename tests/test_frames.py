@@ -12,30 +12,10 @@ from monthlens.operators import frames
 def test_shaping_steps(spark):
     df = spark.createDataFrame(
         [(dt.date(2019, 12, 1), "A", 1.0, 2), (dt.date(2020, 1, 1), "B", None, 3)],
-        "period date, seriesId string, value double, n int",
+        "period date, series_id string, value double, n int",
     )
-    renamed = frames.rename_columns(df, {"seriesId": "series_id", "absent": "x"})
-    assert renamed.columns == ["period", "series_id", "value", "n"]
-    assert frames.project_columns(renamed, ["value", "period"]).columns == ["value", "period"]
-    with_year = frames.insert_column_after(renamed, "period", "year", F.year("period"))
+    with_year = frames.insert_column_after(df, "period", "year", F.year("period"))
     assert with_year.columns == ["period", "year", "series_id", "value", "n"]
     assert frames.float_columns(with_year) == ["value"]
-    assert frames.project_float_columns(with_year).columns == ["value"]
-    assert frames.filter_series(renamed, ["B"]).count() == 1
-    assert frames.filter_start_year(renamed, 2020).count() == 1
-    assert frames.filter_start_year(renamed, None).count() == 2
-    ordered = frames.sort_chronological(renamed, ["series_id"]).collect()
-    assert [r["series_id"] for r in ordered] == ["A", "B"]
-
-
-def test_records_from_json_keeps_missing_keys_as_nulls(spark):
-    # Records made up for the test; the second lacks the unit key.
-    df = spark.createDataFrame(
-        [('{"period": "2020-01", "seriesId": "S", "value": "1.5", "unit": "u"}',), ('{"period": "2020-02", "value": null}',)],
-        "record string",
-    )
-    rows = frames.records_from_json(df).orderBy("period").collect()
-    assert [(r["period"], r["series_id"], r["value"], r["unit"]) for r in rows] == [
-        ("2020-01", "S", "1.5", "u"),
-        ("2020-02", None, None, None),
-    ]
+    assert frames.filter_start_year(df, 2020).count() == 1
+    assert frames.filter_start_year(df, None).count() == 2
