@@ -148,12 +148,13 @@ def verify(rows: DataFrame, threshold: float, size: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``key``, ``group_id`` and ``n_links``.
+    """One row per row of ``docs``: ``key``, ``group_id``, ``n_links`` and ``text_hash``.
 
     Two texts are linked if the Jaccard similarity of their sets of ``size``-word
     shingles is ``threshold`` or more; a group is all texts connected by links,
     named by its smallest key, and ``n_links`` counts the other rows that a row
-    is linked to. Texts without words, nulls included, are linked to nothing.
+    is linked to. ``text_hash`` (``xxhash64``) tells rows that share a key apart.
+    Texts without words, nulls included, are linked to nothing.
     Rows with a null key are not compared. Keys are whole numbers; other columns
     are ignored.
     """
@@ -183,8 +184,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, key:
     )
     smallest = named.groupBy("top").agg(F.min("id").alias("group_id"))
     grouped = named.join(smallest, "top").select("cls", "group_id", "n_links")
-    return rows.select("id", "cls").join(grouped, "cls", "left").select(
+    return rows.select("id", "cls", "body").join(grouped, "cls", "left").select(
         F.col("id").alias(key),
         F.when(F.col("id").isNotNull(), F.coalesce("group_id", "id")).alias("group_id"),
         F.when(F.col("id").isNotNull(), F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links"),
+        F.col("body").alias("text_hash"),
     )

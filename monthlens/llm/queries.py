@@ -85,7 +85,7 @@ def document_secrets(spark: SparkSession, data_dir: str, threshold: float = 0.5)
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies and its number of links."""
-    return jaccard.near_duplicates(read(spark, data_dir, "documents"))
+    return jaccard.near_duplicates(read(spark, data_dir, "documents")).drop("text_hash")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

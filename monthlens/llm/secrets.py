@@ -135,17 +135,18 @@ def find(docs: DataFrame, model: PipelineModel, key: str = "doc_id", text: str =
 def redact(docs: DataFrame, model: PipelineModel, threshold: float = 0.5, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Replace every secret in ``text`` by ``MASK``; all rows and columns stay.
 
-    Only documents with a secret are joined to their findings. Rows with a null
-    key pass unchanged. Keys are taken to be unique.
+    Only documents with a secret are joined to their findings, by key and text
+    together, so rows with a null or repeated key are masked like others.
     """
-    secret = find(docs, model, key, text).where(F.col("score") >= threshold)
     of, nth = unused(docs, "of"), unused(docs, "nth")
-    places = secret.groupBy(F.col(key).alias(of)).agg(F.collect_list("nth").alias(nth))
+    row = F.xxhash64(F.col(key), F.col(text))
+    found = find(docs.select(row.alias(of), F.col(text).alias("text")), model, of, "text")
+    places = found.where(F.col("score") >= threshold).groupBy(of).agg(F.collect_set("nth").alias(nth))
     has = F.coalesce(F.col(text).rlike(TOKEN), F.lit(False))
     tokens = F.regexp_extract_all(F.col(text), F.lit(TOKEN), 0)
     kept = F.transform(tokens, lambda t, i: F.when(F.array_contains(nth, i), F.lit(MASK)).otherwise(t))
     parts = F.split(F.col(text), TOKEN)
     joined = F.array_join(F.flatten(F.transform(parts, lambda p, i: F.array(p, F.coalesce(F.get(kept, i), F.lit(""))))), "")
-    marked = docs.where(has).join(places, F.col(key) == F.col(of), "left")
+    marked = docs.where(has).join(places, row == F.col(of), "left")
     changed = marked.withColumn(text, F.when(F.col(nth).isNotNull(), joined).otherwise(F.col(text))).select(*docs.columns)
     return docs.where(~has).unionByName(changed)
