@@ -1,8 +1,10 @@
 """Secrets in texts, with a random forest that removes false positives.
 
-A pattern finds every long run of token characters that holds a digit. What the
-run looks like and what stands around it are features of a forest trained on
-labelled findings, and only findings that it takes for secrets are redacted.
+A pattern finds every value given to a credential's name, of any length and with
+any characters, every long run of token characters that holds a digit, and those
+that start like a known issuer's keys. What a finding looks like and what stands
+around it are features of a forest trained on labelled findings, and only
+findings that it takes for secrets are redacted.
 """
 
 from __future__ import annotations
@@ -15,9 +17,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthlens.llm.numbering import unused
-
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
-AROUND = 40
+from monthlens.session import materialize
+
+#: Words in a name or beside a value that say it is a credential; the first are for what people type.
+PASSWORD = r"pass(?:word|wd|phrase|code)|(?<![a-z])pass(?![a-z])|pwd"
+CREDENTIAL = rf"(?i:{PASSWORD}|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth(?!or(?!i[sz]))|bearer)"
+#: Starts of keys that name their issuer.
+ISSUER = "(?:AKIA|ASIA|gh[oprsu]_|github_pat_|[rs]k_live_|[rs]k_test_|sk-|xox[abeprs]-|glpat-|AIza|eyJ|npm_|hf_)"
+
+RUN = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9]|{ISSUER})[A-Za-z0-9+/_-]{{16,}}+"
+SCHEME = r"(?:(?i:bearer|basic|token)\h)?"
+#: A credential's name up to the value: ``password=``, ``"api_key": ``, ``db_pass: str = ``, ``Authorization: Bearer ``.
+NAMED = rf"""{CREDENTIAL}[\w.-]{{0,24}}[\\"'\])]{{0,3}}\h{{0,16}}(?::\h?\w{{1,12}}\h?(?==))?[=:]{{1,2}}>?\h{{0,16}}{SCHEME}"""
+#: What is no part of a bare value: punctuation at its end, or the next parameter of a query string.
+END = r"""(?:[.,;:)\]}>"'`\\]|!!+|##+|\$\$+|%%+|&&+|\*\*+){0,4}+(?:\s|$)|&[\w.-]{1,40}=|\\?["'`][,;)\]}]"""
+
+
+def quoted(mark: str) -> str:
+    """A value between two quotation marks. One with blanks around a long run is text, in which the run counts by itself."""
+    inside = rf"[^{mark}\\\r\n]"
+    whole = rf"(?!(?={inside}*?\h){inside}*?{RUN})(?=\h*+[^\s{mark}])"
+    return rf"(?<={NAMED}{mark}){whole}{inside}*+(?:\\.{inside}*+)*+(?={mark})|(?<={NAMED}\\{mark}){whole}{inside}++(?=\\{mark})"
+
+
+BARE = rf"""(?<={NAMED}\\?["'`]?)(?!["'`\\=:>]|(?i:bearer|basic|token)\h|\w{{1,12}}://)(?:(?!{END})\S)++"""
+QUOTED = "|".join(quoted(mark) for mark in ('"', "'", "`"))
+# The first conditions are quick and spare most places in a text the search for a name: a blank
+# before the value follows a sign or the last letter of a scheme.
+VALUE = rf"""(?<=[=:>\h"'`])(?<![^=:>\hrcnRCN]\h)(?<=[=:]>?\h{{0,16}}(?:\w{{5,6}}\h)?\\?["'`]?)(?:{QUOTED}|{BARE})"""
+TOKEN = f"{VALUE}|{RUN}"
+AROUND = 80
 MASK = "<SECRET>"
 
 #: Words that make up readable identifiers and paths.
@@ -29,13 +58,21 @@ DICTIONARY = (
     "release", "report", "request", "response", "result", "sample", "server", "service", "session", "source", "static", "status",
     "system", "table", "test", "update", "upload", "user", "value", "version", "video", "view", "web",
 )
-#: Words beside a value that say it is a credential, and such that say it is a harmless number or digest.
-CREDENTIAL = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth|bearer)"
+#: Words of passwords that people make up, and of plain sentences.
+SPOKEN = (
+    "let", "me", "in", "now", "open", "correct", "horse", "battery", "staple", "summer", "winter", "dragon", "monkey", "sun", "blue", "love", "we", "hunter",
+    "never", "they", "garden", "river", "happy", "work", "time", "see", "below", "and", "the", "was", "small", "friend", "london", "tiger", "secure", "hello",
+)
+#: Words beside a value that say it is a harmless number or digest.
 HARMLESS = r"(?i)(sha\d*|md5|digest|checksum|commit|revision|uuid|guid|hash|isbn|order|invoice|phone|card|account|version|build|id)\b"
+#: What stands in place of a credential: variables, calls, types, states and masks.
+STAND_IN = r"""(?i)^(\W+|[<{\[%].*|\$[{(]?\w+[})]?|none|null|nil|true|false|yes|no|on|off|undefined|required|optional|missing|invalid|incorrect|wrong|empty|""" \
+    r"""expired|changed|reset|hidden|redacted|str|string|text|int|integer|bool|boolean|bytes|any|object|x{3,}|[\w.]+\((["'].*)?|""" \
+    r"""(os|env|process|self|this|config|settings|request|args|var|secrets)[.\[].*)$"""
 
 FEATURES = [
     "length", "digits", "capitals", "hexadecimal", "turns", "dictionary", "separators", "distinct", "issuer", "assigned", "quoted", "credential",
-    "harmless", "path",
+    "harmless", "path", "named", "password", "stand_in", "blanks", "symbols",
 ]
 
 
@@ -55,12 +92,17 @@ def features(token: Column, before: Column, after: Column) -> dict[str, Column]:
         "dictionary": 1 - readable / n,
         "separators": share("[+/_-]"),
         "distinct": F.size(F.array_distinct(F.split(token, ""))) / n,
-        "issuer": token.rlike("^(AKIA|ASIA|ghp_|gho_|github_pat_|sk_live_|sk-|xox[abp]-|glpat-|AIza|eyJ)").cast("double"),
+        "issuer": token.rlike("^" + ISSUER).cast("double"),
         "assigned": last.rlike(r"""[=:]\s*["']?$""").cast("double"),
         "quoted": last.rlike(r"""["']$""").cast("double"),
         "credential": last.rlike(CREDENTIAL + r"""\W*$""").cast("double"),
         "harmless": last.rlike(HARMLESS + r"""\W*$""").cast("double"),
         "path": (last.rlike(r"(://|[./\\])\S*$") | after.rlike(r"^(\.[a-z]{1,5}\b|[\\])")).cast("double"),
+        "named": last.rlike(NAMED + r"""\\?["'`]?$""").cast("double"),
+        "password": last.rlike(rf"""(?i:{PASSWORD})[\w.-]*[^\w.]*(\w+\h?=\h*)?["'`]?$""").cast("double"),
+        "stand_in": token.rlike(STAND_IN).cast("double"),
+        "blanks": share(r"\s"),
+        "symbols": share(r"[^\sA-Za-z0-9+/_-]"),
     }
 
 
@@ -76,13 +118,35 @@ def example_findings(spark: SparkSession, each: int = 300) -> DataFrame:
     names = ["password=", 'token = "', "secret: ", 'api_key = "', "Authorization: Bearer ", "passwd: '", "access_key=", "with the token "]
     words = [w for w in DICTIONARY]
     word = lambda salt: pick(salt, words)
+    spoken = lambda salt: pick(salt, SPOKEN)
     size = lambda low, high: F.lit(low) + F.pmod(F.xxhash64("id"), F.lit(high - low)).cast("int")
+    typed = ["password=", "password: ", 'password = "', '"password": "', "DB_PASS=", "pwd=", "passwd: '", "Password: ", "passphrase = '"]
+    keys = ["secret=", 'token = "', "api_key=", 'client_secret: "', "auth_token=", '"access_key": "']
+    said = ["the secret: ", "Secret: ", "token: ", 'a token: "', "auth: ", "credentials: ", 'the secret: "']
+    number = lambda salt, below: F.pmod(F.xxhash64(F.col("id"), F.lit(salt)), F.lit(below)).cast("string")
+    mark = lambda salt: pick(salt, ["-", " ", ".", "_"])
+    undigited = lambda c: F.translate(c, "0123456789", "QWERTZUIOP")
+    stand_ins = [
+        "None", "null", "true", "required", "string", "str", "$PASSWORD", "${TOKEN}", "<SECRET", "<password", "{{ password }}", "****", "xxxx", "os.environ[",
+        "getpass(", "config.password", "invalid", "%s",
+    ]
     digits = F.substring(F.regexp_replace(F.concat(digest("a"), digest("b"), digest("c")), "[a-f]", ""), 1, 30)
     kinds = [
         (True, names, F.substring(digest("hex"), F.lit(1), size(16, 64))),
         (True, names, F.substring(letters("b64"), F.lit(1), size(18, 40))),
         (True, ["", "the key ", "id: ", "uses "], F.concat(F.lit("AKIA"), F.substring(F.upper(letters("aws")), 1, 16))),
         (True, ["", "token ", "found "], F.concat(pick("p", ["ghp_", "sk_live_", "xoxb-", "glpat-"]), F.substring(letters("gh"), 1, 32))),
+        (True, ["", "the key ", "id: ", "uses "], F.concat(F.lit("AKIA"), undigited(F.substring(F.upper(letters("bare")), 1, 16)))),
+        (True, ["", "token ", "found "], F.concat(pick("q", ["ghp_", "sk_live_", "xoxb-", "glpat-"]), undigited(F.substring(letters("gl"), 1, 32)))),
+        (True, typed, F.concat(spoken("t1"), number("t2", 1000))),
+        (True, typed, F.concat(spoken("u1"), pick("u2", ["", "", "-", ".", "_"]), pick("u3", ["", *words, *SPOKEN]))),
+        (True, typed, F.concat(spoken("v1"), mark("v5"), spoken("v2"), mark("v5"), spoken("v3"), pick("v4", ["", " now", "-battery"]))),
+        (True, typed + keys, F.concat(F.substring(letters("w1"), 1, 4), pick("w2", list("&!@#$%^*.,")), F.substring(letters("w3"), F.lit(1), size(2, 12)), pick("w4", ["", "!", "?", "$"]))),
+        (True, typed + keys, F.substring(letters("short"), F.lit(1), size(6, 18))),
+        (False, typed + keys + said, pick("x", stand_ins)),
+        (False, said, spoken("y")),
+        (False, said, F.concat_ws(" ", spoken("z1"), spoken("z2"), spoken("z3"), spoken("z4"), pick("z5", words))),
+        (False, ["tokens: ", "max_tokens = ", "token_count=", "tokens=", "auth_timeout: "], number("n", 100000)),
         (False, ["", "card ", "call ", "order ", "no. ", "account: "], F.substring(digits, F.lit(1), size(16, 24))),
         (False, ["commit ", "sha256: ", "md5 = ", "digest ", "revision "], F.substring(digest("git"), F.lit(1), size(32, 64))),
         (False, ["", "uuid ", "id = ", "/"], F.regexp_replace(F.substring(digest("uuid"), 1, 32), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")),
@@ -91,11 +155,11 @@ def example_findings(spark: SparkSession, each: int = 300) -> DataFrame:
     ]
     made = None
     for number, (secret, before, token) in enumerate(kinds):
-        rows = spark.range(number * each, (number + 1) * each).select(
+        rows = spark.range(number * each, (number + 1) * each, 1, 1).select(
             token.alias("token"), F.concat(F.lit("and so "), pick("before", before)).alias("before"), F.lit(" then").alias("after"), F.lit(secret).alias("secret")
         )
         made = made.unionByName(rows) if made else rows
-    return made.where(F.length("token") >= 16)
+    return made.coalesce(4)
 
 
 def train(findings: DataFrame, trees: int = 20, depth: int = 6) -> PipelineModel:
@@ -103,7 +167,7 @@ def train(findings: DataFrame, trees: int = 20, depth: int = 6) -> PipelineModel
 
     Both kinds must be there, or the forest learns that all findings are alike.
     """
-    known = findings.where(F.col("secret").isNotNull() & F.col("token").isNotNull())
+    known = materialize(findings.sparkSession, findings.where(F.col("secret").isNotNull() & F.col("token").isNotNull()))
     none = lambda c: F.coalesce(F.col(c), F.lit(""))
     rows = known.select(F.col("secret").cast("double").alias("label"), *(c.alias(n) for n, c in features(F.col("token"), none("before"), none("after")).items()))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="vector")
