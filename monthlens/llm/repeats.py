@@ -276,7 +276,13 @@ def covered(data: bytes, places: list[int] | None) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", meet: int = MEET) -> DataFrame:
+def whole_characters(data: bytes, gone: np.ndarray) -> np.ndarray:
+    """``gone`` with all bytes of every UTF-8 character that it holds a byte of."""
+    character = np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+    return np.isin(character, character[gone])
+
+
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", meet: int = MEET, whole: bool = False) -> DataFrame:
     """Cut out of every text each byte that a string of ``DEPTH`` bytes covers which also starts earlier.
 
     Earlier means in a text with a smaller key, or earlier in the same text.
@@ -286,6 +292,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", mee
     numbers. Null texts count as empty, rows with a null key are left whole,
     and rows that share a key are not compared at equal places. Where more than
     ``meet`` suffixes would meet in one task, they are dealt out by their text.
+    With ``whole``, ``kept`` lacks the rest of characters that a cut splits.
     """
     spark = docs.sparkSession
     source = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
@@ -316,6 +323,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", mee
                 sizes.append(len(data))
                 removed.append(int(gone.sum()))
                 spans.append(int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum()))
+                if whole and removed[-1]:
+                    gone = whole_characters(data, gone)
                 rest.append(np.frombuffer(data, np.uint8)[~gone].tobytes() if removed[-1] else data)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:width], pa.array(rest, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans))],
