@@ -102,7 +102,7 @@ def train(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS, max_features:
             for toxic, body in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for buckets in ngram_buckets(code_points(body.as_py())):
                     held[toxic, np.unique(buckets)] += 1
-        at = np.flatnonzero(held[1])  # n-grams that no toxic text holds tell little
+        at = np.flatnonzero(held.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(held[0][at]), pa.array(held[1][at])], names=["bucket", "other", "toxic"])
 
     toxic, other = F.col("toxic"), F.col("other")
@@ -112,6 +112,7 @@ def train(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS, max_features:
     best = (
         sample.mapInArrow(count, "bucket long, other long, toxic long")
         .groupBy("bucket").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
+        .where(toxic > 0)  # n-grams that no toxic text holds tell little
         .select("bucket", ratio.alias("ratio"), F.abs(ratio / spread).alias("strength"))
         .orderBy(F.desc("strength"), "bucket").limit(max_features).collect()
     )
