@@ -185,12 +185,17 @@ def find(docs: DataFrame, model: PipelineModel, key: str = "doc_id", text: str =
         docs.where(F.col(text).rlike(TOKEN))
         .select(F.col(key).alias(key), F.split(F.col(text), TOKEN).alias("between"), F.regexp_extract_all(F.col(text), F.lit(TOKEN), 0).alias("tokens"))
     )
-    each = cut.select(key, "between", "tokens", F.posexplode("tokens").alias("nth", "token"))
+    ends = lambda c: F.when(F.length(c) > 2 * AROUND, F.concat(F.left(c, F.lit(AROUND)), F.right(c, F.lit(AROUND)))).otherwise(c)
+    parts = F.flatten(F.transform("between", lambda g, i: F.array(ends(g), ends(F.coalesce(F.get("tokens", i), F.lit(""))))))
+    each = cut.withColumn("parts", parts).select(key, "between", "tokens", "parts", F.posexplode("tokens").alias("nth", "token"))
     chars = lambda parts: F.aggregate(F.transform(F.slice(parts, F.lit(1), F.col("nth")), F.length), F.lit(0), lambda a, n: a + n)
     gap = F.get("between", F.col("nth"))
+    # the text around a finding runs on through its neighbours, each at least a character long
+    at, most = 2 * F.col("nth") + 2, F.lit(2 * AROUND)
+    before = F.slice("parts", F.greatest(at - most, F.lit(1)), F.least(at - 1, most))
     rows = each.select(
         key, "nth", "token", (chars("between") + F.length(gap) + chars("tokens")).alias("start"),
-        F.right(gap, F.lit(AROUND)).alias("before"), F.left(F.get("between", F.col("nth") + 1), F.lit(AROUND)).alias("after"),
+        F.right(F.array_join(before, ""), F.lit(AROUND)).alias("before"), F.left(F.array_join(F.slice("parts", at + 1, most), ""), F.lit(AROUND)).alias("after"),
     )
     described = rows.withColumns(features(F.col("token"), F.col("before"), F.col("after")))
     return model.transform(described).select(key, "nth", "start", "token", vector_to_array("p")[1].alias("score"))
