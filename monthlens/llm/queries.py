@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthlens.llm import jaccard, packing, pieces, quality, repeats, secrets, sharding, topk, toxicity
+from monthlens.llm import jaccard, language, packing, pieces, quality, repeats, resampling, secrets, sharding, topk, toxicity, whitening
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -92,3 +92,22 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how much of it already stands earlier in the corpus, and a digest of the rest."""
     cut = repeats.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by models of the languages named in three quarters of the table."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    unseen = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    found = language.identify(docs.drop("lang"), language.train(docs.where(~unseen)))
+    return found.select("doc_id", unseen.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "entropy", "rejected")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str, percent: int = 25) -> DataFrame:
+    """Every document's weight towards the benchmark texts, and its rank among the ``percent`` drawn."""
+    drawn = resampling.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), percent)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """The first whitened components of every embedding."""
+    return whitening.whiten(read(spark, data_dir, "embeddings"), components)
