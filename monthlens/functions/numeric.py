@@ -63,8 +63,12 @@ def pearson(y: Column | str, x: Column | str) -> Column:
     """Pearson correlation aggregate over the rows where both sides are present.
 
     Built from ``regr_sxy``, ``regr_sxx`` and ``regr_syy`` so that null pairs
-    are skipped pairwise, and a constant side or fewer than two pairs gives
-    null instead of an error (``corr`` raises on a zero deviation under ANSI).
+    are skipped pairwise. A constant side or fewer than two pairs give null. A side
+    is constant when its least and greatest value are equal: merging the partial
+    sums of several tasks can leave it a tiny spread.
     """
     y, x = _col(y), _col(x)
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    both = y.isNotNull() & x.isNotNull()
+    varies = [F.max(F.when(both, side)) > F.min(F.when(both, side)) for side in (y, x)]
+    ratio = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    return F.when(varies[0] & varies[1], ratio)

@@ -113,3 +113,69 @@ def exact_medians(counted: DataFrame, keys: list[str], value: str, n: str) -> Da
     return placed.groupBy(*keys).agg(
         ((F.max(F.when(holds(low), F.col(value))) + F.max(F.when(holds(high), F.col(value)))) / 2).alias("median")
     )
+
+
+def leading_parts(grid: DataFrame) -> DataFrame:
+    """Spans of edition years led by one part: the one with the greatest yearly mean, the first by name on a tie.
+
+    Years in which no part has a mean are passed over and don't end a span.
+    """
+    first = F.struct((-F.col("volume")).alias("size"), "series_id", "share_pct")
+    leaders = grid.where((F.col("role") == "part") & F.col("volume").isNotNull()).groupBy(*EDITION, "year").agg(F.min(first).alias("lead"))
+    years = Window.partitionBy(*EDITION).orderBy("year")
+    passed = F.coalesce((F.lag("lead.series_id").over(years) != F.col("lead.series_id")).cast("int"), F.lit(0))
+    spans = leaders.withColumn("passed", passed).withColumn("span", F.sum("passed").over(years))
+    return spans.groupBy(*EDITION, "span").agg(
+        F.min("year").alias("from_year"),
+        F.max("year").alias("to_year"),
+        F.first("lead.series_id").alias("series_id"),
+        F.max_by("lead.share_pct", "year").alias("share_pct"),
+    ).drop("span")
+
+
+def overturned_findings(findings: DataFrame) -> DataFrame:
+    """Findings that differ from those of the area's previous edition, for series that both hold."""
+    before = F.lag("release").over(Window.partitionBy("area_id").orderBy("release"))
+    editions = findings.select(*EDITION).distinct().withColumn("previous_release", before)
+    told = ["outlier_years", "peak_year", "best_lag"]
+    previous = findings.select("area_id", F.col("release").alias("previous_release"), "series_id", *(F.col(c).alias(f"previous_{c}") for c in told))
+    both = findings.join(editions, EDITION).join(previous, ["area_id", "previous_release", "series_id"])
+    same = [F.col(c).eqNullSafe(F.col(f"previous_{c}")) for c in told]
+    return both.where(~(same[0] & same[1] & same[2])).select(
+        *EDITION, "previous_release", "series_id",
+        F.array_except("outlier_years", "previous_outlier_years").alias("new_outlier_years"),
+        F.array_except("previous_outlier_years", "outlier_years").alias("dropped_outlier_years"),
+        "peak_year", "previous_peak_year", "best_lag", "previous_best_lag",
+    )
+
+
+def trend_test(yearly: DataFrame) -> DataFrame:
+    """Whether yearly means rise or fall over a series' history, by the ranks of all pairs of years.
+
+    ``slope`` is the median slope of all pairs (Theil and Sen), ``zscore`` that of
+    the rank test (Mann and Kendall). Means that agree to nine digits are tied. A
+    series has at most as many years as the calendar, so its pairs stay in one row.
+    """
+    gathered = yearly.groupBy("series_id").agg(F.array_sort(F.collect_list(F.struct("year", "volume"))).alias("y"))
+    tied = lambda a, b: F.abs(a["volume"] - b["volume"]) <= 1e-9 * F.greatest(F.abs(a["volume"]), F.abs(b["volume"]))
+    pairs = lambda of: F.flatten(F.transform("y", lambda a: F.transform(F.filter("y", lambda b: b["year"] > a["year"]), lambda b: of(a, b))))
+    add = lambda array, start: F.aggregate(array, F.lit(start), lambda total, x: total + x)
+    rises = pairs(lambda a, b: F.when(tied(a, b), 0).when(b["volume"] > a["volume"], 1).otherwise(-1).cast("long"))
+    like = F.transform("y", lambda a: F.size(F.filter("y", lambda b: tied(a, b))).cast("double"))
+    n = F.col("years").cast("double")
+    scored = gathered.select(
+        "series_id",
+        F.size("y").alias("years"),
+        F.array_sort(pairs(lambda a, b: (b["volume"] - a["volume"]) / (b["year"] - a["year"]))).alias("slopes"),
+        F.aggregate(rises, F.lit(0).cast("long"), lambda total, x: total + x).alias("score"),
+        # a group of t ties takes t(t-1)(2t+5) off: (t-1)(2t+5) for each of its years
+        add(F.transform(like, lambda t: (t - 1) * (2 * t + 5)), 0.0).alias("ties"),
+    )
+    middle = lambda at: F.get("slopes", F.floor(at).cast("int"))
+    pairs_count = F.size("slopes")
+    slope = (middle((pairs_count - 1) / 2) + middle(pairs_count / 2)) / 2
+    spread = F.sqrt((n * (n - 1) * (2 * n + 5) - F.col("ties")) / 18)
+    zscore = F.when(F.col("score") == 0, 0.0).otherwise(F.try_divide(F.col("score") - F.signum("score"), spread))
+    return scored.select("series_id", "years", slope.alias("slope"), "score", zscore.alias("zscore")).withColumn(
+        "trend", F.when(F.col("zscore") > 1.96, "rising").when(F.col("zscore") < -1.96, "falling").otherwise("none")
+    )

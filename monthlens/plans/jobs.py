@@ -23,11 +23,11 @@ from pyspark.sql import types as T
 
 from monthlens.functions.display import fixed_text, flag_text, percent_text
 from monthlens.functions.numeric import round_half_even
-from monthlens.operators import correlation as corr
+from monthlens.operators import benchmarks, confidence, correlation as corr
 from monthlens.operators import current as cur
 from monthlens.operators import outliers as out
 from monthlens.operators import quality as q
-from monthlens.operators import layout, studies
+from monthlens.operators import layout, regimes, seasons, studies
 from monthlens.operators import revisions as rev
 from monthlens.operators import yearly as yr
 from monthlens.operators.editions import EDITION, explode_roster, lookup, missing_parts, panel, rosters
@@ -593,6 +593,51 @@ def current_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("area_id", "series_id", "lag", "corr")
 
 
+def price_correlation_confidence(spark: SparkSession, data_dir: str, lags: Sequence[int] = corr.DEFAULT_LAGS) -> DataFrame:
+    """An interval around every price correlation of the current values, from resampled runs of months."""
+    p = _current_pipeline(spark, data_dir)
+    return confidence.correlation_intervals(_lagged(p, lags), p.members, lags).drop("release")
+
+
+# --------------------------------------------------- histories of series
+
+
+def point_in_time_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that was ever current, with the span of time in which it was known.
+
+    Rows with ``known_from`` at or before a moment and ``known_to`` after it, or
+    null, are the values known at that moment.
+    """
+    return cur.known_values(_typed_feeds(spark, data_dir))
+
+
+def _current_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = feeds.typed_rows(tables.observations(spark, data_dir))
+    return cur.current_values(typed).where(F.col("value").isNotNull())
+
+
+def production_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each series changed course, by a jump or a new trend, on its current values."""
+    return regimes.regimes(_current_volumes(spark, data_dir))
+
+
+def seasonally_adjusted_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend, season and remainder of every series of both feeds, on its current values."""
+    return seasons.seasonally_adjusted(cur.current_values(_typed_feeds(spark, data_dir)))
+
+
+def forecast_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the published forecasts beside those of a plain trend forecast, per series and horizon."""
+    p = EditionPipeline(spark, data_dir)
+    return benchmarks.forecast_benchmark(p.monthly)
+
+
+def production_trend_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each series' yearly production rises or falls, however wild single years are."""
+    values = _current_volumes(spark, data_dir).withColumn("release", F.lit(CURRENT))
+    return studies.trend_test(feeds.yearly_means(values))
+
+
 # -------------------------------------------------------------- end to end
 
 
@@ -668,6 +713,19 @@ def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, studies.findings(_yearly_metrics(p), corr.lag_summary(_lagged(p), p.members)), f"{base}/findings")
 
 
+def overturned_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings of an area's report that its next edition overturned."""
+    p = EditionPipeline(spark, data_dir)
+    found = studies.findings(_yearly_metrics(p), corr.lag_summary(_lagged(p), p.members))
+    return studies.overturned_findings(materialize(spark, found))
+
+
+def leading_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which part led each edition's production, from which year to which."""
+    led = studies.leading_parts(_grid(EditionPipeline(spark, data_dir), ["pct_share"]))
+    return led.select("area_id", "release", "from_year", "to_year", "series_id", "share_pct")
+
+
 def reconcile_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months on which the landed feed and the saved responses disagree, for every series asked for."""
     raw = tables.responses(spark, data_dir)

@@ -709,6 +709,65 @@ SELECT area_id, release, CAST(row_number() OVER (PARTITION BY area_id, release O
 FROM years JOIN names USING (area_id, release)"""
 
 
+LEADING_PARTS_SQL = f"""{YEARLY_BASE},
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY area_id, release, year ORDER BY volume DESC, series_id) AS nth
+    FROM scored WHERE role = 'part' AND volume IS NOT NULL),
+leaders AS (
+    SELECT *, row_number() OVER (PARTITION BY area_id, release ORDER BY year)
+              - row_number() OVER (PARTITION BY area_id, release, series_id ORDER BY year) AS span
+    FROM ranked WHERE nth = 1)
+SELECT area_id, release, CAST(min(year) AS INTEGER) AS from_year, CAST(max(year) AS INTEGER) AS to_year, series_id,
+       list(share_pct ORDER BY year DESC)[1] AS share_pct
+FROM leaders GROUP BY area_id, release, series_id, span"""
+
+OVERTURNED_FINDINGS_SQL = f"""WITH found AS ({FINDINGS_REPORT_SQL}),
+paired AS (
+    SELECT f.*, (SELECT max(e.release) FROM found e WHERE e.area_id = f.area_id AND e.release < f.release) AS previous_release
+    FROM found f)
+SELECT n.area_id, n.release, n.previous_release, n.series_id,
+       list_filter(n.outlier_years, lambda y: NOT list_contains(o.outlier_years, y)) AS new_outlier_years,
+       list_filter(o.outlier_years, lambda y: NOT list_contains(n.outlier_years, y)) AS dropped_outlier_years,
+       n.peak_year, o.peak_year AS previous_peak_year, n.best_lag, o.best_lag AS previous_best_lag
+FROM paired n JOIN found o ON o.area_id = n.area_id AND o.release = n.previous_release AND o.series_id = n.series_id
+WHERE n.outlier_years <> o.outlier_years OR n.peak_year IS DISTINCT FROM o.peak_year OR n.best_lag IS DISTINCT FROM o.best_lag"""
+
+POINT_IN_TIME_PANEL_SQL = f"""WITH {TYPED}, {TYPED_PRICES},
+both_feeds AS (SELECT * FROM typed UNION ALL SELECT * FROM typed_prices),
+seen AS (
+    SELECT *, max(release) OVER (PARTITION BY series_id, period ORDER BY loaded_at) AS newest FROM both_feeds),
+moments AS (SELECT DISTINCT series_id, period, release, loaded_at FROM seen WHERE release = newest),
+told AS (
+    SELECT m.series_id, m.period, m.release, m.loaded_at, avg(b.value) AS value
+    FROM moments m JOIN both_feeds b ON b.series_id = m.series_id AND b.period = m.period AND b.release = m.release
+                                     AND b.loaded_at <= m.loaded_at
+    GROUP BY 1, 2, 3, 4)
+SELECT series_id, period, loaded_at AS known_from,
+       lead(loaded_at) OVER (PARTITION BY series_id, period ORDER BY loaded_at) AS known_to, release, value
+FROM told"""
+
+PRODUCTION_TREND_TEST_SQL = f"""WITH current_values AS ({STREAM_OBSERVATION_UPDATES_SQL}),
+yearly AS (
+    SELECT series_id, CAST(year(period) AS INTEGER) AS year, avg(value) AS volume
+    FROM current_values WHERE value IS NOT NULL GROUP BY 1, 2),
+pairs AS (
+    SELECT a.series_id, (b.volume - a.volume) / (b.year - a.year) AS slope,
+           CASE WHEN abs(b.volume - a.volume) <= 1e-9 * greatest(abs(a.volume), abs(b.volume)) THEN 0
+                ELSE sign(b.volume - a.volume) END AS rise
+    FROM yearly a JOIN yearly b ON b.series_id = a.series_id AND b.year > a.year),
+scores AS (SELECT series_id, median(slope) AS slope, CAST(sum(rise) AS BIGINT) AS score FROM pairs GROUP BY 1),
+tied AS (
+    SELECT a.series_id, a.year, count(*) AS t FROM yearly a JOIN yearly b ON b.series_id = a.series_id
+        AND abs(b.volume - a.volume) <= 1e-9 * greatest(abs(a.volume), abs(b.volume)) GROUP BY 1, 2),
+sizes AS (SELECT series_id, CAST(count(*) AS INTEGER) AS n, sum((t - 1) * (2 * t + 5)) AS ties FROM tied GROUP BY 1),
+tested AS (
+    SELECT series_id, n AS years, slope, coalesce(score, 0) AS score,
+           CASE WHEN coalesce(score, 0) = 0 THEN CAST(0 AS DOUBLE)
+                ELSE (score - sign(score)) / sqrt((n * (n - 1) * (2 * n + 5) - ties) / CAST(18 AS DOUBLE)) END AS zscore
+    FROM sizes LEFT JOIN scores USING (series_id))
+SELECT *, CASE WHEN zscore > 1.96 THEN 'rising' WHEN zscore < -1.96 THEN 'falling' ELSE 'none' END AS trend FROM tested"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to its DuckDB SQL."""
     return {
@@ -778,4 +837,8 @@ def oracle_queries() -> dict[str, str]:
         "local_outliers": LOCAL_OUTLIERS_SQL,
         "swings_by_maturity": SWINGS_BY_MATURITY_SQL,
         "series_gaps": SERIES_GAPS_SQL,
+        "leading_parts": LEADING_PARTS_SQL,
+        "overturned_findings": OVERTURNED_FINDINGS_SQL,
+        "point_in_time_panel": POINT_IN_TIME_PANEL_SQL,
+        "production_trend_test": PRODUCTION_TREND_TEST_SQL,
     }

@@ -124,3 +124,11 @@ def test_pearson_matches_brute_force(spark, seed):
     scaled = _corr(spark, [None if x is None else 3.5 * x for x in xs_l], ys_l)
     assert math.isclose(scaled, got, rel_tol=1e-9)
     assert math.isclose(_corr(spark, ys_l, xs_l), got, rel_tol=1e-9)
+
+
+def test_constant_series_spread_over_tasks_have_no_correlation(spark):
+    constants = [0.1 * k + 0.07 for k in range(300)]
+    rows = spark.range(300 * 40, numPartitions=16).selectExpr("id % 300 AS series", "sin(id) AS price")
+    levels = spark.createDataFrame(list(enumerate(constants)), "series long, level double")
+    found = rows.join(levels.hint("merge"), "series").repartition(16).groupBy("series").agg(pearson("level", "price").alias("corr"))
+    assert found.where("corr IS NOT NULL").count() == 0

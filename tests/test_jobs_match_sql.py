@@ -33,8 +33,12 @@ def odd_duck(odd_dir):
     return duck_connection(odd_dir)
 
 
-def test_every_job_has_sql():
-    assert set(SQL) == set(JOBS)
+#: Jobs that search or resample, which SQL can't state; test_histories.py compares them with plain searches.
+WITHOUT_SQL = {"production_regimes", "seasonally_adjusted_series", "forecast_benchmark", "price_correlation_confidence"}
+
+
+def test_every_other_job_has_sql():
+    assert set(SQL) == set(JOBS) - WITHOUT_SQL
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
