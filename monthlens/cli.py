@@ -17,7 +17,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from monthlens.plans import jobs
-from monthlens.streaming import updates
+from monthlens.streaming import alarms, updates
 
 #: Options that some jobs take beside the data folder, and how their text is read.
 OPTIONS: dict[str, Callable[[str], object]] = {
@@ -42,7 +42,7 @@ def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-JOBS = jobs_of(jobs) | jobs_of(updates)
+JOBS = jobs_of(jobs) | jobs_of(updates) | jobs_of(alarms)
 
 
 def main(argv: list[str] | None = None) -> None:

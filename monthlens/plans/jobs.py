@@ -42,16 +42,9 @@ START_YEAR = 2020
 ROW_CAP = 5000
 
 
-def _new_folder(spark: SparkSession, path: str) -> str:
-    return sinks.VersionedStore(spark, path).next_folder()
-
-
 def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as the newest version of the table at ``path`` and read it back.
-
-    Results that an earlier run returned stay readable.
-    """
-    folder = _new_folder(spark, path)
+    """Store ``df`` in a new folder under ``path`` and read it back."""
+    folder = sinks.new_folder(path)
     df.write.parquet(folder)
     return spark.read.parquet(folder)
 
@@ -141,26 +134,19 @@ def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_saved_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the latest fetch's record per release, series and month into a stored table.
+    """The latest fetch's record per release, series and month, from a stored table that grows by new records.
 
     Failed fetches are skipped and counted in a fetch report written next to
-    the store; a rerun merges the same records again and leaves the same table.
+    the table; a rerun over the same responses adds nothing.
     """
     base = job_dir(spark, data_dir, "ingest_saved_responses")
     raw = tables.responses(spark, data_dir)
     report = _written(spark, q.fetch_counts(raw), f"{base}/fetch_report")
     failed = report.where(F.col("http_status") != resp.OK_STATUS).agg(F.sum("fetches")).first()[0] or 0
     log.info("skipped %d failed fetches", failed)
-    records = resp.clean_records(resp.scan_records(raw))
-    store = sinks.VersionedStore(spark, f"{base}/store")
-    stored = store.read()
-    incoming = records.select(
-        "release", "series_id", "period", "description", "value", "unit", "response_id", "fetched_at", "position"
-    )
-    merged = incoming if stored is None else stored.unionByName(incoming)
-    latest = store.latest_version()
-    store.write(resp.latest_fetch(merged), 0 if latest is None else latest + 1)
-    return store.read().select(*resp.INGEST_COLUMNS)
+    latest = materialize(spark, resp.latest_fetch(resp.clean_records(resp.scan_records(raw))))
+    keys = ["release", "series_id", "period", "response_id", "position"]
+    return resp.latest_fetch(sinks.append_missing(latest, f"{base}/records", keys)).select(*resp.INGEST_COLUMNS)
 
 
 def failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,7 +328,7 @@ def yearly_report_rows(p: EditionPipeline, factor: float = yr.DEFAULT_FACTOR) ->
 
 
 def write_yearly_report(spark: SparkSession, p: EditionPipeline, path: str, factor: float = yr.DEFAULT_FACTOR) -> DataFrame:
-    folder = _new_folder(spark, path)
+    folder = sinks.new_folder(path)
     sinks.write_csv(yearly_report_rows(p, factor), folder)
     return sinks.read_csv(spark, folder, REPORT_SCHEMA)
 
@@ -516,7 +502,7 @@ def write_correlation_report(
         "alias",
         "corr",
     )
-    folder = _new_folder(spark, f"{base}/summary_csv")
+    folder = sinks.new_folder(f"{base}/summary_csv")
     sinks.write_csv(rows, folder)
     _written(spark, corr.lagged_detail(lagged, start_year), f"{base}/lagged_detail")
     return sinks.read_csv(spark, folder, CORRELATION_SCHEMA)
@@ -552,20 +538,17 @@ def _typed_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_release_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the newest release's value per series and month into a stored table.
+    """The newest release's value per series and month, from a stored table that grows by new releases.
 
-    Malformed rows of both feeds are quarantined. An incoming release
-    replaces a stored one only when it is newer or equal, so a rerun changes
-    nothing and a late older release never wins.
+    Malformed rows of both feeds are quarantined. A rerun adds nothing, and a
+    late older release never wins.
     """
     base = job_dir(spark, data_dir, "merge_release_updates")
     quarantine(spark, tables.observations(spark, data_dir), f"{base}/quarantine")
     quarantine(spark, tables.price_records(spark, data_dir), f"{base}/price_quarantine")
-    incoming = cur.current_state(_typed_feeds(spark, data_dir))
-    store = sinks.VersionedStore(spark, f"{base}/store")
-    latest = store.latest_version()
-    store.write(cur.upsert_newer(store.read(), incoming), 0 if latest is None else latest + 1)
-    return cur.finish(store.read())
+    incoming = materialize(spark, cur.current_state(_typed_feeds(spark, data_dir)))
+    keys = ["series_id", "period", "release", "loaded_at", "value_count"]
+    return cur.finish(cur.newest(sinks.append_missing(incoming, f"{base}/releases", keys)))
 
 
 CURRENT = "current"
@@ -699,7 +682,7 @@ def area_report_files(spark: SparkSession, data_dir: str, factor: float = yr.DEF
     base = job_dir(spark, data_dir, "area_report_files")
     p = EditionPipeline(spark, data_dir)
     quarantine(spark, p.raw, f"{base}/quarantine")
-    folder = _new_folder(spark, f"{base}/files")
+    folder = sinks.new_folder(f"{base}/files")
     layout.write_report_files(layout.report_files(_grid(p, factor=factor), p.members), folder)
     return layout.read_report_files(spark, folder)
 

@@ -767,6 +767,21 @@ tested AS (
     FROM sizes LEFT JOIN scores USING (series_id))
 SELECT *, CASE WHEN zscore > 1.96 THEN 'rising' WHEN zscore < -1.96 THEN 'falling' ELSE 'none' END AS trend FROM tested"""
 
+LATE_RELEASE_ALARM_SQL = """WITH loads AS (
+    SELECT c.area_id, o.release, o.loaded_at FROM observations o JOIN series_catalog c ON c.series_id = o.series_id
+    WHERE c.role = 'part' AND c.area_id IS NOT NULL),
+began AS (SELECT area_id, date_trunc('month', min(loaded_at)) AS first_month FROM loads GROUP BY 1),
+due AS (
+    SELECT area_id, unnest(generate_series(CAST(first_month AS TIMESTAMP) + INTERVAL 1 MONTH,
+                                           (SELECT max(loaded_at) FROM observations), INTERVAL 1 MONTH)) AS month
+    FROM began),
+judged AS (
+    SELECT d.area_id, strftime(d.month, '%Y-%m') AS release, d.month + INTERVAL 1 MONTH AS due_at, max(l.release) AS last_release,
+           bool_or(l.release = strftime(d.month, '%Y-%m')) AS arrived
+    FROM due d JOIN loads l ON l.area_id = d.area_id AND l.loaded_at < d.month + INTERVAL 1 MONTH GROUP BY 1, 2, 3)
+SELECT area_id, release, due_at, last_release FROM judged
+WHERE NOT arrived AND due_at <= (SELECT max(loaded_at) FROM observations)"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Job name to its DuckDB SQL."""
@@ -841,4 +856,5 @@ def oracle_queries() -> dict[str, str]:
         "overturned_findings": OVERTURNED_FINDINGS_SQL,
         "point_in_time_panel": POINT_IN_TIME_PANEL_SQL,
         "production_trend_test": PRODUCTION_TREND_TEST_SQL,
+        "late_release_alarm": LATE_RELEASE_ALARM_SQL,
     }

@@ -1,28 +1,20 @@
-"""Writers: CSV reports and versioned tables for upserts.
+"""Writers: CSV reports and tables that grow by what is new.
 
 CSV reports are written with a header, an empty cell for each null and
 ``True``/``False`` for flags, and are read back with a declared schema.
-
-A :class:`VersionedStore` is a folder of immutable Parquet versions. An
-upsert reads the newest committed version, merges new rows into it with
-Spark and writes the result as the next version; a version counts only once
-Spark has written its ``_SUCCESS`` marker. Nothing is deleted or overwritten,
-so a failed or repeated write never damages a committed version, and a
-streaming batch replayed after a failure writes the same version again.
-A :class:`BucketedStore` does the same per hash bucket, so an update
-rewrites only the buckets its rows fall into.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
+from datetime import UTC, datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION_DIR = re.compile(r"^v=(\d{12})-([0-9a-f]{12})$")
 
 
 def _csv_ready(df: DataFrame) -> DataFrame:
@@ -68,144 +60,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-class VersionedStore:
-    """An upsert target kept as a sequence of committed Parquet versions."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, root.getFileSystem(conf), root
-
-    def committed(self) -> dict[int, str]:
-        """Committed versions, number to folder."""
-        jvm, fs, root = self._fs()
-        if not fs.exists(root):
-            return {}
-        found: dict[int, str] = {}
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            m = _VERSION_DIR.match(name)
-            if not m:
-                continue
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                number = int(m.group(1))
-                folder = f"{self.path}/{name}"
-                if number not in found or folder > found[number]:
-                    found[number] = folder
-        return found
-
-    def latest_version(self, at_most: int | None = None) -> int | None:
-        versions = [v for v in self.committed() if at_most is None or v <= at_most]
-        return max(versions) if versions else None
-
-    def read(self, version: int | None = None, at_most: int | None = None) -> DataFrame | None:
-        """The given committed version, or the newest one not above ``at_most``."""
-        committed = self.committed()
-        if version is None:
-            version = self.latest_version(at_most)
-        if version is None or version not in committed:
-            return None
-        return self.spark.read.parquet(committed[version])
-
-    def next_folder(self) -> str:
-        """Folder for the version after the newest; it counts once Spark has written all of it."""
-        latest = self.latest_version()
-        return self._folder(0 if latest is None else latest + 1)
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/v={version:012d}-{uuid.uuid4().hex[:12]}"
-
-    def write(self, df: DataFrame, version: int) -> bool:
-        """Write ``df`` as ``version`` unless that version is already committed."""
-        if version in self.committed():
-            return False
-        df.write.mode("errorifexists").parquet(self._folder(version))
-        return True
-
-
-_BUCKETED_DIR = re.compile(r"^v=(\d{12})-(full|part)-([0-9a-f]{12})$")
-
-
-class BucketedStore:
-    """An upsert target split into hash buckets of ``key``, kept as committed versions.
-
-    A version holds only the buckets it rewrote (``part``) or all of them
-    (``full``). The table is, per bucket, that bucket's folder in the newest
-    committed version that has it, looking no further back than the newest
-    full version. An update therefore reads and rewrites only the buckets its
-    rows fall into, and an occasional full version bounds how many versions a
-    reader lists. Nothing is deleted or overwritten.
+def new_folder(path: str) -> str:
+    """A fresh folder under ``path`` for one run's output; names sort by time.
+
+    Nothing is overwritten, so results that earlier runs returned stay readable.
     """
+    return f"{path.rstrip('/')}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
 
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 256):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = key
-        self.buckets = buckets
-
-    def bucket(self) -> "F.Column":
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, root.getFileSystem(conf), root
-
-    def committed(self) -> dict[int, tuple[str, bool]]:
-        """Committed versions: number to (folder, whether it holds every bucket)."""
-        jvm, fs, root = self._fs()
-        if not fs.exists(root):
-            return {}
-        found: dict[int, tuple[str, bool]] = {}
-        for status in fs.listStatus(root):
-            m = _BUCKETED_DIR.match(status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found[int(m.group(1))] = (f"{self.path}/{status.getPath().getName()}", m.group(2) == "full")
-        return found
-
-    def bucket_folders(self, at_most: int | None = None, only: set[int] | None = None) -> dict[int, str]:
-        """Bucket number to the folder holding its current rows."""
-        info = self.committed()
-        versions = sorted(v for v in info if at_most is None or v <= at_most)
-        fulls = [v for v in versions if info[v][1]]
-        start = fulls[-1] if fulls else (versions[0] if versions else 0)
-        jvm, fs, _ = self._fs()
-        folders: dict[int, str] = {}
-        for v in versions:
-            if v < start:
-                continue
-            folder = info[v][0]
-            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith("bucket="):
-                    b = int(name.split("=", 1)[1])
-                    if only is None or b in only:
-                        folders[b] = f"{folder}/{name}"
-        return folders
-
-    def read(self, at_most: int | None = None, only: set[int] | None = None) -> DataFrame | None:
-        folders = self.bucket_folders(at_most, only)
-        if not folders:
-            return None
-        return self.spark.read.parquet(*sorted(folders.values()))
-
-    def write(self, df: DataFrame, version: int, full: bool = False) -> bool:
-        """Write ``df`` (rows of the buckets being replaced) as ``version``."""
-        if version in self.committed():
-            return False
-        kind = "full" if full else "part"
-        folder = f"{self.path}/v={version:012d}-{kind}-{uuid.uuid4().hex[:12]}"
-        # dealt by bucket first, so that each bucket is one file
-        df.withColumn("bucket", self.bucket()).repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(folder)
-        return True
-
-    def touched(self, df: DataFrame) -> set[int]:
-        """Buckets the rows of ``df`` fall into; at most ``buckets`` numbers."""
-        return {r[0] for r in df.select(self.bucket().alias("b")).distinct().collect()}
+def append_missing(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append the rows whose ``keys`` the table at ``path`` lacks; return the whole table.
+
+    A rerun appends nothing, and one after a failure only what was not written yet.
+    """
+    rows.limit(0).write.mode("ignore").parquet(path)  # makes the table if there is none
+    read = rows.sparkSession.read.schema(rows.schema)
+    stored = read.parquet(path).select(*(F.col(key).alias(f"_{key}") for key in keys))
+    same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys))
+    rows.join(stored, same, "left_anti").write.mode("append").parquet(path)
+    return read.parquet(path)

@@ -8,7 +8,7 @@ import itertools
 import numpy as np
 import pytest
 
-from monthlens.operators import benchmarks, confidence, regimes, seasons
+from monthlens.operators import benchmarks, confidence, regimes, seasons, successors
 from monthlens.operators import current as cur
 
 
@@ -205,3 +205,19 @@ def test_known_values_with_late_and_repeated_loads(spark):
     for day in range(2, 8):  # what is known at a moment is what the loads until then give
         then = cur.current_values(typed.where(typed.loaded_at <= at(day))).first()
         assert [(release, value) for start, end, release, value in found if start <= day and (end is None or end > day)] == [(then.release, then.value)]
+
+
+def test_renamed_series_are_matched_with_their_successors(spark):
+    draw = np.random.default_rng(9)
+    rows = []
+    for i in range(60):
+        years = 3 + i % 30
+        values = 10 ** draw.uniform(-1, 3) * np.exp(np.cumsum(draw.normal(scale=0.03, size=12 * years)))
+        start = 12 * (40 - years)
+        for code, release, noise in ((f"S{i}", 480, 0), (f"T{i}", 481, 0.001 * (i % 20))):
+            revised = values * (1 + draw.normal(scale=noise, size=len(values))) if noise else values
+            rows += [(f"{month(release):%Y-%m}", code, month(start + j), float(v)) for j, v in enumerate(revised) if (i + j) % 50]
+    rows += [(r, c, month(j), 0.0) for r, c in (("2040-01", "zero"), ("2040-02", "none")) for j in range(60)]
+    found = successors.successors(spark.createDataFrame(rows, "release string, series_id string, period date, value double")).collect()
+    assert len(found) >= 57 and {(r.series_id[1:], r.distance < 0.03) for r in found} <= {(r.successor_id[1:], True) for r in found}
+    assert {r.months for r in found if r.series_id == "S0"} == {len([j for j in range(36) if j % 50])}

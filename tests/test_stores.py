@@ -47,24 +47,25 @@ def test_current_values_pick_the_newest_release(spark):
 
 
 def test_release_batches_in_any_order_and_reruns(spark, tmp_path):
-    store = sinks.VersionedStore(spark, str(tmp_path / "store"))
     by_release = {}
     for row in FEED:
         by_release.setdefault(row[0], []).append(row)
-    order = ["2025-02", "2025-01", "2025-02", "2025-03"]
-    for version, release in enumerate(order):
+    keys = ["series_id", "period", "release", "loaded_at", "value_count"]
+    sizes = []
+    for release in ["2025-02", "2025-01", "2025-02", "2025-03"]:
         incoming = cur.current_state(feeds.typed_rows(_feed(spark, by_release[release])))
-        store.write(cur.upsert_newer(store.read(), incoming), version)
-    assert _rows(cur.finish(store.read())) == EXPECTED
-    assert store.write(spark.range(1), len(order) - 1) is False
+        table = sinks.append_missing(incoming, str(tmp_path / "releases"), keys)
+        sizes.append(table.count())
+    assert _rows(cur.finish(cur.newest(table))) == EXPECTED
+    assert sizes == [2, 5, 5, 5]  # the rerun and the release without a well-formed row add nothing
 
 
-def test_slices_accumulate_to_the_same_table(spark):
-    state = None
-    for row in FEED:
-        state = cur.accumulate(state, cur.release_totals(feeds.typed_rows(_feed(spark, [row]))))
-        state = spark.createDataFrame(state.collect(), state.schema)
-    assert _rows(cur.finish(state)) == EXPECTED
+def test_a_release_that_grew_replaces_its_earlier_state(spark, tmp_path):
+    keys = ["series_id", "period", "release", "loaded_at", "value_count"]
+    for rows in (FEED[:1], FEED[:2]):
+        incoming = cur.current_state(feeds.typed_rows(_feed(spark, rows)))
+        table = sinks.append_missing(incoming, str(tmp_path / "releases"), keys)
+    assert _rows(cur.finish(cur.newest(table))) == [("S", "2024-01-01", "2025-02", 3.0)]
 
 
 def _split_table(spark, source, target, parts):
@@ -87,49 +88,16 @@ def test_stream_survives_restarts(spark, data_root, tmp_path):
     # Deliver half of the files, stop, deliver the rest and restart twice.
     for i, f in enumerate(files[: len(files) // 2]):
         os.link(f, table / f"part-{i}.parquet")
-    first = updates.observation_updates(spark, updates.table_stream(spark, str(tmp_path / "in"), "observations", 1), base)
+    first = updates.observation_updates(updates.table_stream(spark, str(tmp_path / "in"), "observations", 1), base)
     assert first.count() > 0
     for i, f in enumerate(files[len(files) // 2 :], start=len(files) // 2):
         os.link(f, table / f"part-{i}.parquet")
-    updates.observation_updates(spark, updates.table_stream(spark, str(tmp_path / "in"), "observations", 1), base)
-    final = updates.observation_updates(spark, updates.table_stream(spark, str(tmp_path / "in"), "observations", 1), base)
+    updates.observation_updates(updates.table_stream(spark, str(tmp_path / "in"), "observations", 1), base)
+    final = updates.observation_updates(updates.table_stream(spark, str(tmp_path / "in"), "observations", 1), base)
     expected = cur.current_values(feeds.typed_rows(spark.read.parquet(source)))
     assert sorted(final.collect()) == sorted(expected.collect())
 
 
-def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
-    store = sinks.VersionedStore(spark, str(tmp_path / "store"))
-    batch = cur.release_totals(feeds.typed_rows(_feed(spark, FEED[:2])))
-    for _ in range(2):
-        if 1 not in store.committed():
-            store.write(cur.accumulate(store.read(at_most=0), batch), 1)
-    assert _rows(cur.finish(store.read())) == [("S", "2024-01-01", "2025-02", 3.0)]
-
-
-def test_bucketed_store_rewrites_only_touched_buckets(spark, tmp_path):
-    from monthlens.streaming.updates import _merge_into
-
-    store = sinks.BucketedStore(spark, str(tmp_path / "b"), "series_id", buckets=8)
-    rows = [("2025-01", "2024-01", f"S{i}", str(i), i) for i in range(20)]
-    first = cur.release_totals(feeds.typed_rows(_feed(spark, rows)))
-    _merge_into(store, 1, first, cur.accumulate)
-    all_buckets = set(store.bucket_folders())
-    update = cur.release_totals(feeds.typed_rows(_feed(spark, [("2025-02", "2024-01", "S3", "30", 1)])))
-    _merge_into(store, 2, update, cur.accumulate)
-    second = store.committed()[2][0]
-    written = {p.name for p in (tmp_path / "b" / second.rsplit("/", 1)[1]).iterdir() if p.name.startswith("bucket=")}
-    assert len(written) == 1 and len(all_buckets) > 1
-    got = {r["series_id"]: (r["release"], r["value"]) for r in cur.finish(store.read().drop("bucket")).collect()}
-    assert len(got) == 20 and got["S3"] == ("2025-02", 30.0) and got["S4"] == ("2025-01", 4.0)
-    # A full version makes earlier versions irrelevant to readers.
-    _merge_into(store, 50, update, cur.accumulate)
-    assert store.committed()[50][1] is True
-    assert all("v=000000000050" in f for f in store.bucket_folders().values())
-    assert sorted(cur.finish(store.read().drop("bucket")).collect()) == sorted(cur.finish(
-        spark.createDataFrame(store.read(at_most=2).drop("bucket").collect(), cur.STATE_COLUMNS_SCHEMA)
-    ).collect())
-
-
 def test_materialised_statistics_follow_the_input_files(spark, data_root, tmp_path):
     import shutil
 
@@ -157,12 +125,11 @@ import sys
 from pyspark.sql import SparkSession
 from monthlens.plans import jobs
 from monthlens.session import job_dir
-from monthlens.sources.sinks import VersionedStore
 folder, data = sys.argv[1:]
 spark = (SparkSession.builder.master("local[4]").config("spark.checkpoint.dir", folder).config("spark.ui.enabled", "false")
          .config("spark.sql.shuffle.partitions", "4").getOrCreate())
 rows = jobs.merge_release_updates(spark, data).count()
-print("FOUND", rows, VersionedStore(spark, job_dir(spark, data, "merge_release_updates") + "/store").latest_version())
+print("FOUND", rows, spark.read.parquet(job_dir(spark, data, "merge_release_updates") + "/releases").count())
 """
 
 
@@ -174,4 +141,4 @@ def test_a_new_session_finds_the_stored_table(data_root, tmp_path):
             capture_output=True, text=True, timeout=300, env=os.environ | {"PYTHONPATH": os.getcwd()},
         )
         found.append(run.stdout.split("FOUND")[1].split())
-    assert found[0][0] == found[1][0] and [f[1] for f in found] == ["0", "1"]
+    assert found[0] == found[1]  # the second session adds nothing to the table
