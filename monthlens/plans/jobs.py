@@ -27,7 +27,7 @@ from monthlens.operators import benchmarks, confidence, correlation as corr
 from monthlens.operators import current as cur
 from monthlens.operators import outliers as out
 from monthlens.operators import quality as q
-from monthlens.operators import layout, regimes, seasons, studies
+from monthlens.operators import layout, profiles, regimes, seasons, studies
 from monthlens.operators import revisions as rev
 from monthlens.operators import yearly as yr
 from monthlens.operators.editions import EDITION, explode_roster, lookup, missing_parts, panel, rosters
@@ -621,6 +621,24 @@ def production_trend_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.trend_test(feeds.yearly_means(values))
 
 
+def feed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes, series, months and spread of values per unit, of all delivered up to each release.
+
+    Summaries are stored; a run reads only the rows loaded after those it finds.
+    """
+    base = job_dir(spark, data_dir, "feed_profiles")
+    stored = []
+    for name, raw in (("observations", tables.observations(spark, data_dir)), ("prices", tables.price_records(spark, data_dir))):
+        path, typed = f"{base}/{name}", feeds.typed_rows(raw)
+        profiles.summaries(typed).limit(0).write.mode("ignore").parquet(path)  # makes the table if there is none
+        until = spark.read.parquet(path).agg(F.max("loaded_until")).first()[0]
+        fresh = typed if until is None else typed.where(F.col("loaded_at") > F.lit(until))
+        # a row per unit and release, in one file: a run stopped half-way has stored all or nothing
+        profiles.summaries(fresh).repartition(1).write.mode("append").parquet(path)
+        stored.append(spark.read.parquet(path))
+    return profiles.profiles(stored[0].unionByName(stored[1]))
+
+
 # -------------------------------------------------------------- end to end
 
 

@@ -33,8 +33,8 @@ def odd_duck(odd_dir):
     return duck_connection(odd_dir)
 
 
-#: Jobs that search or resample, which SQL can't state; test_histories.py compares them with plain searches.
-WITHOUT_SQL = {"production_regimes", "seasonally_adjusted_series", "forecast_benchmark", "price_correlation_confidence"}
+#: Jobs that search, resample or estimate, which SQL can't state; other tests compare them with plain computations.
+WITHOUT_SQL = {"feed_profiles", "production_regimes", "seasonally_adjusted_series", "forecast_benchmark", "price_correlation_confidence"}
 
 
 def test_every_other_job_has_sql():
