@@ -7,6 +7,7 @@ no text can open or close a turn, and :func:`unescape` gives back the original.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=[|\\])", "<")
 
 
+def escape_role(role: Column) -> Column:
+    """Escape a role, which ends at the first line break."""
+    return F.replace(escape(role), F.lit("\n"), F.lit("<\\n"))
+
+
+def unescape_role(role: Column) -> Column:
+    return unescape(F.replace(role, F.lit("<\\n"), F.lit("\n")))
+
+
 def turns_in_order(role: Column, template: ChatTemplate) -> Column:
     """Whether an array of roles takes the template's state machine from start to an end."""
     moves = [f"{a}>{b}" for a, next_roles in template.follows.items() for b in next_roles]
@@ -59,6 +69,7 @@ def format_conversations(
 
     Joining the segments gives the training text. Each turn has three: its
     header, its text and its closing. Null roles and texts count as empty.
+    Texts of any length are kept whole; other columns are ignored.
     Turns are ordered by number, null first, and equal numbers by role and text,
     so repeated rows are repeated turns. A wrong turn order clears ``valid``;
     the conversation is still written. Rows with a null conversation form one.
@@ -68,7 +79,7 @@ def format_conversations(
     )
     segment = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
     write = lambda t: F.array(
-        segment(F.concat(F.lit(template.opening), escape(t["role"]), F.lit(template.header_end)), F.lit(False)),
+        segment(F.concat(F.lit(template.opening), escape_role(t["role"]), F.lit(template.header_end)), F.lit(False)),
         segment(escape(t["text"]), t["role"].isin(list(template.trained))),
         segment(F.lit(template.closing), F.lit(False)),
     )
@@ -86,20 +97,22 @@ def format_conversations(
 def read_back(formatted: DataFrame, template: ChatTemplate = CHAT_TEMPLATE, conversation: str = "conv_id") -> DataFrame:
     """Recover the turns and the trained text of formatted conversations.
 
-    ``turns`` holds role and text as they were before formatting, and
-    ``trained`` all text under the loss mask, unescaped, nothing between.
+    ``turns`` holds role and text as they were before formatting, found in the
+    joined text by its control strings alone. ``trained`` is all text under the
+    loss mask, unescaped, nothing between.
     """
-    texts = F.transform("segments", lambda s: s["text"])
-    every_third = lambda first: F.filter(texts, lambda _, i: i % 3 == first)
-    headers, bodies = every_third(0), every_third(1)
-    role_of = lambda h: unescape(F.substring(h, F.lit(len(template.opening) + 1), F.length(h) - len(template.opening + template.header_end)))
-    return formatted.select(
+    joined = formatted.select(
         conversation,
-        F.zip_with(headers, bodies, lambda h, b: F.struct(role_of(h).alias("role"), unescape(b).alias("text"))).alias("turns"),
+        F.array_join(F.transform("segments", lambda s: s["text"]), "").alias("formatted"),
         F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"])), "").alias("trained"),
-        F.array_join(texts, "").alias("formatted"),
         "valid",
     )
+    # what stands before the first opening is no turn
+    opened = F.split("formatted", re.escape(template.opening))
+    role = lambda turn: F.substring_index(turn, template.header_end, 1)
+    text = lambda turn: F.substring_index(F.right(turn, F.length(turn) - F.length(role(turn)) - len(template.header_end)), template.closing, 1)
+    turns = F.transform(F.slice(opened, F.lit(2), F.size(opened) - 1), lambda t: F.struct(unescape_role(role(t)).alias("role"), unescape(text(t)).alias("text")))
+    return joined.select(conversation, turns.alias("turns"), "trained", "formatted", "valid")
 
 
 def conversation_digests(turns: DataFrame, template: ChatTemplate = CHAT_TEMPLATE) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthlens.llm.numbering import unused
@@ -60,7 +60,7 @@ DICTIONARY = (
 )
 #: Words of passwords that people make up, and of plain sentences.
 SPOKEN = (
-    "let", "me", "in", "now", "open", "correct", "horse", "battery", "staple", "summer", "winter", "dragon", "monkey", "sun", "blue", "love", "we", "hunter",
+    "let", "me", "in", "now", "open", "purple", "ladder", "cheese", "window", "summer", "winter", "dragon", "monkey", "sun", "blue", "love", "we", "wizard",
     "never", "they", "garden", "river", "happy", "work", "time", "see", "below", "and", "the", "was", "small", "friend", "london", "tiger", "secure", "hello",
 )
 #: Words beside a value that say it is a harmless number or digest.
@@ -140,7 +140,7 @@ def example_findings(spark: SparkSession, each: int = 300) -> DataFrame:
         (True, ["", "token ", "found "], F.concat(pick("q", ["ghp_", "sk_live_", "xoxb-", "glpat-"]), undigited(F.substring(letters("gl"), 1, 32)))),
         (True, typed, F.concat(spoken("t1"), number("t2", 1000))),
         (True, typed, F.concat(spoken("u1"), pick("u2", ["", "", "-", ".", "_"]), pick("u3", ["", *words, *SPOKEN]))),
-        (True, typed, F.concat(spoken("v1"), mark("v5"), spoken("v2"), mark("v5"), spoken("v3"), pick("v4", ["", " now", "-battery"]))),
+        (True, typed, F.concat(spoken("v1"), mark("v5"), spoken("v2"), mark("v5"), spoken("v3"), pick("v4", ["", " now", "-again"]))),
         (True, typed + keys, F.concat(F.substring(letters("w1"), 1, 4), pick("w2", list("&!@#$%^*.,")), F.substring(letters("w3"), F.lit(1), size(2, 12)), pick("w4", ["", "!", "?", "$"]))),
         (True, typed + keys, F.substring(letters("short"), F.lit(1), size(6, 18))),
         (False, typed + keys + said, pick("x", stand_ins)),
@@ -181,21 +181,22 @@ def find(docs: DataFrame, model: PipelineModel, key: str = "doc_id", text: str =
     ``score`` is the share of the forest for a secret. Null and empty texts have
     no findings. Other columns of ``docs`` are ignored; repeated rows repeat theirs.
     """
-    cut = (
-        docs.where(F.col(text).rlike(TOKEN))
-        .select(F.col(key).alias(key), F.split(F.col(text), TOKEN).alias("between"), F.regexp_extract_all(F.col(text), F.lit(TOKEN), 0).alias("tokens"))
+    row, gaps, tokens = unused(docs, "row"), F.split(F.col(text), TOKEN), F.regexp_extract_all(F.col(text), F.lit(TOKEN), 0)
+    head, tail = (lambda c: F.left(c, F.lit(AROUND))), (lambda c: F.right(c, F.lit(AROUND)))
+    cut = docs.where(F.col(text).rlike(TOKEN)).select(F.monotonically_increasing_id().alias(row), F.col(key).alias(key), gaps.alias("gaps"), tokens.alias("tokens"))
+    # each finding goes on with the ends of what stands next to it, never with the whole text
+    one = lambda t, i: F.struct(
+        t.alias("token"), F.length(F.get("gaps", i)).alias("gap"), tail(F.get("gaps", i)).alias("left"), head(F.get("gaps", i + 1)).alias("right")
     )
-    ends = lambda c: F.when(F.length(c) > 2 * AROUND, F.concat(F.left(c, F.lit(AROUND)), F.right(c, F.lit(AROUND)))).otherwise(c)
-    parts = F.flatten(F.transform("between", lambda g, i: F.array(ends(g), ends(F.coalesce(F.get("tokens", i), F.lit(""))))))
-    each = cut.withColumn("parts", parts).select(key, "between", "tokens", "parts", F.posexplode("tokens").alias("nth", "token"))
-    chars = lambda parts: F.aggregate(F.transform(F.slice(parts, F.lit(1), F.col("nth")), F.length), F.lit(0), lambda a, n: a + n)
-    gap = F.get("between", F.col("nth"))
+    each = cut.select(row, key, F.posexplode(F.transform("tokens", one)).alias("nth", "finding")).select(row, key, "nth", "finding.*")
+    each = each.withColumns({"head": head(F.concat(head(F.col("token")), "right")), "tail": tail(F.concat("left", tail(F.col("token"))))})
+    order = Window.partitionBy(row).orderBy("nth")
     # the text around a finding runs on through its neighbours, each at least a character long
-    at, most = 2 * F.col("nth") + 2, F.lit(2 * AROUND)
-    before = F.slice("parts", F.greatest(at - most, F.lit(1)), F.least(at - 1, most))
+    earlier = F.array_join(F.collect_list("tail").over(order.rowsBetween(-AROUND, -1)), "")
+    later = F.array_join(F.collect_list("head").over(order.rowsBetween(1, AROUND)), "")
     rows = each.select(
-        key, "nth", "token", (chars("between") + F.length(gap) + chars("tokens")).alias("start"),
-        F.right(F.array_join(before, ""), F.lit(AROUND)).alias("before"), F.left(F.array_join(F.slice("parts", at + 1, most), ""), F.lit(AROUND)).alias("after"),
+        key, "nth", "token", (F.sum(F.col("gap") + F.length("token")).over(order) - F.length("token")).cast("int").alias("start"),
+        tail(F.concat(earlier, "left")).alias("before"), head(F.concat("right", later)).alias("after"),
     )
     described = rows.withColumns(features(F.col("token"), F.col("before"), F.col("after")))
     return model.transform(described).select(key, "nth", "start", "token", vector_to_array("p")[1].alias("score"))
@@ -210,12 +211,15 @@ def redact(docs: DataFrame, model: PipelineModel, threshold: float = 0.5, key: s
     of, nth = unused(docs, "of"), unused(docs, "nth")
     row = F.xxhash64(F.col(key), F.col(text))
     found = find(docs.select(row.alias(of), F.col(text).alias("text")), model, of, "text")
-    places = found.where(F.col("score") >= threshold).groupBy(of).agg(F.collect_set("nth").alias(nth))
+    # a verdict for each finding in turn, so that it is looked up by its place
+    verdict = F.struct("nth", (F.col("score") >= threshold).alias("secret"))
+    places = found.groupBy(of).agg(F.array_sort(F.collect_set(verdict)).alias(nth)).where(F.exists(nth, lambda v: v["secret"]))
     has = F.coalesce(F.col(text).rlike(TOKEN), F.lit(False))
     tokens = F.regexp_extract_all(F.col(text), F.lit(TOKEN), 0)
-    kept = F.transform(tokens, lambda t, i: F.when(F.array_contains(nth, i), F.lit(MASK)).otherwise(t))
+    kept = F.transform(tokens, lambda t, i: F.when(F.get(nth, i)["secret"], F.lit(MASK)).otherwise(t))
     parts = F.split(F.col(text), TOKEN)
-    joined = F.array_join(F.flatten(F.transform(parts, lambda p, i: F.array(p, F.coalesce(F.get(kept, i), F.lit(""))))), "")
+    # both sides are worked out once, not once for every finding
+    joined = F.array_join(F.zip_with(parts, kept, lambda part, token: F.concat(part, F.coalesce(token, F.lit("")))), "")
     marked = docs.where(has).join(places, row == F.col(of), "left")
     changed = marked.withColumn(text, F.when(F.col(nth).isNotNull(), joined).otherwise(F.col(text))).select(*docs.columns)
     return docs.where(~has).unionByName(changed)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from monthlens.session import materialize
 
 SLICES = 2
+LONGEST = (1 << 63) - 1
 BLOCK = 4096
 
 
@@ -39,12 +40,23 @@ def usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, finite) & (F.size(vector) > 0), F.lit(False))
 
 
-def matrix(rows: np.ndarray, largest: int) -> np.ndarray:
+def matrix(rows: np.ndarray, largest: float) -> np.ndarray:
     """Integers in the narrowest type in which sums of their products are exact."""
     bound = rows.shape[1] * largest * largest
     return rows.astype(np.float32 if bound < 2**24 else np.float64 if bound < 2**53 else np.int64)
 
 
+def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of the rows of a and b; those beyond a long's range become its ends."""
+    found = a @ b.T
+    if found.dtype != np.int64:
+        return found
+    # long products wrap around, which leaves every sum right that fits a long in the end
+    rough = a.astype(float) @ b.T.astype(float)
+    beyond = (np.abs(rough) > 2.0**62) & ((np.abs(rough) >= 2.0**63) | ((found < 0) != (rough < 0)))
+    return np.where(beyond, np.where(rough > 0, LONGEST, -LONGEST), found)
+
+
 def best(scores: np.ndarray, k: int) -> np.ndarray:
     """Positions of each row's k highest scores, in no order."""
     k = min(k, scores.shape[1])
@@ -63,7 +75,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, ke
     Returns ``query_id``, ``rank`` from 1, the key and ``score``. Ties go to the
     smaller key. Rows with a null key, or a vector that is null, empty or holds
     null or non-finite components, take no part; vectors of different lengths
-    don't meet. Repeated rows count once.
+    don't meet. Repeated rows count once. Components and scores beyond a long's range
+    count as its ends.
     """
     spark = vectors.sparkSession
     keep = k + 1  # a query is among its own candidates until the end
@@ -74,7 +87,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, ke
     members = rows.select("cls", "id").withColumn("nth", nth).where(F.col("nth") <= keep)
     distinct = materialize(spark, rows.groupBy("cls").agg(F.first("v").alias("v"), F.max("asks").alias("asks"), F.count(F.lit(1)).alias("n")))
     facts = distinct.groupBy(F.size("v").alias("dims")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("asking"), F.max(F.array_max(F.transform("v", F.abs))).alias("largest"),
+        F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("asking"), F.max(F.array_max(F.transform("v", lambda x: F.abs(x.cast("double"))))).alias("largest"),
     ).collect()  # a row per vector length
     found = [members.select(F.col("cls").alias("q"), F.col("cls").alias("c"), F.lit(0).cast("long").alias("score")).limit(0)]
     for f in facts:
@@ -99,7 +112,7 @@ def read_block(rows: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
     return numbers, values.field("v").flatten().to_numpy(zero_copy_only=False).reshape(len(numbers), -1)
 
 
-def search(asking: DataFrame, candidates: DataFrame, n_asking: int, n_candidates: int, k: int, largest: int) -> DataFrame:
+def search(asking: DataFrame, candidates: DataFrame, n_asking: int, n_candidates: int, k: int, largest: float) -> DataFrame:
     """Every candidate that can be among the k best of a query, with its score."""
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     # each pair of blocks has a key of its own: a row of a few MB that any task can take
@@ -109,8 +122,9 @@ def search(asking: DataFrame, candidates: DataFrame, n_asking: int, n_candidates
         q, asked = read_block(batch["qb_rows"][row])
         c, there = read_block(batch["cb_rows"][row])
         a, b = matrix(asked, largest), matrix(there, largest)
-        cuts = np.array_split(np.arange(a.shape[1]), min(SLICES, a.shape[1]))
-        return q, c, [a[:, s] @ b[:, s].T for s in cuts]
+        # scores near a long's ends are not taken apart, as their parts need not fit
+        cuts = np.array_split(np.arange(a.shape[1]), min(SLICES, a.shape[1]) if a.dtype != np.int64 else 1)
+        return q, c, [products(a[:, s], b[:, s]) for s in cuts]
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,14 +152,17 @@ def search(asking: DataFrame, candidates: DataFrame, n_asking: int, n_candidates
                 q, c, partial = lists(batch, row)
                 known = dict(batch["cutoffs"][row].as_py())
                 cutoff = np.array([-np.inf if known[i] is None else known[i] for i in q.tolist()])
-                lowest = [p.min(axis=1) for p in partial]  # scores may be negative: measure each list from its lowest
+                lowest = [p.min(axis=1).astype(float) for p in partial]  # scores may be negative: measure each list from its lowest
                 share = (cutoff - sum(lowest)) / len(partial)
                 enough = np.zeros(partial[0].shape, bool)
                 for p, low in zip(partial, lowest):
                     enough |= p >= (low + share)[:, None]
+                if len(partial) == 1:
+                    least = np.array([-LONGEST if known[i] is None else known[i] for i in q.tolist()])
+                    enough = partial[0] >= least[:, None]
                 asked, there = np.nonzero(enough)
                 totals = sum(p[asked, there] for p in partial)
-                reach = totals >= cutoff[asked]
+                reach = (totals >= cutoff[asked]) | (len(partial) == 1)
                 asked, there, totals = asked[reach], there[reach], totals[reach]
                 yield pa.RecordBatch.from_arrays([pa.array(q[asked]), pa.array(c[there]), pa.array(totals.astype(np.int64))], names=["q", "c", "score"])
 

@@ -1,8 +1,8 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
-A text's features are the n-grams it holds, hashed to buckets. Each is scaled by
-its naive Bayes log-count ratio, how much more often toxic texts hold it than
-others, before a logistic regression learns the weights.
+A text's features are the n-grams it holds, hashed to buckets, all of which take
+part. Each is scaled by its naive Bayes log-count ratio, how much more often toxic
+texts hold it than others, before a logistic regression learns the weights.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,10 +21,16 @@ from pyspark.sql import types as T
 from monthlens.session import materialize
 
 SIZES = (3, 4, 5)
-BUCKETS = 1 << 21
+BUCKETS = 1 << 18
+#: Characters of a long text that are looked at together.
 SLICE = 1 << 20
 #: Labelled texts that a model is fitted on at most.
 MAX_DOCUMENTS = 6000
+REGULARISATION = 0.00003
+#: Squared standard errors from zero at which a log-count ratio counts half.
+HALF_CERTAIN = 50
+#: Weighed ratios below this tell nothing and would only make the fit unstable.
+LEAST_RATIO = 0.05
 
 
 def ngram_buckets(codes: np.ndarray) -> Iterator[np.ndarray]:
@@ -43,95 +49,65 @@ def code_points(text: str | None) -> np.ndarray:
     return np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
+def held_buckets(texts: Iterator[str | None]) -> Iterator[np.ndarray]:
+    """For each text, the buckets of all its n-grams, once each and in order."""
+    held = np.zeros(BUCKETS, bool)
+    for text in texts:
+        codes = code_points(text)
+        for at in range(0, len(codes), SLICE):
+            for buckets in ngram_buckets(codes[at : at + SLICE + max(SIZES) - 1]):
+                held[buckets] = True
+        found = np.flatnonzero(held)
+        held[found] = False
+        yield found
+
+
 @dataclass
 class ToxicityModel:
-    """``place`` gives each bucket's feature (0: none); ``weights`` belong to features 1, 2, ..."""
+    """A weight for every bucket."""
 
-    place: np.ndarray
     weights: np.ndarray
     intercept: float
 
-    def features(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """(row, feature) for each feature that a text holds, once each."""
-        found = []
-        first, rows, held = 0, [], 0
-        for row, text in enumerate([*texts, None]):
-            codes = code_points(text)
-            if held and (held + len(codes) > SLICE or row == len(texts)):
-                found.append(self._held(rows, first))
-                first, rows, held = row, [], 0
-            rows.append(codes)
-            held += len(codes)
-        return tuple(np.divmod(np.concatenate(found), len(self.weights) + 1)) if found else (np.zeros(0, int),) * 2
-
-    def _held(self, rows: list[np.ndarray], first: int) -> np.ndarray:
-        gap = np.full(max(SIZES), 0xFFFFFFFF, np.uint32)  # no n-gram with it is a feature of a text
-        joined = np.concatenate([x for codes in rows for x in (codes, gap)])
-        starts = np.cumsum([0, *(len(codes) + len(gap) for codes in rows)])
-        pairs = []
-        for size, buckets in zip(SIZES, ngram_buckets(joined)):
-            features = self.place[buckets]
-            at = np.flatnonzero(features)
-            row = np.searchsorted(starts, at, "right") - 1
-            inside = at + size <= starts[row + 1] - len(gap)
-            pairs.append((row[inside] + first) * (len(self.weights) + 1) + features[at[inside]])
-        return np.unique(np.concatenate(pairs))
-
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        rows, features = self.features(texts)
-        sums = np.bincount(rows, self.weights[features - 1], len(texts)) + self.intercept
+    def score(self, texts: Iterator[str | None]) -> np.ndarray:
+        sums = np.array([self.weights[buckets].sum() for buckets in held_buckets(texts)]) + self.intercept
         return 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
 
 
-def train(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS, max_features: int = 1536, text: str = "text", label: str = "toxic") -> ToxicityModel:
+def train(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS, text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Fit a model on labelled texts: label 1 is toxic, 0 is not, null is left out.
 
-    At most ``max_documents`` rows are used, picked by a hash of the text, and
-    the ``max_features`` n-gram buckets that tell the classes apart best. With
+    At most ``max_documents`` rows are used, picked by a hash of the text. With
     one class alone, or no rows, every score is that class's share (0.0 for none).
     """
     rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(label).cast("int").alias("label"), F.col(text).alias("text"))
-    sample = materialize(labelled.sparkSession, rows.orderBy(F.xxhash64("text"), "label").limit(max_documents).repartition(8))
-    n = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    if len(n) < 2:
-        return ToxicityModel(np.zeros(BUCKETS, np.int16), np.zeros(1), 500.0 if 1 in n else -500.0)
+    sample = rows.orderBy(F.xxhash64("text"), "label").limit(max_documents).repartition(8)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((2, BUCKETS), np.int64)
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for toxic, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for buckets in ngram_buckets(code_points(body.as_py())):
-                    held[toxic, np.unique(buckets)] += 1
-        at = np.flatnonzero(held.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(held[0][at]), pa.array(held[1][at])], names=["bucket", "other", "toxic"])
+            for row, buckets in enumerate(held_buckets(body.as_py() for body in batch.column(1))):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, 1), pa.array([buckets], pa.list_(pa.int32()))], names=["label", "held"])
+
+    return fit(materialize(labelled.sparkSession, sample.mapInArrow(hold, "label int, held array<int>")))
 
-    toxic, other = F.col("toxic"), F.col("other")
-    # texts that hold an n-gram, smoothed by one, against all texts of the class
-    ratio = F.log((toxic + 1) / (n[1] + 2)) - F.log((other + 1) / (n[0] + 2))
-    spread = F.sqrt(1 / (toxic + 1) + 1 / (other + 1))
-    best = (
-        sample.mapInArrow(count, "bucket long, other long, toxic long")
-        .groupBy("bucket").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
-        .where(toxic > 0)  # n-grams that no toxic text holds tell little
-        .select("bucket", ratio.alias("ratio"), F.abs(ratio / spread).alias("strength"))
-        .orderBy(F.desc("strength"), "bucket").limit(max_features).collect()
-    )
-    place = np.zeros(BUCKETS, np.int16)
-    place[[r.bucket for r in best]] = np.arange(1, len(best) + 1)
-    ratios = np.array([r.ratio for r in best])
-    scaled = ToxicityModel(place, ratios, 0.0)
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = np.zeros((len(batch), len(ratios)))
-            held_by, features = scaled.features(batch.column(1).to_pylist())
-            values[held_by, features - 1] = ratios[features - 1]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(values), pa.list_(pa.float64()))], names=["label", "x"])
 
-    known = sample.mapInArrow(vectors, "label int, x array<double>").select("label", array_to_vector("x").alias("features")).cache()
-    fitted = LogisticRegression(regParam=0.0003, standardization=False, maxIter=60).fit(known)
-    known.unpersist()
-    return ToxicityModel(place, fitted.coefficients.toArray() * ratios, fitted.intercept)
+def fit(held: DataFrame) -> ToxicityModel:
+    """Fit a model on rows of ``label`` and ``held``, the buckets of a text's n-grams."""
+    n = {r["label"]: r["count"] for r in held.groupBy("label").count().collect()}
+    if len(n) < 2:
+        return ToxicityModel(np.zeros(BUCKETS), 500.0 if 1 in n else -500.0)
+    counts = np.zeros((2, BUCKETS))
+    for r in held.select("label", F.explode("held").alias("bucket")).groupBy("label", "bucket").count().toArrow().to_pylist():
+        counts[r["label"], r["bucket"]] = r["count"]
+    # texts that hold an n-gram, smoothed by one, against all texts of the class
+    ratios = np.log((counts[1] + 1) / (n[1] + 2)) - np.log((counts[0] + 1) / (n[0] + 2))
+    # a ratio that chance explains counts little, however many such n-grams a text holds
+    certainty = ratios**2 / (1 / (counts[1] + 1) + 1 / (counts[0] + 1))
+    ratios *= certainty / (certainty + HALF_CERTAIN)
+    ratios[np.abs(ratios) < LEAST_RATIO] = 0
+    scaled = F.udf(lambda buckets: Vectors.sparse(BUCKETS, buckets, ratios[buckets]), VectorUDT())
+    fitted = LogisticRegression(regParam=REGULARISATION, standardization=False, maxIter=60).fit(held.select("label", scaled("held").alias("features")))
+    return ToxicityModel(fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "score") -> DataFrame:
@@ -145,7 +121,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str =
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = model.score(batch.column(at).to_pylist())
+            scores = model.score(body.as_py() for body in batch.column(at))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=schema.names)
 
     return docs.mapInArrow(add, schema)
