@@ -28,3 +28,14 @@ def test_few_rows(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [0.5]), (1, [0.5])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in topk.top_k(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 2048)]
     assert topk.top_k(table.limit(0), F.lit(True)).collect() == []
+
+
+def test_huge_components_take_part(spark):
+    vectors = {0: [1.0, 1.0], 1: [1e10, 0.0], 2: [-1e300, 0.0], 3: [1e300, 1e300], 4: [0.5, 0.5], 20: [1e10, 1.0]}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    found = {}
+    for r in sorted(topk.top_k(table, F.col("vec_id") % 20 == 0).collect()):
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    most = (1 << 63) - 1  # scores beyond a long count as its ends
+    assert found[0] == [(3, most), (20, 64 * (64 * 10**10 + 64)), (1, 64 * 64 * 10**10), (4, 4096), (2, -most)]
+    assert found[20][:2] == [(1, most), (3, most)] and found[20][-1] == (2, -most)
