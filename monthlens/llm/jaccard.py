@@ -1,11 +1,12 @@
 """Joining texts that share most of their word shingles, with a MinHash LSH forest.
 
-Every text gets a MinHash signature, cut into trees. In a tree, texts are sorted
-by their part of the signature as in a trie, and those with a common prefix are
-candidates. The prefix starts at full depth and gets shorter until pairs at the
-threshold meet in some tree with the target recall. Candidates whose whole
-signatures agree well enough form groups, and inside these the shingle sets
-themselves are compared.
+Every text gets a MinHash signature, cut into labels, one for each tree. Sorted by
+their labels, the texts of a tree form a prefix trie, and those with a common prefix
+are candidates. Prefixes start at full depth. As long as pairs as unlike as those
+found so far could still be missed, they are shortened and the texts that newly meet
+are compared, until such pairs meet in some tree with the target recall. Candidates
+whose whole signatures agree well enough form groups, and inside these the shingle
+sets themselves are compared.
 
 Texts with equal shingle sets are one class throughout, so copies are never
 paired with each other, and large groups are compared block by block.
@@ -17,9 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from monthlens.llm.groups import components, local_components, whole_groups
 from monthlens.llm.shingles import mix, shingle_sets
@@ -27,31 +27,32 @@ from monthlens.session import materialize
 
 TREES = 20
 DEPTH = 8
+#: Bytes of a MinHash that a signature keeps.
+LEVEL = 2
 RECALL = 0.999
 BLOCK = 1000
 #: Standard deviations that a signature's estimate may lie below the threshold.
 LEEWAY = 3.5
 
 
-def prefix_depth(threshold: float, recall: float = RECALL, trees: int = TREES, depth: int = DEPTH) -> int:
-    """The longest prefix at which pairs at ``threshold`` meet in some tree with the target recall."""
-    while depth > 1 and 1 - (1 - threshold**depth) ** trees < recall:
+def prefix_depth(similarity: float, recall: float = RECALL, trees: int = TREES, depth: int = DEPTH) -> int:
+    """The longest prefix at which pairs of a similarity meet in some tree with the target recall."""
+    while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
         depth -= 1
     return depth
 
 
-def sketch(docs: DataFrame, depth: int, size: int) -> DataFrame:
-    """Per row: its id, class of equal shingle sets, prefix keys and a byte of each MinHash."""
-    schema = "id long, body long, cls long, buckets array<long>, marks binary"
+def sketch(docs: DataFrame, size: int) -> DataFrame:
+    """Per row: its id, class of equal shingle sets and signature, ``LEVEL`` bytes for each level of each tree."""
+    schema = "id long, body long, cls long, signature binary"
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = np.arange(TREES * depth, dtype=np.uint32)
-        tree = mix(np.arange(1, TREES + 1, dtype=np.uint64))
+        steps = np.arange(TREES * DEPTH, dtype=np.uint32)
         for batch in batches:
-            classes, buckets, marks = [], [], []
+            classes, signatures = [], []
             for found in shingle_sets(batch.column(2), size):
                 if not len(found):
-                    classes.append(None), buckets.append(None), marks.append(None)
+                    classes.append(None), signatures.append(None)
                     continue
                 classes.append(int(mix(found).sum().astype(np.int64)))
                 low = np.full(len(steps), 0xFFFFFFFF, np.uint32)
@@ -59,19 +60,49 @@ def sketch(docs: DataFrame, depth: int, size: int) -> DataFrame:
                     a, b = part.astype(np.uint32), (part >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
                     x = a[None, :] + steps[:, None] * b[None, :]
                     low = np.minimum(low, (x ^ (x >> np.uint32(15))).min(axis=1))
-                key = tree.copy()
-                for level in low.reshape(TREES, depth).T:
-                    key = mix(key + level)
-                buckets.append(key.astype(np.int64))
-                marks.append((mix(low.astype(np.uint64)) & np.uint64(255)).astype(np.uint8).tobytes())
+                signatures.append(mix(low.astype(np.uint64)).astype(np.uint16).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(classes, pa.int64()), pa.array(buckets, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
-                names=["id", "body", "cls", "buckets", "marks"],
+                [batch.column(0), batch.column(1), pa.array(classes, pa.int64()), pa.array(signatures, pa.binary())],
+                names=["id", "body", "cls", "signature"],
             )
 
     return docs.mapInArrow(add, schema)
 
 
+def label(levels: int) -> Column:
+    """The first ``levels`` levels of a signature's label in ``tree``."""
+    return F.substring("signature", F.col("tree") * (DEPTH * LEVEL) + 1, F.lit(levels * LEVEL))
+
+
+def prefix_sharers(classes: DataFrame, depth: int, compared: int) -> DataFrame:
+    """Classes that share a prefix of ``depth`` levels, but not all one of ``compared``: with its key and their number ``n``."""
+    keyed = classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).select(
+        "cls", "tree", F.xxhash64("tree", label(depth)).alias("prefix"), F.xxhash64(label(compared)).alias("longer")
+    )
+    sizes = keyed.groupBy("prefix").agg(F.count(F.lit(1)).alias("n"), F.min("longer").alias("low"), F.max("longer").alias("high"))
+    shared = sizes.where((F.col("n") > 1) & ((F.col("low") < F.col("high")) | F.lit(depth == compared))).select("prefix", "n")
+    return keyed.drop("longer").join(shared, "prefix").join(classes.select("cls", "signature"), "cls").withColumn("label", label(DEPTH))
+
+
+def walk_forest(classes: DataFrame, threshold: float, recall: float = RECALL) -> DataFrame:
+    """Links (a, b) between classes that look alike, with prefixes as short as the target recall needs.
+
+    What it needs depends on the least similar pair found: where all pairs are
+    close copies, long prefixes find them. As long as there is none, or one near
+    the threshold, pairs at the threshold must be found.
+    """
+    depth, compared, found = DEPTH, DEPTH, None
+    while True:
+        tasks = in_blocks(prefix_sharers(classes, depth, compared), "prefix", "n", "cls")
+        links = materialize(classes.sparkSession, alike_by_signature(tasks, threshold, 0 if found is None else compared))
+        found = links if found is None else found.unionByName(links)
+        least = found.agg(F.min("least")).first()[0]
+        needed = prefix_depth(max(threshold, least or 0), recall)
+        if needed >= depth:
+            return found.select("a", "b")
+        depth, compared = needed, depth
+
+
 def in_blocks(rows: DataFrame, group: str, n: str, member: str) -> DataFrame:
     """Deal each group of ``n`` rows into blocks, and every row to each pair of blocks it is part of.
 
@@ -87,28 +118,40 @@ def in_blocks(rows: DataFrame, group: str, n: str, member: str) -> DataFrame:
     }).drop("_own", "_other")
 
 
-def alike_by_signature(rows: DataFrame, threshold: float) -> DataFrame:
-    """Links that join classes whose signatures agree, as few as connect them in each task."""
+def alike_by_signature(rows: DataFrame, threshold: float, compared: int) -> DataFrame:
+    """Links that join classes whose signatures agree, as few as connect them in each task.
+
+    Rows are sorted by label, so those below one node of the trie are neighbours.
+    Pairs that share ``compared`` levels have been compared before (0: none have).
+    ``least`` is the lowest similarity, by signature, of the pairs found along with a link.
+    """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task"):
             task, side, cls = (table[c].to_numpy() for c in ("task", "side", "cls"))
-            marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(len(table), -1)
+            labels = np.frombuffer(b"".join(table["label"].to_pylist()), np.uint8).reshape(len(table), -1)[:, : compared * LEVEL]
+            node = np.concatenate([[0], np.cumsum((labels[1:] != labels[:-1]).any(axis=1))])
+            marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(table), -1)
             share = threshold - LEEWAY * (threshold * (1 - threshold) / marks.shape[1]) ** 0.5
-            a, found = np.arange(len(table) - 1), []
+            a, found, least = np.arange(len(table) - 1), [], 1.0
             for step in range(1, len(table)):  # rows of a task that are `step` apart
                 a = a[a + step < len(table)]
                 a = a[task[a] == task[a + step]]
                 if not len(a):
                     break
                 pair = a[(side[a] == 2) | (side[a] != side[a + step])]
-                same = np.count_nonzero(marks[pair] == marks[pair + step], axis=1) >= share * marks.shape[1]
+                if compared:
+                    pair = pair[node[pair] != node[pair + step]]
+                agree = np.count_nonzero(marks[pair] == marks[pair + step], axis=1) / marks.shape[1]
+                same = agree >= share
+                least = min(least, agree[same].min(initial=1.0))
                 found.append((pair[same], pair[same] + step))
             a, b = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, int) for i in (0, 1))
             root = local_components(len(table), a, b)
             linked = np.flatnonzero(root != np.arange(len(table)))
-            yield pa.RecordBatch.from_arrays([pa.array(cls[linked]), pa.array(cls[root[linked]])], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(cls[linked]), pa.array(cls[root[linked]]), pa.array(np.full(len(linked), least))], names=["a", "b", "least"])
 
-    return rows.select("task", "side", "cls", "marks").repartition("task").sortWithinPartitions("task").mapInArrow(link, "a long, b long")
+    columns = rows.select("task", "side", "cls", "label", "signature")
+    return columns.repartition("task").sortWithinPartitions("task", "label").mapInArrow(link, "a long, b long, least double")
 
 
 def verify(rows: DataFrame, threshold: float, size: int) -> DataFrame:
@@ -160,15 +203,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, key:
     """
     spark = docs.sparkSession
     source = docs.select(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("body"), F.col(text).alias("text"))
-    rows = materialize(spark, sketch(source, prefix_depth(threshold), size))
+    rows = materialize(spark, sketch(source, size))
     classes = materialize(spark, rows.where("cls is not null and id is not null").groupBy("cls").agg(
         F.min("id").alias("id"), F.min_by("body", "id").alias("body"), F.count(F.lit(1)).alias("copies"),
-        F.any_value("buckets").alias("buckets"), F.any_value("marks").alias("marks"),
+        F.any_value("signature").alias("signature"),
     ))
-    keyed = classes.select("cls", F.explode("buckets").alias("bucket"))
-    shared = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    candidates = keyed.join(shared, "bucket").join(classes.select("cls", "marks"), "cls")
-    groups = components(alike_by_signature(in_blocks(candidates, "bucket", "n", "cls"), threshold))
+    groups = components(walk_forest(classes, threshold))
     sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
     compared = groups.join(sizes, "root").join(classes.select(F.col("cls").alias("id"), F.col("id").alias("doc"), "body", "copies"), "id")
     texts = source.select(F.col("id").alias("doc"), "body", "text").dropDuplicates(["doc", "body"])

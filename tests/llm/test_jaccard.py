@@ -45,6 +45,29 @@ def test_prefix_gets_shorter_for_more_recall():
     assert jaccard.prefix_depth(0.95, 0.99) == jaccard.DEPTH
 
 
+def test_forest_is_walked_as_deep_as_the_pairs_need(spark, monkeypatch):
+    depths = []
+    sharers = jaccard.prefix_sharers
+    monkeypatch.setattr(jaccard, "prefix_sharers", lambda classes, depth, compared: depths.append(depth) or sharers(classes, depth, compared))
+    draw = random.Random(8)
+
+    def walked(changes: int) -> int:
+        texts = []
+        for _ in range(60):
+            base = [str(draw.randint(0, 10**6)) for _ in range(300)]
+            copy = list(base)
+            for n in range(changes):
+                copy[20 + 40 * n] = "new"  # each takes 5 of 296 shingles
+            texts += [" ".join(base), " ".join(copy)]
+        depths.clear()
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        assert all(r.group_id == r.doc_id - r.doc_id % 2 and r.n_links == 1 for r in jaccard.near_duplicates(docs).collect())
+        return depths[-1]
+
+    assert walked(1) == jaccard.DEPTH  # close copies share long prefixes
+    assert walked(6) == jaccard.prefix_depth(0.8) < jaccard.DEPTH
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = jaccard.near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
