@@ -196,6 +196,8 @@ def reconcile(latest: DataFrame, typed: DataFrame, requested: DataFrame) -> Data
     releases and series asked for. Two sides without a number agree.
     """
     keys = ["release", "series_id", "period"]
+    asked = requested.distinct()
+    typed, latest = (side.join(asked, ["release", "series_id"], "left_semi") for side in (typed, latest))
     feed = typed.where(F.col("value").isNotNull()).groupBy(*keys).agg(F.min("value").alias("feed_min"), F.max("value").alias("feed_max"))
     fetched = latest.where(F.col("value").isNotNull()).select(*keys, F.col("value").alias("response_value"))
     both = fetched.join(feed, keys, "full")
@@ -205,6 +207,4 @@ def reconcile(latest: DataFrame, typed: DataFrame, requested: DataFrame) -> Data
         .when(F.col("response_value").isNull(), "missing_in_response")
         .when(~same, "different")
     )
-    return both.join(requested.distinct(), ["release", "series_id"], "left_semi").withColumn("issue", issue).where(
-        F.col("issue").isNotNull()
-    ).select(*keys, "issue", "response_value", "feed_min", "feed_max")
+    return both.withColumn("issue", issue).where(F.col("issue").isNotNull()).select(*keys, "issue", "response_value", "feed_min", "feed_max")
