@@ -6,8 +6,9 @@ sum of its slices' scores, each of which ranks the objects in a list of its own.
 1. Gather the best of every local list and resolve those few objects: the k-th
    best total is a score that k objects reach, a safe cutoff for all others.
 2. An object that reaches the cutoff must reach an equal part of it in one slice
-   at least. Every list gives all entries from there on.
-3. Resolve the remaining scores of those entries exactly and keep the best k.
+   at least. Every list gives all entries from there on. A list whose vectors are
+   too short to reach that part is not worked out.
+3. Resolve the scores of those entries exactly and keep the best k.
 
 Queries and candidates meet in blocks of bounded size. Equal vectors are one
 candidate that stands for its smallest ids.
@@ -27,6 +28,12 @@ from monthlens.session import materialize
 SLICES = 2
 LONGEST = (1 << 63) - 1
 BLOCK = 4096
+#: Blocks of queries whose best scores a task keeps before it passes them on.
+HELD = 64
+#: Entries whose scores are resolved at once.
+ENTRIES = 1 << 16
+#: Stands for no score.
+NONE = -(1 << 63)
 
 
 def scaled(vector: Column, scale: int) -> Column:
@@ -63,6 +70,32 @@ def best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.argpartition(scores, scores.shape[1] - k, axis=1)[:, -k:]
 
 
+def entries(a: np.ndarray, b: np.ndarray, cuts: list[np.ndarray], cutoff: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a and b whose score in some slice is an equal part of a's cutoff or more.
+
+    A score is at most the product of both lengths. Queries that can't get
+    there with the longest row of b are left out of a slice.
+    """
+    found, part = [], cutoff / len(cuts)
+    length = lambda rows: np.sqrt(np.square(rows.astype(float)).sum(axis=1))
+    for s in cuts:
+        most = length(a[:, s]) * length(b[:, s]).max() * (1 + 1e-9)  # more than what rounding takes off
+        able = np.flatnonzero(most >= part)
+        if len(able):
+            asked, there = np.nonzero(products(a[np.ix_(able, s)], b[:, s]) >= part[able, None])
+            found.append(able[asked] * len(b) + there)
+    return np.divmod(np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64), len(b))
+
+
+def resolve(a: np.ndarray, b: np.ndarray, asked: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """The whole scores of single pairs of rows."""
+    totals = np.zeros(len(asked), a.dtype)
+    for at in range(0, len(asked), ENTRIES):
+        some = slice(at, at + ENTRIES)
+        totals[some] = np.einsum("ij,ij->i", a[asked[some]], b[there[some]])
+    return totals
+
+
 def blocks(vectors: DataFrame, n: int, name: str) -> DataFrame:
     """One row per block of vectors: ``name``, and arrays of their numbers and components."""
     part = F.pmod(F.xxhash64("cls"), F.lit(max(1, -(-n // BLOCK))))
@@ -118,26 +151,36 @@ def search(asking: DataFrame, candidates: DataFrame, n_asking: int, n_candidates
     # each pair of blocks has a key of its own: a row of a few MB that any task can take
     pairs = asking.withColumn("cb", every(n_candidates)).join(candidates.withColumn("qb", every(n_asking)), ["qb", "cb"])
 
-    def lists(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    def lists(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
         q, asked = read_block(batch["qb_rows"][row])
         c, there = read_block(batch["cb_rows"][row])
         a, b = matrix(asked, largest), matrix(there, largest)
         # scores near a long's ends are not taken apart, as their parts need not fit
-        cuts = np.array_split(np.arange(a.shape[1]), min(SLICES, a.shape[1]) if a.dtype != np.int64 else 1)
-        return q, c, [products(a[:, s], b[:, s]) for s in cuts]
+        return q, c, a, b, np.array_split(np.arange(a.shape[1]), min(SLICES, a.shape[1]) if a.dtype != np.int64 else 1)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+        def pass_on() -> Iterator[pa.RecordBatch]:
+            for q, top in held.values():
+                asked, nth = np.nonzero(top != NONE)
+                yield pa.RecordBatch.from_arrays([pa.array(q[asked]), pa.array(top[asked, nth])], names=["q", "score"])
+            held.clear()
+
         for batch in batches:
-            for row in range(len(batch)):
-                q, _, partial = lists(batch, row)
-                seen = np.concatenate([best(p, k) for p in partial], axis=1)
-                totals = sum(np.take_along_axis(p, seen, 1) for p in partial)
-                first = np.sort(seen, axis=1)
-                again = np.zeros(seen.shape, bool)
-                order = np.argsort(seen, axis=1, kind="stable")
-                np.put_along_axis(again, order[:, 1:], first[:, 1:] == first[:, :-1], 1)  # an object counts once
-                asked, nth = np.nonzero(~again)
-                yield pa.RecordBatch.from_arrays([pa.array(q[asked]), pa.array(totals[asked, nth].astype(np.int64))], names=["q", "score"])
+            for row, block in enumerate(batch["qb"].to_pylist()):
+                q, _, a, b, cuts = lists(batch, row)
+                partial = [products(a[:, s], b[:, s]) for s in cuts]
+                seen = np.sort(np.concatenate([best(p, k) for p in partial], axis=1), axis=1)
+                totals = sum(np.take_along_axis(p, seen, 1) for p in partial).astype(np.int64)
+                totals[:, 1:][seen[:, 1:] == seen[:, :-1]] = NONE  # an object counts once
+                if block in held:
+                    totals = np.concatenate([held[block][1], totals], axis=1)
+                held[block] = q, np.take_along_axis(totals, best(totals, k), 1)
+                if len(held) > HELD:
+                    yield from pass_on()
+        yield from pass_on()
+
     scores = pairs.mapInArrow(gather, "q long, score long")
     nth = F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score")))
     cutoffs = scores.withColumn("nth", nth).where(F.col("nth") <= k).groupBy("q").agg(
@@ -149,21 +192,19 @@ def search(asking: DataFrame, candidates: DataFrame, n_asking: int, n_candidates
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                q, c, partial = lists(batch, row)
+                q, c, a, b, cuts = lists(batch, row)
                 known = dict(batch["cutoffs"][row].as_py())
-                cutoff = np.array([-np.inf if known[i] is None else known[i] for i in q.tolist()])
-                lowest = [p.min(axis=1).astype(float) for p in partial]  # scores may be negative: measure each list from its lowest
-                share = (cutoff - sum(lowest)) / len(partial)
-                enough = np.zeros(partial[0].shape, bool)
-                for p, low in zip(partial, lowest):
-                    enough |= p >= (low + share)[:, None]
-                if len(partial) == 1:
-                    least = np.array([-LONGEST if known[i] is None else known[i] for i in q.tolist()])
-                    enough = partial[0] >= least[:, None]
-                asked, there = np.nonzero(enough)
-                totals = sum(p[asked, there] for p in partial)
-                reach = (totals >= cutoff[asked]) | (len(partial) == 1)
-                asked, there, totals = asked[reach], there[reach], totals[reach]
+                if len(cuts) == 1:
+                    totals = products(a, b)
+                    least = np.array([NONE if known[i] is None else known[i] for i in q.tolist()])
+                    asked, there = np.nonzero(totals >= least[:, None])
+                    totals = totals[asked, there]
+                else:
+                    cutoff = np.array([-np.inf if known[i] is None else known[i] for i in q.tolist()])
+                    asked, there = entries(a, b, cuts, cutoff)
+                    totals = resolve(a, b, asked, there)
+                    reach = totals >= cutoff[asked]
+                    asked, there, totals = asked[reach], there[reach], totals[reach]
                 yield pa.RecordBatch.from_arrays([pa.array(q[asked]), pa.array(c[there]), pa.array(totals.astype(np.int64))], names=["q", "c", "score"])
 
     return pairs.join(by_block, "qb").mapInArrow(collect, "q long, c long, score long")

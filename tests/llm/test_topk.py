@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from monthlens.llm import topk
@@ -39,3 +40,20 @@ def test_huge_components_take_part(spark):
     most = (1 << 63) - 1  # scores beyond a long count as its ends
     assert found[0] == [(3, most), (20, 64 * (64 * 10**10 + 64)), (1, 64 * 64 * 10**10), (4, 4096), (2, -most)]
     assert found[20][:2] == [(1, most), (3, most)] and found[20][-1] == (2, -most)
+
+
+def test_lists_that_cannot_reach_the_cutoff_are_left_out(monkeypatch):
+    draw = np.random.default_rng(3)
+    a, b = (draw.integers(-60, 60, (40, 8)).astype(np.float32) for _ in range(2))
+    b[:, 4:] = np.sign(b[:, 4:])  # the second slice can add little
+    cuts, totals = np.array_split(np.arange(8), 2), a @ b.T
+    cutoff = np.sort(totals, axis=1)[:, -5].astype(float)
+    worked_out = []
+    products = topk.products
+    monkeypatch.setattr(topk, "products", lambda x, y: worked_out.append(len(x)) or products(x, y))
+    asked, there = topk.entries(a, b, cuts, cutoff)
+    assert sum(worked_out) < 80
+    assert set(zip(*np.nonzero(totals >= cutoff[:, None]))) <= set(zip(asked, there))
+    assert (topk.resolve(a, b, asked, there) == totals[asked, there]).all()
+    assert len(topk.entries(a, b, cuts, np.full(40, 1e9))[0]) == 0
+    assert len(topk.entries(a, b, cuts, np.full(40, -np.inf))[0]) == totals.size
