@@ -1,18 +1,17 @@
 """Removing passages that already stand earlier in a corpus, to the byte.
 
-Works on the suffixes of all texts, compared to a depth of ``DEPTH`` bytes, in
-the steps of a difference-cover suffix sort:
+Suffixes of all texts are compared to a depth of ``DEPTH`` bytes. No full suffix
+order is built: a sample of positions stands for most of them.
 
 * Sample. A few positions are picked by their content, so that two equal strings
-  of ``DEPTH`` bytes always hold a picked position at the same place. That is
-  what a difference cover gives by position, with a quarter of the samples.
-* Sort the samples. Each is named by three parts: the bytes at the picked
-  position and what the suffixes that share it have before and after. Equal
-  names mean equal text, and all but the first in order are repeats.
-* Recurse where names differ though the picked bytes agree: there some suffixes
-  may still be equal. Only these remaining suffixes are spelled out and merged.
-* Compare neighbours. Of suffixes that agree on ``DEPTH`` bytes, all but the
-  first in text order are repeats.
+  of ``DEPTH`` bytes always hold a picked position at the same place. A difference
+  cover, which picks by position alone, needs several times as many.
+* Sort the samples. Each is named by the bytes at the picked position and by a
+  hash of all that the suffixes which share it cover. Equal names mean equal
+  text, and all but the first in order are repeats.
+* Merge the rest. Where names differ though the picked bytes agree, some suffixes
+  may still be equal. Only these are spelled out and compared one by one; of
+  those that agree on ``DEPTH`` bytes, all but the first in text order are repeats.
 
 Most text is settled by its samples, about one for 35 bytes, and nothing larger
 than a sample's place and names moves between machines for it.
@@ -39,6 +38,8 @@ GRAM = 32
 REACH = DEPTH - GRAM + 1
 #: A place packs where a run of suffixes starts, a tag of its text and how many there are.
 START, TAG, COUNT = 28, (1 << 21) - 1, 127
+#: Suffixes whose positions are picked in one go.
+SPAN = 1 << 22
 POWERS = powers(INVERSE, 1 << 16)
 #: Remaining suffixes of one picked text that may meet in a task; more are dealt out by their own text.
 MEET = 1_000_000
@@ -62,11 +63,23 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - width + n], values[width - n :]) if width > n else values
 
 
+def picked_positions(grams: np.ndarray, span: int = SPAN) -> np.ndarray:
+    """For each suffix of ``DEPTH`` bytes, the position in it whose gram has the lowest hash; the first of equal ones.
+
+    Works on ``span`` suffixes at a time, as a hash leaves no room for larger positions.
+    """
+    low = np.uint64((1 << START) - 1)
+    found = []
+    for at in range(0, len(grams) - REACH + 1, span):
+        part = grams[at : at + span + REACH - 1]
+        found.append((lowest((part & ~low) | np.arange(len(part), dtype=np.uint64), REACH) & low) + np.uint64(at))
+    return np.concatenate(found)
+
+
 def samples(data: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of suffixes that share a picked position: its name, the run's name, start and count."""
     grams = gram_hashes(data)
-    low = np.uint64((1 << START) - 1)
-    picked = lowest((grams & ~low) | np.arange(len(grams), dtype=np.uint64), REACH) & low
+    picked = picked_positions(grams)
     start = np.flatnonzero(np.concatenate([[True], picked[1:] != picked[:-1]]))
     count = np.diff(np.append(start, len(picked)))
     spread = powers(ODD, len(grams))

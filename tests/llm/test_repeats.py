@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from monthlens.llm.repeats import remove_repeats
+from monthlens.llm.repeats import DEPTH, gram_hashes, picked_positions, remove_repeats
 
 
 def by_hand(texts: dict[int, str | None]) -> dict[int, tuple[bytes, int, int]]:
@@ -50,6 +50,15 @@ def test_passages_copies_edits_and_periods(spark):
     check(spark, texts, meet=40)  # most suffixes are dealt out one by one
 
 
+def test_long_texts_are_sampled_alike_in_any_number_of_steps():
+    draw = np.random.default_rng(4)
+    data = np.concatenate([draw.integers(97, 100, 3000), np.full(500, 97), draw.integers(97, 123, 3000)]).astype(np.uint8)
+    whole = picked_positions(gram_hashes(data))
+    assert len(whole) == len(data) - DEPTH + 1
+    for span in (1, 7, 69, 1000):
+        assert (picked_positions(gram_hashes(data), span) == whole).all()
+
+
 def test_columns_named_like_working_ones_stay(spark):
     text = " ".join(map(str, range(200)))
     docs = spark.createDataFrame([(1, text, 5, "a"), (2, text, 6, None)], "doc_id long, text string, doc int, places string")
