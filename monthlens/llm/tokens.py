@@ -5,7 +5,8 @@ the ids of a chunk (blanks and the word after them) do not depend on its
 neighbours. Each worker keeps the ids of chunks it has seen, in a table of
 bounded size, and encodes only new ones, with ``tiktoken`` on the same merges,
 which is several times faster on short strings. Texts that hold one of the
-vocabulary's added tokens go to ``tokenizers`` itself.
+vocabulary's added tokens go to ``tokenizers`` itself, and so do all texts where
+the vocabulary cuts words in another way, which a few probes show.
 """
 
 from __future__ import annotations
@@ -22,6 +23,11 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 CHUNKS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 OTHER_BLANKS = re.compile(r"[^\S \n]")
 KEPT_CHUNKS = 500_000
+#: Texts on which other ways to cut words give other ids.
+PROBES = [
+    "", "  ", " a  b ", "\n\na\tb\r\n c", "it's IT'S we'll they'VE", "x1234567 12,345.67", "foo_bar(baz); //--==>", "é 日本語 ①ﬁ 😀", "\x00 \u200b\xa0x \u3000 y",
+    "HelloWorld helloWORLD", "e\u0301 नमस्ते",
+]
 
 _ENCODERS: dict[int, ByteEncoder] = {}
 
@@ -45,10 +51,15 @@ class ByteEncoder:
         ranks = {bytes(letters[c] for c in piece): i for piece, i in vocab.items() if piece not in added}
         self.fast = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
+        self.alike = True
+        self.alike = all(self.encode(p) == self.by_definition(p) for p in PROBES)
+
+    def by_definition(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if any(a in text for a in self.added):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if not self.alike or any(a in text for a in self.added):
+            return self.by_definition(text)
         if OTHER_BLANKS.search(text):
             return array("I", self.fast.encode_ordinary(text)).tobytes()
         known, chunks = self.known, CHUNKS.findall(text)

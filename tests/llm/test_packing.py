@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import os
 import random
 import zlib
@@ -10,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from monthlens.llm.packing import fullest_combination, pack_documents, plan_bins
+from monthlens.llm.tokens import ByteEncoder
 
 
 @pytest.fixture(scope="module")
@@ -71,5 +73,17 @@ def test_pieces_rebuild_the_documents(odd_docs, definition, capacity):
         assert at <= capacity
 
 
+def test_vocabularies_that_cut_words_otherwise(definition):
+    """The same vocabulary, made to cut numbers into single digits first."""
+    changed = json.loads(definition)
+    changed["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [{"type": "Digits", "individual_digits": True}, changed["pre_tokenizer"]]}
+    usual, other = ByteEncoder(definition), ByteEncoder(json.dumps(changed))
+    assert usual.alike and not other.alike
+    text = "in 2024 there were 1234567 of them"
+    for encoder in (usual, other):
+        assert encoder.encode(text) == array("I", encoder.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    assert usual.encode(text) != other.encode(text)
+
+
 def test_empty_table(no_docs, definition):
     assert pack_documents(no_docs, definition).collect() == []
