@@ -221,3 +221,11 @@ def test_renamed_series_are_matched_with_their_successors(spark):
     found = successors.successors(spark.createDataFrame(rows, "release string, series_id string, period date, value double")).collect()
     assert len(found) >= 57 and {(r.series_id[1:], r.distance < 0.03) for r in found} <= {(r.successor_id[1:], True) for r in found}
     assert {r.months for r in found if r.series_id == "S0"} == {len([j for j in range(36) if j % 50])}
+
+
+def test_successors_are_first_compared_by_the_sums_of_whole_years():
+    months, values = np.arange(2000 * 12 + 6, 2003 * 12), np.arange(30.0)  # half a year, then two whole ones
+    sums, total = successors.year_sums(months, values)
+    assert np.frombuffer(sums[0]).reshape(2, -1).tolist() == [[2001, 2002], [sum(range(6, 18)), sum(range(18, 30))]]
+    assert total.tolist() == [sum(range(30))]
+    assert successors.year_sums(months[:0], values[:0])[0][0] == b""
