@@ -41,6 +41,11 @@ def test_raw_scan_reads_only_the_needed_columns(spark, small_dir):
     assert "RLIKE" in scans[0]
 
 
+def test_yearly_means_need_no_shuffle(spark, small_dir):
+    p = EditionPipeline(spark, small_dir)
+    assert "Exchange" not in _plan(p.yearly) and "Exchange" not in _plan(p.raw_yearly)
+
+
 def test_edition_windows_reuse_one_partitioning(spark, small_dir):
     p = EditionPipeline(spark, small_dir)
     plan = _plan(yr.yearly_metrics(p.yearly_rows, p.members))
