@@ -46,6 +46,10 @@ def test_yearly_means_need_no_shuffle(spark, small_dir):
     assert "Exchange" not in _plan(p.yearly) and "Exchange" not in _plan(p.raw_yearly)
 
 
+def test_reconciliation_joins_stored_records(spark, small_dir):
+    assert "from_json" not in _plan(JOBS["reconcile_responses"](spark, small_dir))
+
+
 def test_edition_windows_reuse_one_partitioning(spark, small_dir):
     p = EditionPipeline(spark, small_dir)
     plan = _plan(yr.yearly_metrics(p.yearly_rows, p.members))
