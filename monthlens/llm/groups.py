@@ -47,6 +47,23 @@ def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return label
 
 
+def meeting_points(group: np.ndarray, side: np.ndarray, name: np.ndarray) -> np.ndarray:
+    """One link for each row that together connect its group: the number of the row to link it to.
+
+    Rows link to the smallest name on their side of the group, and the sides' smallest
+    to each other. Rows that meet again with other rows on the other side mostly get the
+    same link again, so distinct links grow with the rows and not with their meetings.
+    """
+    order = np.lexsort((name, side, group))
+    new_group = np.concatenate([[True], np.diff(group[order]) != 0])
+    new_side = new_group | np.concatenate([[True], np.diff(side[order]) != 0])
+    at = np.arange(len(order))
+    first, lead = (np.maximum.accumulate(np.where(new, at, 0)) for new in (new_group, new_side))
+    to = np.empty_like(order)
+    to[order] = order[np.where(new_side, first, lead)]
+    return to
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``root``, the smallest id it is connected to, for every id in ``links`` (a, b).
 

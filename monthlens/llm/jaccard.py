@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthlens.llm.groups import components, local_components, whole_groups
+from monthlens.llm.groups import components, local_components, meeting_points, whole_groups
 from monthlens.llm.shingles import mix, shingle_sets
 from monthlens.session import materialize
 
@@ -146,16 +146,16 @@ def alike_by_signature(rows: DataFrame, threshold: float, compared: int) -> Data
                 least = min(least, agree[same].min(initial=1.0))
                 found.append((pair[same], pair[same] + step))
             a, b = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, int) for i in (0, 1))
-            root = local_components(len(table), a, b)
-            linked = np.flatnonzero(root != np.arange(len(table)))
-            yield pa.RecordBatch.from_arrays([pa.array(cls[linked]), pa.array(cls[root[linked]]), pa.array(np.full(len(linked), least))], names=["a", "b", "least"])
+            to = meeting_points(local_components(len(table), a, b), side, cls)
+            linked = np.flatnonzero(to != np.arange(len(table)))
+            yield pa.RecordBatch.from_arrays([pa.array(cls[linked]), pa.array(cls[to[linked]]), pa.array(np.full(len(linked), least))], names=["a", "b", "least"])
 
     columns = rows.select("task", "side", "cls", "label", "signature")
     return columns.repartition("task").sortWithinPartitions("task", "label").mapInArrow(link, "a long, b long, least double")
 
 
 def verify(rows: DataFrame, threshold: float, size: int) -> DataFrame:
-    """Compare the shingle sets of each task's texts: class, root in the task and number of linked rows."""
+    """Compare the shingle sets of each task's texts: class, a class connected to it (itself if none) and number of linked rows."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task", 500):
             task, side, cls, copies = (table[c].to_numpy() for c in ("task", "side", "cls", "copies"))
@@ -184,10 +184,10 @@ def verify(rows: DataFrame, threshold: float, size: int) -> DataFrame:
                     links[i] = copies[start + near].sum()
                     found.append((np.full(len(near), i), near))
                 a, b = (np.concatenate([f[i] for f in found]) for i in (0, 1))
-                root = local_components(n, a, b)
-                yield pa.RecordBatch.from_arrays([pa.array(cls[start:stop]), pa.array(cls[start + root]), pa.array(links)], names=["cls", "root", "links"])
+                to = meeting_points(local_components(n, a, b), side[start:stop], cls[start:stop])
+                yield pa.RecordBatch.from_arrays([pa.array(cls[start:stop]), pa.array(cls[start + to]), pa.array(links)], names=["cls", "near", "links"])
 
-    return rows.select("task", "side", "cls", "copies", "text").repartition("task").sortWithinPartitions("task").mapInArrow(compare, "cls long, root long, links long")
+    return rows.select("task", "side", "cls", "copies", "text").repartition("task").sortWithinPartitions("task").mapInArrow(compare, "cls long, near long, links long")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -214,7 +214,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, key:
     texts = source.select(F.col("id").alias("doc"), "body", "text").dropDuplicates(["doc", "body"])
     tasks = in_blocks(compared.withColumnRenamed("id", "cls").join(texts, ["doc", "body"]), "root", "n", "cls")
     checked = materialize(spark, verify(tasks.drop("root"), threshold, size))
-    joined = components(checked.select(F.col("cls").alias("a"), F.col("root").alias("b")))
+    joined = components(checked.select(F.col("cls").alias("a"), F.col("near").alias("b")))
     links = checked.groupBy("cls").agg(F.sum("links").alias("links"))
     top = F.coalesce("root", "cls")
     named = (

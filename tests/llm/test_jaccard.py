@@ -40,6 +40,15 @@ def test_groups_and_links_match_all_pairs(spark, monkeypatch):
     assert missed <= 0.01 * len(texts)  # a pair right at the threshold may be missed
 
 
+def test_links_grow_with_the_rows_of_a_group(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 10)
+    words = [str(n) for n in range(300)]
+    texts = [" ".join(words[:n] + ["new"] + words[n + 1 :]) for n in range(240)]
+    docs = spark.createDataFrame([(n, n, t) for n, t in enumerate(texts)], "id long, body long, text string")
+    links = jaccard.walk_forest(jaccard.sketch(docs, 5).cache(), 0.8).distinct()
+    assert links.count() < 30 * len(texts)  # in each of 20 trees, a row meets those of up to 24 blocks
+
+
 def test_prefix_gets_shorter_for_more_recall():
     assert jaccard.prefix_depth(0.8, 0.9) > jaccard.prefix_depth(0.8, 0.9999)
     assert jaccard.prefix_depth(0.95, 0.99) == jaccard.DEPTH
