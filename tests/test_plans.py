@@ -46,6 +46,23 @@ def test_yearly_means_need_no_shuffle(spark, small_dir):
     assert "Exchange" not in _plan(p.yearly) and "Exchange" not in _plan(p.raw_yearly)
 
 
+def test_years_are_combined_before_their_only_shuffle(spark, small_dir):
+    plan = _plan(EditionPipeline(spark, small_dir, materialize=False).years)
+    assert plan.count("Exchange") == 1
+    assert "partial_sum" in plan.split("Exchange")[1]  # below the shuffle
+
+
+@pytest.mark.parametrize("name", ["point_in_time_panel", "production_trend_test"])
+def test_current_values_shuffle_the_feed_once(spark, small_dir, name):
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", _plan(JOBS[name](spark, small_dir)))
+    assert len([e for e in exchanges if "period" in e]) == 1
+
+
+def test_repeated_rows_are_dropped_without_a_hash_table(spark, small_dir):
+    plan = _plan(JOBS["drop_repeated_rows"](spark, small_dir))
+    assert "HashAggregate" not in plan and plan.count("Exchange") == 1
+
+
 def test_reconciliation_joins_stored_records(spark, small_dir):
     assert "from_json" not in _plan(JOBS["reconcile_responses"](spark, small_dir))
 
