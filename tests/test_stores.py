@@ -96,6 +96,8 @@ def test_stream_survives_restarts(spark, data_root, tmp_path):
     final = updates.observation_updates(updates.table_stream(spark, str(tmp_path / "in"), "observations", 1), base)
     expected = cur.current_values(feeds.typed_rows(spark.read.parquet(source)))
     assert sorted(final.collect()) == sorted(expected.collect())
+    # rows dealt into partitions would be sorted first, all that a task writes at once
+    assert not [name for _, folders, _ in os.walk(base) for name in folders if name.startswith("bad_field=")]
 
 
 def test_materialised_statistics_follow_the_input_files(spark, data_root, tmp_path):
