@@ -23,8 +23,14 @@ from monthlens.sources.tables import FEED_COLUMNS
 
 
 def drop_repeated_rows(raw: DataFrame) -> DataFrame:
-    """One row per distinct raw row, all columns compared exactly (nulls equal)."""
-    return raw.select(*FEED_COLUMNS).distinct()
+    """One row per distinct raw row, all columns compared exactly (nulls equal).
+
+    Few rows repeat, so they are dealt out first and repeats dropped where they lie
+    sorted. No task then has to hold the rows of a whole file, which may pack millions.
+    """
+    rows = raw.select(*FEED_COLUMNS).repartition("extract_id", "release", "series_id", "period")
+    same = Window.partitionBy(*FEED_COLUMNS).orderBy("extract_id")
+    return rows.withColumn("copy", F.row_number().over(same)).where(F.col("copy") == 1).drop("copy")
 
 
 def conflicting_values(typed: DataFrame) -> DataFrame:
