@@ -38,23 +38,32 @@ def windows(n: int, span: int, beyond: int) -> tuple[np.ndarray, np.ndarray, np.
     return near, np.where(away <= 0.999 * reach[:, None], weights, 0.0), points
 
 
-def smooth(y: np.ndarray, span: int, robustness: np.ndarray | None = None, beyond: int = 0) -> np.ndarray:
-    """Local straight-line fits at every point along the last axis."""
-    n = y.shape[-1]
+def weigh(n: int, span: int, robustness: np.ndarray | None = None, beyond: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What local straight-line fits take from the neighbours of every point, whatever the values.
+
+    Neighbours, their shares, whether any has a weight, and the points themselves.
+    """
     near, weights, points = windows(n, span, beyond)
     if robustness is not None:
         weights = weights * robustness[..., near]
     total = weights.sum(axis=-1, keepdims=True)
     weights = weights / np.where(total > 0, total, 1)
     middle = (weights * near).sum(axis=-1, keepdims=True)
-    spread = (weights * (near - middle) ** 2).sum(axis=-1, keepdims=True)
+    away = near - middle
+    spread = (weights * away**2).sum(axis=-1, keepdims=True)
     sloped = np.sqrt(spread) > 0.001 * (n - 1)
-    slope = (points[:, None] - middle) / np.where(sloped, spread, 1)
-    fitted = (np.where(sloped, weights * (slope * (near - middle) + 1), weights) * y[..., near]).sum(axis=-1)
+    slope = np.where(sloped, (points[:, None] - middle) / np.where(sloped, spread, 1), 0)
+    return near, weights * (slope * away + 1), total[..., 0] > 0, points
+
+
+def smooth(y: np.ndarray, weighing: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """Local straight-line fits at every point along the last axis, as :func:`weigh` weighs them."""
+    near, shares, weighed, points = weighing
+    n = y.shape[-1]
+    fitted = np.einsum("...k,...k->...", shares, y[..., near])
     # a point whose neighbours have all lost their weight keeps its value; beyond the ends, the nearest fit goes on
-    weighed = total[..., 0] > 0
     fitted = np.where(weighed, fitted, y[..., np.clip(points, 0, n - 1)])
-    if beyond:
+    if len(points) > n:
         for end, next_to_it in ((0, 1), (-1, -2)):
             fitted[..., end] = np.where(weighed[..., end], fitted[..., end], fitted[..., next_to_it])
     return fitted
@@ -68,19 +77,24 @@ def decompose(y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Trend and season along the last axis, which holds two years or more without gaps."""
     n = y.shape[-1]
     trend, robustness = np.zeros_like(y), None
+    low_pass = weigh(n, LOW_PASS_SPAN)
     for turn in range(ROBUST + 1):
+        cycles = []
+        for count in {len(range(month, n, YEAR)) for month in range(YEAR)}:
+            # calendar months with equally many years are smoothed together
+            months = np.array([m for m in range(YEAR) if len(range(m, n, YEAR)) == count])
+            at = months[:, None] + YEAR * np.arange(count)
+            weighing = weigh(count, SEASON_SPAN, None if robustness is None else robustness[..., at], beyond=1)
+            cycles.append((at, months[:, None] + YEAR * np.arange(count + 2), weighing))
+        over_time = weigh(n, TREND_SPAN, robustness)
         for _ in range(INNER):
             rest = y - trend
             cycle = np.empty((*y.shape[:-1], n + 2 * YEAR))
-            for count in {len(range(month, n, YEAR)) for month in range(YEAR)}:
-                # calendar months with equally many years are smoothed together
-                months = np.array([m for m in range(YEAR) if len(range(m, n, YEAR)) == count])
-                at = months[:, None] + YEAR * np.arange(count)
-                weights = None if robustness is None else robustness[..., at]
-                cycle[..., months[:, None] + YEAR * np.arange(count + 2)] = smooth(rest[..., at], SEASON_SPAN, weights, beyond=1)
+            for at, extended, weighing in cycles:
+                cycle[..., extended] = smooth(rest[..., at], weighing)
             low = moving_mean(moving_mean(moving_mean(cycle, YEAR), YEAR), 3)
-            season = cycle[..., YEAR:-YEAR] - smooth(low, LOW_PASS_SPAN)
-            trend = smooth(y - season, TREND_SPAN, robustness)
+            season = cycle[..., YEAR:-YEAR] - smooth(low, low_pass)
+            trend = smooth(y - season, over_time)
         if turn < ROBUST:
             away = np.abs(y - trend - season)
             limit = 6 * np.median(away, axis=-1, keepdims=True)
