@@ -32,19 +32,24 @@ def boundaries(values: np.ndarray, shortest: int = SHORTEST) -> list[int]:
     # sums of long doubles, so that the differences between them stay exact enough
     y = ((values - values.mean()) / np.abs(values).max()).astype(np.longdouble)
     x = np.arange(n, dtype=np.longdouble) - n / 2
-    sums = [np.r_[0, np.cumsum(column)] for column in (x, y, x * x, x * y, y * y)]
+    sums = [np.r_[0, np.cumsum(column)] for column in (y, x * y, y * y)]
     penalty = 3 * noise / float(np.abs(values).max()) ** 2 * np.log(n)
     best = np.full(n + 1, np.inf)
     best[0], start = -penalty, np.zeros(n + 1, int)
+    # a regime starts at the first month or leaves room for another before it
+    starts = np.r_[0, np.arange(shortest, n)]
+    before = [column[starts] for column in sums]
+    length = np.arange(n + 1, dtype=np.longdouble)
+    per_month = 1 / np.maximum(length, 1)
+    per_spread = 12 / np.maximum(length * (length**2 - 1), 1)  # of the months of a regime around their middle
     for end in range(shortest, n + 1):
-        starts = np.r_[0, np.arange(shortest, end - shortest + 1)]
-        length = end - starts
-        sx, sy, sxx, sxy, syy = (s[end] - s[starts] for s in sums)
-        across, along = sxy - sx * sy / length, sxx - sx * sx / length
-        distance = np.maximum(syy - sy * sy / length - across**2 / along, 0).astype(float)
-        costs = best[starts] + distance + penalty
+        own = starts[: max(1, end - 2 * shortest + 2)]
+        sy, sxy, syy = (column[end] - b[: len(own)] for column, b in zip(sums, before))
+        across = sxy - sy * ((own + (end - 1 - n)) / 2)
+        distance = np.maximum(syy - sy * sy * per_month[end - own] - across * across * per_spread[end - own], 0).astype(float)
+        costs = best[own] + distance + penalty
         at = int(costs.argmin())
-        best[end], start[end] = costs[at], starts[at]
+        best[end], start[end] = costs[at], own[at]
     found, end = [], n
     while end:
         end = int(start[end])
