@@ -85,3 +85,19 @@ def test_series_selection_scans_the_feed_once(spark, small_dir):
 def test_uncatalogued_series_counts_raw_rows_by_hashing(spark, small_dir):
     plan = _plan(JOBS["uncatalogued_series"](spark, small_dir))
     assert re.search(r"HashAggregate\(keys=\[series_id#\d+, release#\d+\], functions=\[partial_count", plan)
+
+
+@pytest.mark.parametrize("name", ["pivot_mean", "pivot_sum", "driver_lags", "reshape_wide"])
+def test_months_are_dealt_to_editions_as_whole_years(spark, small_dir, name):
+    exchanges = [line for line in _plan(JOBS[name](spark, small_dir)).splitlines() if "Exchange hashpartitioning(area_id" in line]
+    assert exchanges
+    assert not [line for line in exchanges if "period" in line]
+    assert "inline(" in _plan(JOBS[name](spark, small_dir)).split("Exchange hashpartitioning(area_id")[0]  # above the shuffle
+
+
+def test_chart_points_are_sorted_by_year(spark, small_dir):
+    from monthlens.plans.jobs import chart_points
+
+    plan = _plan(chart_points(EditionPipeline(spark, small_dir)))
+    ranges = [line for line in plan.splitlines() if "rangepartitioning" in line]
+    assert len(ranges) == 1 and "year" in ranges[0]
