@@ -21,7 +21,7 @@ def column_names(members: DataFrame) -> DataFrame:
     by_id = F.coalesce(F.trim("alias") == "", F.lit(True)) | (same > 1)
     series = F.struct((F.col("role") == "total").alias("is_total"), "series_id", "name")
     named = members.withColumn("name", F.when(by_id, F.col("series_id")).otherwise(F.col("alias")))
-    rosters = named.groupBy(*EDITION).agg(F.array_sort(F.collect_list(series)).alias("s"))
+    rosters = named.groupBy(*EDITION).agg(F.sort_array(F.collect_list(series)).alias("s"))
     each = lambda ending, of="s": F.transform(of, lambda x: F.concat(x["name"], F.lit(ending)))
     parts = F.transform(F.filter("s", lambda x: ~x["is_total"]), lambda x: F.concat(x["name"], F.lit("_Pct")))
     header = F.concat(
@@ -40,7 +40,7 @@ def report_files(grid: DataFrame, members: DataFrame) -> DataFrame:
     flag = lambda x: F.when(x, "True").otherwise("False")
     series = F.struct((F.col("role") == "total").alias("is_total"), "series_id", *MEASURES)
     years = grid.groupBy(*EDITION, "year").agg(
-        F.array_sort(F.collect_list(series)).alias("s"), F.max("combined_pct").alias("combined_pct")
+        F.sort_array(F.collect_list(series)).alias("s"), F.max("combined_pct").alias("combined_pct")
     )
     each = lambda measure, write: F.transform("s", lambda x: write(x[measure]))
     shares = F.transform(F.filter("s", lambda x: ~x["is_total"]), lambda x: number(x["share_pct"]))
@@ -49,7 +49,7 @@ def report_files(grid: DataFrame, members: DataFrame) -> DataFrame:
         each("growth_pct", number), each("threshold", flag), each("zscore", number),
     )
     lines = years.select(*EDITION, F.struct("year", F.array_join(cells, ",").alias("line")).alias("y"))
-    files = lines.groupBy(*EDITION).agg(F.array_sort(F.collect_list("y")).alias("years"))
+    files = lines.groupBy(*EDITION).agg(F.sort_array(F.collect_list("y")).alias("years"))
     first = F.concat(F.lit("row_id,"), F.array_join(F.transform("header", _quoted), ","))
     rest = F.transform("years", lambda y, i: F.concat(i.cast("string"), F.lit(","), y["line"]))
     return files.join(column_names(members), EDITION).select(
@@ -74,7 +74,8 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
         F.explode(F.filter(F.slice(lines, F.lit(2), F.size(lines)), lambda x: x != "")).alias("line"),
     ).withColumn("c", F.split("line", ",", -1)).withColumn("n", ((F.size("c") - 2) / 5).cast("int"))
     n = F.col("n")
-    numbers = lambda start, length: F.transform(F.slice("c", start, length), lambda x: x.try_cast("double"))
+    number = lambda x: F.when(x != "", x.cast("double"))  # an empty cell is a null, no text to parse
+    numbers = lambda start, length: F.transform(F.slice("c", start, length), number)
     return rows.select(
         *EDITION,
         F.col("c")[0].cast("int").alias("row_id"),
@@ -82,7 +83,7 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
         "header",
         numbers(F.lit(3), n).alias("volume"),
         numbers(n + 3, n - 1).alias("share_pct"),
-        F.get("c", 2 * n + 1).try_cast("double").alias("combined_pct"),
+        number(F.get("c", 2 * n + 1)).alias("combined_pct"),
         numbers(2 * n + 3, n).alias("growth_pct"),
         F.transform(F.slice("c", 3 * n + 3, n), lambda x: x == "True").alias("threshold"),
         numbers(4 * n + 3, n).alias("zscore"),
