@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from monthlens.session import materialize
 
 
+#: Links that are held at once before they are joined into groups.
+HELD_LINKS = 1_000_000
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, at_least: int = 20_000) -> Iterator[pa.Table]:
     """Tables of rows in which every group is whole, from batches sorted by ``key``."""
     held: list[pa.RecordBatch] = []
@@ -47,6 +51,26 @@ def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return label
 
 
+def connected(n: int, links: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """As :func:`local_components`, for links that come in parts.
+
+    Near copies of one text are all linked to each other, so links are joined as
+    they come: what is held grows with the rows and not with their pairs.
+    """
+    group, held, size = np.arange(n), [], 0
+    for a, b in links:
+        held.append((a, b))
+        size += len(a)
+        if size >= HELD_LINKS:
+            group, held, size = _joined(group, held), [], 0
+    return _joined(group, held)
+
+
+def _joined(group: np.ndarray, links: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    a, b = (np.concatenate([first, *(link[i] for link in links)]) for i, first in enumerate((np.arange(len(group)), group)))
+    return local_components(len(group), a, b)
+
+
 def meeting_points(group: np.ndarray, side: np.ndarray, name: np.ndarray) -> np.ndarray:
     """One link for each row that together connect its group: the number of the row to link it to.
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthlens.llm.groups import components, local_components, meeting_points, whole_groups
+from monthlens.llm.groups import components, connected, local_components, meeting_points, whole_groups
 from monthlens.llm.shingles import mix, shingle_sets
 from monthlens.session import materialize
 
@@ -125,30 +125,32 @@ def alike_by_signature(rows: DataFrame, threshold: float, compared: int) -> Data
     Pairs that share ``compared`` levels have been compared before (0: none have).
     ``least`` is the lowest similarity, by signature, of the pairs found along with a link.
     """
+    def pairs(task: np.ndarray, side: np.ndarray, node: np.ndarray, marks: np.ndarray, least: list[float]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        share = threshold - LEEWAY * (threshold * (1 - threshold) / marks.shape[1]) ** 0.5
+        a = np.arange(len(task) - 1)
+        for step in range(1, len(task)):  # rows of a task that are `step` apart
+            a = a[a + step < len(task)]
+            a = a[task[a] == task[a + step]]
+            if not len(a):
+                return
+            pair = a[(side[a] == 2) | (side[a] != side[a + step])]
+            if compared:
+                pair = pair[node[pair] != node[pair + step]]
+            agree = np.count_nonzero(marks[pair] == marks[pair + step], axis=1) / marks.shape[1]
+            same = agree >= share
+            least[0] = min(least[0], agree[same].min(initial=1.0))
+            yield pair[same], pair[same] + step
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task"):
             task, side, cls = (table[c].to_numpy() for c in ("task", "side", "cls"))
             labels = np.frombuffer(b"".join(table["label"].to_pylist()), np.uint8).reshape(len(table), -1)[:, : compared * LEVEL]
             node = np.concatenate([[0], np.cumsum((labels[1:] != labels[:-1]).any(axis=1))])
             marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(table), -1)
-            share = threshold - LEEWAY * (threshold * (1 - threshold) / marks.shape[1]) ** 0.5
-            a, found, least = np.arange(len(table) - 1), [], 1.0
-            for step in range(1, len(table)):  # rows of a task that are `step` apart
-                a = a[a + step < len(table)]
-                a = a[task[a] == task[a + step]]
-                if not len(a):
-                    break
-                pair = a[(side[a] == 2) | (side[a] != side[a + step])]
-                if compared:
-                    pair = pair[node[pair] != node[pair + step]]
-                agree = np.count_nonzero(marks[pair] == marks[pair + step], axis=1) / marks.shape[1]
-                same = agree >= share
-                least = min(least, agree[same].min(initial=1.0))
-                found.append((pair[same], pair[same] + step))
-            a, b = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, int) for i in (0, 1))
-            to = meeting_points(local_components(len(table), a, b), side, cls)
+            least = [1.0]
+            to = meeting_points(connected(len(table), pairs(task, side, node, marks, least)), side, cls)
             linked = np.flatnonzero(to != np.arange(len(table)))
-            yield pa.RecordBatch.from_arrays([pa.array(cls[linked]), pa.array(cls[to[linked]]), pa.array(np.full(len(linked), least))], names=["a", "b", "least"])
+            yield pa.RecordBatch.from_arrays([pa.array(cls[linked]), pa.array(cls[to[linked]]), pa.array(np.full(len(linked), least[0]))], names=["a", "b", "least"])
 
     columns = rows.select("task", "side", "cls", "label", "signature")
     return columns.repartition("task").sortWithinPartitions("task", "label").mapInArrow(link, "a long, b long, least double")

@@ -1,8 +1,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+
+import numpy as np
 
 from monthlens.llm import jaccard
+from monthlens.llm.groups import connected
 
 
 def shingles(text: str | None) -> set[tuple[str, ...]]:
@@ -83,3 +87,16 @@ def test_odd_rows(odd_docs, no_docs):
     groups = {r.doc_id: (r.group_id, r.n_links) for r in rows}
     assert groups[9] == (9, 1) and groups[10] == (9, 1) and groups[0] == (0, 0)
     assert jaccard.near_duplicates(no_docs).collect() == []
+
+
+def test_links_of_many_near_copies_are_not_held_all_at_once():
+    n = 4000
+    every = ((np.arange(n - step), np.arange(step, n)) for step in range(1, n, 2))  # 4 million links
+    tracemalloc.start()
+    try:
+        group = connected(n + 1, every)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (group[:n] == 0).all() and group[n] == n
+    assert peak < 100_000_000  # 257 million with all links at once
