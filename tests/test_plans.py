@@ -52,6 +52,21 @@ def test_years_are_combined_before_their_only_shuffle(spark, small_dir):
     assert "partial_sum" in plan.split("Exchange")[1]  # below the shuffle
 
 
+def _longest_method(df) -> int:
+    """Bytes of the longest method that Spark generates for a plan; above 8,000 Java never compiles it."""
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    df.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan shows no code before it runs
+    try:
+        code = df.select("*")._jdf.queryExecution().explainString(mode)
+    finally:
+        df.sparkSession.conf.unset("spark.sql.adaptive.enabled")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))
+
+
+def test_generated_methods_are_short_enough_to_be_compiled(spark, small_dir):
+    assert _longest_method(EditionPipeline(spark, small_dir, materialize=False).years) < 8000
+
+
 @pytest.mark.parametrize("name", ["point_in_time_panel", "production_trend_test"])
 def test_current_values_shuffle_the_feed_once(spark, small_dir, name):
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", _plan(JOBS[name](spark, small_dir)))
