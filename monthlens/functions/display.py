@@ -20,14 +20,16 @@ def fixed_text(c: Column | str, decimals: int, suffix: str = "") -> Column:
     printed; the rounded value prints without further rounding. A null gives an
     empty string. A negative value that rounds to zero keeps its sign, as in Python.
     """
-    x = _col(c)
-    rounded = round_half_even(x, decimals)
-    # x * 0.0 is a zero with the sign of x, so -0.004 prints as -0.00 like in Python.
-    signed = F.when(rounded == 0, x * F.lit(0.0)).otherwise(rounded)
-    text = F.format_string(f"%.{decimals}f", signed)
-    if suffix:
-        text = F.concat(text, F.lit(suffix))
-    return F.when(x.isNull(), F.lit("")).otherwise(text)
+
+    def write(x: Column) -> Column:
+        rounded = round_half_even(x, decimals)
+        # x * 0.0 is a zero with the sign of x, so -0.004 prints as -0.00 like in Python.
+        signed = F.when(rounded == 0, x * F.lit(0.0)).otherwise(rounded)
+        text = F.format_string(f"%.{decimals}f{suffix.replace('%', '%%')}", signed)
+        return F.when(x.isNull(), F.lit("")).otherwise(text)
+
+    # As an element of an array the value is worked out once, not wherever ``write`` names it.
+    return F.transform(F.array(_col(c)), write)[0]
 
 
 def percent_text(c: Column | str, decimals: int = 1) -> Column:

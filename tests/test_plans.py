@@ -67,6 +67,10 @@ def test_generated_methods_are_short_enough_to_be_compiled(spark, small_dir):
     assert _longest_method(EditionPipeline(spark, small_dir, materialize=False).years) < 8000
 
 
+def test_number_texts_are_short_enough_to_be_compiled(spark, small_dir):
+    assert _longest_method(JOBS["format_numbers"](spark, small_dir)) < 8000
+
+
 @pytest.mark.parametrize("name", ["point_in_time_panel", "production_trend_test"])
 def test_current_values_shuffle_the_feed_once(spark, small_dir, name):
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", _plan(JOBS[name](spark, small_dir)))
