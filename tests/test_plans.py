@@ -71,6 +71,12 @@ def test_number_texts_are_short_enough_to_be_compiled(spark, small_dir):
     assert _longest_method(JOBS["format_numbers"](spark, small_dir)) < 8000
 
 
+def test_jobs_on_years_keep_no_months(spark, small_dir):
+    p = EditionPipeline(spark, small_dir, yearly_only=True)
+    assert p.years.columns == ["release", "series_id", "year", "volume", "raw_volume"]
+    assert "months" not in _plan(p.years)
+
+
 @pytest.mark.parametrize("name", ["point_in_time_panel", "production_trend_test"])
 def test_current_values_shuffle_the_feed_once(spark, small_dir, name):
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", _plan(JOBS[name](spark, small_dir)))
