@@ -113,15 +113,11 @@ def fit(held: DataFrame) -> ToxicityModel:
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "score") -> DataFrame:
     """Add ``out``, 0 to 1, for every whole text. Null and empty texts get the score of no n-grams.
 
-    A column of that name is replaced; all other columns stay.
+    A column of that name is replaced; all other columns stay, and only the text is sent to Python.
     """
-    docs = docs.drop(out)
-    schema = T.StructType([*docs.schema.fields, T.StructField(out, T.DoubleType())])
-    at = docs.columns.index(text)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = model.score(body.as_py() for body in batch.column(at))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=schema.names)
+    @F.arrow_udf(T.DoubleType())
+    def rate(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(body.as_py() for body in texts), pa.float64())
 
-    return docs.mapInArrow(add, schema)
+    return docs.drop(out).withColumn(out, rate(text))
